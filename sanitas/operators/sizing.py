@@ -1,0 +1,26 @@
+"""Broadcast only what is proven small.
+
+A broadcast hint skips Spark's own size estimate, so it is only given after a
+bounded count shows the side fits: ``limit(cap + 1).count()`` reads at most
+``cap + 1`` rows.  Larger sides fall back to an ordinary shuffle join, which
+adaptive execution may still turn into a broadcast at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row cap for hinting a broadcast of a reference list (localities, rules,
+# municipality codes).  At a few hundred bytes per row this stays well under
+# the executors' broadcast budget.
+BROADCAST_ROW_CAP = 200_000
+
+
+def is_small(df: DataFrame, cap: int = BROADCAST_ROW_CAP) -> bool:
+    return df.limit(cap + 1).count() <= cap
+
+
+def broadcast_if_small(df: DataFrame, cap: int = BROADCAST_ROW_CAP) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``cap`` rows, else ``df``."""
+    return F.broadcast(df) if is_small(df, cap) else df
