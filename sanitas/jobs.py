@@ -320,3 +320,186 @@ def municipality_coverage_summary(spark: SparkSession, folder: str) -> DataFrame
 
     raw = _raw(spark, folder)
     return summary(FX.build_month(spark, raw, DEFAULT_PERIOD), raw)
+
+
+# Region maps --------------------------------------------------------------------------
+
+def _maps(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import parse_documents
+
+    return parse_documents(read_raw(spark, "topologias", folder))
+
+
+def topology_regions(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import regions
+
+    return regions(_maps(spark, folder))
+
+
+def topology_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import vertices
+
+    return vertices(_maps(spark, folder))
+
+
+def topology_rings(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import rings
+
+    return rings(_maps(spark, folder))
+
+
+def topology_ring_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import ring_metrics, rings
+
+    return ring_metrics(rings(_maps(spark, folder)))
+
+
+def topology_region_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import region_bounds, rings
+
+    return region_bounds(rings(_maps(spark, folder)))
+
+
+def topology_unmatched_regions(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import regions, unmatched_regions
+
+    return unmatched_regions(regions(_maps(spark, folder)), read_raw(spark, "localidades", folder))
+
+
+def region_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import adjacency
+
+    return adjacency(_maps(spark, folder))
+
+
+def region_map_table(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.operators.topology import map_table, regions
+
+    profile = RP.region_profile(D.dim_locality(read_raw(spark, "localidades", folder)))
+    return map_table(regions(_maps(spark, folder)), profile)
+
+
+# Jobs that write ------------------------------------------------------------------------
+
+def _root(spark: SparkSession, job: str, folder: str, fresh: bool = False) -> str:
+    from sanitas.sources.store import output_root
+
+    return output_root(spark, job, folder, fresh=fresh)
+
+
+def registry_cleanse_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleanse the registry and store it as a table; returns the stored rows."""
+    from sanitas.sources.store import write_table
+
+    raw = _raw(spark, folder)
+    path = _root(spark, "registry_cleanse", folder) + "/registry_cleaned"
+    write_table(G.registry_cleanse(raw.facilities, raw.localities, raw.rules), path)
+    return spark.read.schema(raw.facilities.schema).parquet(path)
+
+
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.load import create_warehouse as create
+
+    return create(spark, "bi", _root(spark, "create_warehouse", folder))
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.load import warehouse_build as build
+
+    return build(spark, _raw(spark, folder), DEFAULT_PERIOD, _root(spark, "warehouse_build", folder))
+
+
+def warehouse_month_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the month before the default period into a new warehouse, then
+    append the default period to it."""
+    from sanitas.plans.load import warehouse_build as build, warehouse_month_append as append
+
+    raw = _raw(spark, folder)
+    root = _root(spark, "warehouse_month_append", folder, fresh=True)
+    year, month = int(DEFAULT_PERIOD[:4]), int(DEFAULT_PERIOD[5:])
+    earlier = f"{year - 1}/12" if month == 1 else f"{year}/{month - 1:02d}"
+    build(spark, raw, earlier, root)
+    return append(spark, raw, DEFAULT_PERIOD, root)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse for the default period, then publish the four
+    dashboard tables from the stored warehouse and the map documents."""
+    from sanitas.operators.topology import parse_documents, regions
+    from sanitas.plans.load import dashboard_refresh as refresh, month_tables, read_warehouse, warehouse_build as build
+
+    raw = _raw(spark, folder)
+    root = _root(spark, "dashboard_refresh", folder)
+    build(spark, raw, DEFAULT_PERIOD, root + "/warehouse")
+    month = month_tables(read_warehouse(spark, root + "/warehouse"), DEFAULT_PERIOD)
+    maps = regions(parse_documents(read_raw(spark, "topologias", folder)))
+    return refresh(spark, month, maps, root + "/dashboard")
+
+
+def region_map_build(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.maps import region_map_build as build
+
+    return build(spark, read_raw(spark, "topologias", folder), _root(spark, "region_map_build", folder))
+
+
+def raw_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.ingest import raw_ingest_validation as validate
+
+    tables = {name: read_raw(spark, name, folder) for name in (
+        "estabelecimentos", "rl_estab_complementar", "estabelecimentos_servicos", "estabelecimentos_habilitacoes")}
+    return validate(tables, _root(spark, "raw_ingest_validation", folder) + "/quarantine")
+
+
+def latest_facility_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole registry into a new snapshot table and return it."""
+    from sanitas.plans.history import merge_snapshot
+    from sanitas.sources.store import write_table
+
+    registry = read_raw(spark, "estabelecimentos", folder)
+    path = _root(spark, "latest_facility_snapshot", folder, fresh=True) + "/snapshot"
+    empty = spark.createDataFrame([], registry.schema)
+    write_table(merge_snapshot(empty, registry), path)
+    return spark.read.schema(registry.schema).parquet(path)
+
+
+def facility_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.history import version_history
+    from sanitas.sources.store import write_table
+
+    path = _root(spark, "facility_version_history", folder) + "/history"
+    write_table(version_history(read_raw(spark, "estabelecimentos", folder)), path)
+    return spark.read.parquet(path)
+
+
+def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    from sanitas.sources.store import shared_scratch
+
+    return _root(spark, job, folder, fresh=True), shared_scratch(spark, job)
+
+
+def stream_latest_bed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.streaming.feeds import latest_bed_counts
+
+    root, ckpt = _stream_dirs(spark, "stream_latest_bed_counts", folder)
+    return latest_bed_counts(spark, folder, root, ckpt)
+
+
+def stream_monthly_bed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.streaming.feeds import monthly_bed_totals
+
+    root, ckpt = _stream_dirs(spark, "stream_monthly_bed_totals", folder)
+    return monthly_bed_totals(spark, folder, root, ckpt)
+
+
+def stream_registry_latest(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.streaming.feeds import registry_latest
+
+    root, ckpt = _stream_dirs(spark, "stream_registry_latest", folder)
+    return registry_latest(spark, folder, root, ckpt)
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.streaming.feeds import late_arrivals
+
+    root, ckpt = _stream_dirs(spark, "stream_late_arrivals", folder)
+    return late_arrivals(spark, folder, root, ckpt, DEFAULT_GRACE_DAYS)
