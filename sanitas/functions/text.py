@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Raw flags hold Portuguese yes/no text; only this exact spelling means yes.
 TRUTHY_FLAG = "Sim"
@@ -96,7 +97,7 @@ def _folded_udf():
     def fold_batch(texts: pd.Series) -> pd.Series:
         return texts.map(fold, na_action="ignore")
 
-    return pandas_udf(fold_batch, "string")
+    return pandas_udf(fold_batch, StringType())
 
 
 folded = _folded_udf()

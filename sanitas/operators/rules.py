@@ -27,9 +27,6 @@ from sanitas.operators.sizing import broadcast_if_small
 UPDATE = "update"
 DELETE = "delete"
 
-# Rounds between lineage cuts while resolving long chains.
-_CHECKPOINT_EVERY = 4
-
 
 def update_rules(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("acao") == UPDATE)
@@ -41,7 +38,8 @@ def delete_rules(rules: DataFrame) -> DataFrame:
 
 def _rule_side(rules: DataFrame) -> DataFrame:
     return broadcast_if_small(
-        rules.select(
+        bounded_by=rules,
+        df=rules.select(
             F.col("municipio_cod_correios").cast("bigint").alias("_r_mun"),
             F.col("seq").cast("bigint").alias("_r_seq"),
             F.col("from_value").alias("_r_from"),
@@ -68,6 +66,7 @@ def follow_rules(states: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("_hops", F.lit(0))
         .withColumn("_fired", F.array().cast(T.ArrayType(T.LongType())))
     )
+    cur = cur.checkpoint()
     rounds = 0
     while True:
         fires = (
@@ -94,8 +93,7 @@ def follow_rules(states: DataFrame, rules: DataFrame) -> DataFrame:
             moved.alias("_moved"),
         )
         rounds += 1
-        if rounds % _CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
+        nxt = nxt.checkpoint()
         if nxt.where("_moved").limit(1).count() == 0:
             return nxt.drop("_moved", "_last")
         cur = nxt.drop("_moved")
@@ -105,7 +103,8 @@ def qualifier_case(df: DataFrame, rules: DataFrame, number_col: str = "nu_endere
     """Add ``_qcase``: the street number when some update rule of the row's
     municipality names it as qualifier, else NULL (no qualified rule applies)."""
     quals = broadcast_if_small(
-        update_rules(rules)
+        bounded_by=rules,
+        df=update_rules(rules)
         .where(F.col("qualifier").isNotNull())
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_q_mun"),
@@ -122,7 +121,8 @@ def resolve_states(scoped: DataFrame, rules: DataFrame, name_col: str = "no_bair
     fire on.  ``scoped`` carries ``_municipio`` and ``_qcase``.  Returns one row
     per state with ``_n`` (rows in that state), ``_value``, ``_hops``, ``_fired``."""
     sources = broadcast_if_small(
-        update_rules(rules)
+        bounded_by=rules,
+        df=update_rules(rules)
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_s_mun"),
             F.col("from_value").alias("_s_from"),
@@ -153,7 +153,6 @@ def apply_updates(df: DataFrame, localities: DataFrame, rules: DataFrame,
         F.col(MUNICIPALITY).alias("_v_mun"), F.col("_start").alias("_v_start"),
         F.col("_qcase").alias("_v_qcase"), F.col("_value").alias("_v_value"),
     )
-    resolved = broadcast_if_small(resolved)
     cond = (
         (F.col(MUNICIPALITY) == F.col("_v_mun"))
         & (F.col(name_col) == F.col("_v_start"))
@@ -170,7 +169,8 @@ def delete_listed(df: DataFrame, rules: DataFrame, name_col: str = "no_bairro")
     """Remove rows (with ``_municipio``) whose name a delete rule of their
     municipality lists.  NULL names and out-of-scope rows always stay."""
     listed = broadcast_if_small(
-        delete_rules(rules)
+        bounded_by=rules,
+        df=delete_rules(rules)
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_d_mun"),
             F.col("from_value").alias("_d_from"),
@@ -203,7 +203,8 @@ def rule_chains(rules: DataFrame) -> DataFrame:
     )
     resolved = follow_rules(starts, rules)
     listed = broadcast_if_small(
-        delete_rules(rules)
+        bounded_by=rules,
+        df=delete_rules(rules)
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_d_mun"),
             F.col("from_value").alias("_d_from"),
@@ -250,7 +251,7 @@ def rule_hits(df: DataFrame, localities: DataFrame, rules: DataFrame,
         .groupBy(MUNICIPALITY, name_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    first_delete = broadcast_if_small(first_delete)
+    first_delete = broadcast_if_small(first_delete, bounded_by=rules)
     delete_hits = (
         named.join(first_delete, (F.col(MUNICIPALITY) == F.col("_d_mun")) & (F.col(name_col) == F.col("_d_from")))
         .groupBy(F.col("_d_seq").alias("seq"))
@@ -258,7 +259,8 @@ def rule_hits(df: DataFrame, localities: DataFrame, rules: DataFrame,
     )
     hits = update_hits.unionByName(delete_hits)
     known = broadcast_if_small(
-        localities.select(
+        bounded_by=localities,
+        df=localities.select(
             F.col("municipio_cod_correios").cast("bigint").alias("_k_mun"),
             F.col("bairro_nome").alias("_k_name"),
         ).distinct()

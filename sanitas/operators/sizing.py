@@ -2,8 +2,12 @@
 
 A broadcast hint skips Spark's own size estimate, so it is only given after a
 bounded count shows the side fits: ``limit(cap + 1).count()`` reads at most
-``cap + 1`` rows.  Larger sides fall back to an ordinary shuffle join, which
-adaptive execution may still turn into a broadcast at run time.
+``cap + 1`` rows.  The count is taken once per source table and plan (cached
+by the plan's semantic hash); a list derived from a checked table by
+projection, filter or ``distinct`` cannot be larger, so it reuses the check of
+its source through ``bounded_by``.  Sides that fail the check, or that come
+from the data itself, are left to an ordinary join, which adaptive execution
+turns into a broadcast at run time only when the materialised side is small.
 """
 
 from __future__ import annotations
@@ -16,11 +20,17 @@ from pyspark.sql import functions as F
 # the executors' broadcast budget.
 BROADCAST_ROW_CAP = 200_000
 
+_checked: dict[tuple[str, int, int], bool] = {}
+
 
 def is_small(df: DataFrame, cap: int = BROADCAST_ROW_CAP) -> bool:
-    return df.limit(cap + 1).count() <= cap
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), cap)
+    if key not in _checked:
+        _checked[key] = df.limit(cap + 1).count() <= cap
+    return _checked[key]
 
 
-def broadcast_if_small(df: DataFrame, cap: int = BROADCAST_ROW_CAP) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``cap`` rows, else ``df``."""
-    return F.broadcast(df) if is_small(df, cap) else df
+def broadcast_if_small(df: DataFrame, cap: int = BROADCAST_ROW_CAP, bounded_by: DataFrame | None = None) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` -- or the table ``bounded_by`` it was
+    derived from without growing -- has at most ``cap`` rows, else ``df``."""
+    return F.broadcast(df) if is_small(bounded_by if bounded_by is not None else df, cap) else df

@@ -20,7 +20,9 @@ def _bad_unit() -> Column:
     return F.col("co_unidade").isNull() | ~F.col("co_unidade").rlike(UNIT_CODE_PATTERN)
 
 
-RULES: dict[str, list[tuple[str, Column]]] = {
+def rules_for(table: str) -> list[tuple[str, Column]]:
+    """Named format rules of a raw table; each is true when a row breaks it."""
+    return {
     "estabelecimentos": [("unit_code", _bad_unit())],
     "rl_estab_complementar": [
         ("unit_code", _bad_unit()),
@@ -37,12 +39,12 @@ RULES: dict[str, list[tuple[str, Column]]] = {
         ("unit_code", _bad_unit()),
         ("missing_name", F.col("no_habilitacao").isNull()),
     ],
-}
+    }[table]
 
 
 def with_reasons(df: DataFrame, table: str) -> DataFrame:
     """Add ``reasons``: the names of the rules the row breaks."""
-    checks = [F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in RULES[table]]
+    checks = [F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules_for(table)]
     return df.withColumn("reasons", F.filter(F.array(*checks), lambda r: r.isNotNull()))
 
 

@@ -134,17 +134,22 @@ def warehouse_build(spark: SparkSession, raw, period: str, root: str) -> DataFra
     return spark.createDataFrame(_counts(final), "table_name string, n_rows bigint")
 
 
-# Columns a month's dimension rows are compared on when merged into an
-# existing warehouse, as each dimension's query compares them.
-_COMPARE = {
-    "dim_estabelecimentos": [F.col(c) for c in WAREHOUSE_SCHEMAS["dim_estabelecimentos"].fieldNames()[1:]],
-    "dim_habilitacoes": [F.lower("codigo"), F.lower("descricao"), F.col("apelido"), F.col("ativo")],
-    "dim_localidades": [F.col(c) for c in WAREHOUSE_SCHEMAS["dim_localidades"].fieldNames()[1:]],
-    "dim_servicos": [F.lower("codigo"), F.lower("descricao"), F.col("ativo")],
-    "dim_tempos": [F.col("ano"), F.col("mes")],
-    "dim_tipos_estabelecimentos": [F.lower("nome")],
-    "dim_tipos_prestadores": [F.lower("nome")],
-}
+def _compare_columns(name: str) -> list:
+    """Columns a month's dimension rows are compared on when merged into an
+    existing warehouse, as each dimension's query compares them."""
+    def exact(table):
+        return [F.col(c) for c in WAREHOUSE_SCHEMAS[table].fieldNames()[1:]]
+
+    return {
+        "dim_estabelecimentos": lambda: exact("dim_estabelecimentos"),
+        "dim_habilitacoes": lambda: [F.lower("codigo"), F.lower("descricao"), F.col("apelido"), F.col("ativo")],
+        "dim_localidades": lambda: exact("dim_localidades"),
+        "dim_servicos": lambda: [F.lower("codigo"), F.lower("descricao"), F.col("ativo")],
+        "dim_tempos": lambda: [F.col("ano"), F.col("mes")],
+        "dim_tipos_estabelecimentos": lambda: [F.lower("nome")],
+        "dim_tipos_prestadores": lambda: [F.lower("nome")],
+    }[name]()
+
 
 _FOREIGN = {
     "fact_estabelecimentos_capacidades": {
@@ -157,7 +162,7 @@ _FOREIGN = {
 
 
 def _compare_key(name: str):
-    return F.md5(F.to_json(F.array(*[c.cast("string") for c in _COMPARE[name]])))
+    return F.md5(F.to_json(F.array(*[c.cast("string") for c in _compare_columns(name)])))
 
 
 def warehouse_month_append(spark: SparkSession, raw, period: str, root: str) -> DataFrame:

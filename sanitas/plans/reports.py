@@ -45,9 +45,9 @@ def region_profile(dim_locality: DataFrame) -> DataFrame:
 
 def _capacity_star(capacity: DataFrame, dim_locality: DataFrame, dim_provider: DataFrame) -> DataFrame:
     loc = broadcast_if_small(dim_locality.withColumnRenamed("id", "id_localidade"))
-    prov = broadcast_if_small(
-        dim_provider.select(F.col("id").alias("id_tipo_prestador"), F.col("nome").alias("tipo_prestador"))
-    )
+    # Type, service and accreditation dimensions come from the data, so their
+    # size is left to adaptive execution's run-time check.
+    prov = dim_provider.select(F.col("id").alias("id_tipo_prestador"), F.col("nome").alias("tipo_prestador"))
     return capacity.join(loc, "id_localidade").join(prov, "id_tipo_prestador")
 
 
@@ -139,7 +139,7 @@ def region_service_coverage(service_bridge: DataFrame, capacity: DataFrame, dim_
                             dim_facility: DataFrame, dim_service: DataFrame) -> DataFrame:
     """Units offering each service per region, and those offering it to the
     public system.  Accepts the bridge fact or its distinct contents."""
-    svc = broadcast_if_small(dim_service.select(F.col("id").alias("id_servico"), "codigo"))
+    svc = dim_service.select(F.col("id").alias("id_servico"), "codigo")
     star = _bridge_star(service_bridge, capacity, dim_locality, dim_facility).join(svc, "id_servico")
     unit = F.col("codigo_unidade")
     return (
@@ -157,7 +157,7 @@ def region_service_coverage(service_bridge: DataFrame, capacity: DataFrame, dim_
 
 def region_accreditation_counts(accreditation_bridge: DataFrame, capacity: DataFrame, dim_locality: DataFrame,
                                 dim_facility: DataFrame, dim_accreditation: DataFrame) -> DataFrame:
-    acc = broadcast_if_small(dim_accreditation.select(F.col("id").alias("id_habilitacao"), "codigo"))
+    acc = dim_accreditation.select(F.col("id").alias("id_habilitacao"), "codigo")
     star = _bridge_star(accreditation_bridge, capacity, dim_locality, dim_facility).join(acc, "id_habilitacao")
     return (
         star.groupBy(*REGION, F.lower("codigo").alias("_code"))
