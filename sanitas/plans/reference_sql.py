@@ -26,7 +26,7 @@ walk(rid, mun, num, name, last_seq, hops) AS (
    AND r.seq = (SELECT min(r2.seq) FROM upd r2
                 WHERE r2.municipio_cod_correios = w.mun AND r2.from_value = w.name AND r2.seq > w.last_seq
                   AND (r2.qualifier IS NULL OR r2.qualifier = w.num))),
-final AS (SELECT rid, arg_max(name, hops) AS name FROM walk GROUP BY rid),
+final AS (SELECT rid, arg_max_null(name, hops) AS name FROM walk GROUP BY rid),
 updated AS (
   SELECT s.* EXCLUDE (no_bairro), CASE WHEN s.mun IS NULL THEN s.no_bairro ELSE f.name END AS no_bairro
   FROM scoped0 s LEFT JOIN final f ON s.rid = f.rid),
@@ -174,7 +174,7 @@ walk(mun, from_value, qualifier, name, last_seq, hops) AS (
    AND r.seq = (SELECT min(r2.seq) FROM upd r2
                 WHERE r2.municipio_cod_correios = w.mun AND r2.from_value = w.name AND r2.seq > w.last_seq
                   AND (r2.qualifier IS NULL OR r2.qualifier = w.qualifier))),
-final AS (SELECT mun, from_value, qualifier, arg_max(name, hops) AS final_value, max(hops) AS hops
+final AS (SELECT mun, from_value, qualifier, arg_max_null(name, hops) AS final_value, max(hops) AS hops
           FROM walk GROUP BY 1, 2, 3)
 SELECT mun AS municipio_cod_correios, from_value, qualifier, final_value, CAST(hops AS INTEGER) AS hops,
        EXISTS (SELECT 1 FROM regras_bairro d WHERE d.acao = 'delete' AND d.municipio_cod_correios = f.mun

@@ -18,7 +18,7 @@ walk(rid, mun, num, name, last_seq, hops) AS (
    AND r.seq = (SELECT min(r2.seq) FROM upd r2
                 WHERE r2.municipio_cod_correios = w.mun AND r2.from_value = w.name AND r2.seq > w.last_seq
                   AND (r2.qualifier IS NULL OR r2.qualifier = w.num))),
-final AS (SELECT rid, arg_max(name, hops) AS name FROM walk GROUP BY rid),
+final AS (SELECT rid, arg_max_null(name, hops) AS name FROM walk GROUP BY rid),
 updated AS (
   SELECT s.* EXCLUDE (no_bairro, rid), CASE WHEN s.mun IS NULL THEN s.no_bairro ELSE f.name END AS no_bairro
   FROM scoped s LEFT JOIN final f ON s.rid = f.rid)
