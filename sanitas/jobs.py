@@ -27,7 +27,7 @@ def _raw(spark: SparkSession, folder: str) -> RawInputs:
 
 
 def _cleaned(raw: RawInputs) -> DataFrame:
-    return R.cleanse(raw.facilities, raw.localities, raw.rules)
+    return R.cleanse(raw.facilities, raw.localities, raw.rules).checkpoint()
 
 
 def _month(spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD) -> FX.MonthModel:

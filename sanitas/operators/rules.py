@@ -27,6 +27,9 @@ from sanitas.operators.sizing import broadcast_if_small
 UPDATE = "update"
 DELETE = "delete"
 
+# Map-only rule steps chained before each materialisation of the states.
+_STEPS_PER_PASS = 4
+
 
 def update_rules(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("acao") == UPDATE)
@@ -36,17 +39,52 @@ def delete_rules(rules: DataFrame) -> DataFrame:
     return rules.where(F.col("acao") == DELETE)
 
 
-def _rule_side(rules: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        bounded_by=rules,
-        df=rules.select(
-            F.col("municipio_cod_correios").cast("bigint").alias("_r_mun"),
-            F.col("seq").cast("bigint").alias("_r_seq"),
-            F.col("from_value").alias("_r_from"),
-            F.col("qualifier").alias("_r_qual"),
-            F.col("to_value").alias("_r_to"),
-        )
+def _rule_lookup(rules: DataFrame) -> DataFrame:
+    """Update rules grouped by (municipality, from_value), each group an array
+    of (seq, qualifier, to_value) sorted by seq.  Its size is bounded by the
+    rule table, so it is broadcast after the rule table's size check."""
+    grouped = update_rules(rules).groupBy(
+        F.col("municipio_cod_correios").cast("bigint").alias("_r_mun"), F.col("from_value").alias("_r_from")
+    ).agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col("seq").cast("bigint").alias("seq"),
+                    F.col("qualifier").alias("qualifier"),
+                    F.col("to_value").alias("to_value"),
+                )
+            )
+        ).alias("_cands")
+    )
+    return broadcast_if_small(grouped, bounded_by=rules)
+
+
+def _advance(cur: DataFrame, lookup: DataFrame, payload: list[str]) -> DataFrame:
+    """One firing step for every state: the lowest-seq rule above the last
+    fired one whose name and qualifier match.  A broadcast hash join plus an
+    array filter: no shuffle, so several steps pipeline in one stage."""
+    joined = cur.join(lookup, (F.col(MUNICIPALITY) == F.col("_r_mun")) & (F.col("_value") == F.col("_r_from")), "left")
+    # The next rule is computed in its own projection: in a single select a
+    # lambda would resolve ``_last`` to the new alias of the same name.
+    with_next = joined.withColumn(
+        "_next",
+        F.get(
+            F.filter(
+                F.col("_cands"),
+                lambda c: (c["seq"] > F.col("_last")) & (c["qualifier"].isNull() | (c["qualifier"] == F.col("_qcase"))),
+            ),
+            0,
+        ),
     )
+    moved = F.col("_next").isNotNull()
+    return with_next.select(
+        *payload,
+        F.when(moved, F.col("_next.to_value")).otherwise(F.col("_value")).alias("_value_n"),
+        F.when(moved, F.col("_next.seq")).otherwise(F.col("_last")).alias("_last_n"),
+        F.when(moved, F.col("_hops") + 1).otherwise(F.col("_hops")).alias("_hops_n"),
+        F.when(moved, F.concat(F.col("_fired"), F.array(F.col("_next.seq")))).otherwise(F.col("_fired")).alias("_fired_n"),
+        moved.alias("_moved"),
+    ).toDF(*payload, "_value", "_last", "_hops", "_fired", "_moved")
 
 
 def follow_rules(states: DataFrame, rules: DataFrame) -> DataFrame:
@@ -57,46 +95,34 @@ def follow_rules(states: DataFrame, rules: DataFrame) -> DataFrame:
     qualified by it, else NULL) and any payload columns; the state columns must
     be unique.  Adds ``_value`` (final name), ``_hops`` (rules fired) and
     ``_fired`` (their ``seq`` values in firing order).
+
+    Steps run in chunks of :data:`_STEPS_PER_PASS` map-only rounds; one job
+    per chunk materialises the states and tells whether any still moves.
+    Chains follow strictly increasing ``seq``, so the loop ends.
     """
-    side = _rule_side(update_rules(rules))
-    payload = [c for c in states.columns]
+    lookup = _rule_lookup(rules)
+    payload = list(states.columns)
     cur = (
         states.withColumn("_value", F.col("_start"))
         .withColumn("_last", F.lit(0).cast("bigint"))
         .withColumn("_hops", F.lit(0))
         .withColumn("_fired", F.array().cast(T.ArrayType(T.LongType())))
     )
-    cur = cur.checkpoint()
-    rounds = 0
+    passes = 0
     while True:
-        fires = (
-            (F.col(MUNICIPALITY) == F.col("_r_mun"))
-            & (F.col("_value") == F.col("_r_from"))
-            & (F.col("_r_seq") > F.col("_last"))
-            & (F.col("_r_qual").isNull() | (F.col("_r_qual") == F.col("_qcase")))
-        )
-        keep = payload + ["_value", "_last", "_hops", "_fired"]
-        stepped = (
-            cur.join(side, fires, "left")
-            .groupBy(*keep)
-            .agg(F.min(F.when(F.col("_r_seq").isNotNull(), F.struct("_r_seq", "_r_to"))).alias("_next"))
-        )
-        moved = F.col("_next").isNotNull()
-        nxt = stepped.select(
-            *payload,
-            F.when(moved, F.col("_next._r_to")).otherwise(F.col("_value")).alias("_value"),
-            F.when(moved, F.col("_next._r_seq")).otherwise(F.col("_last")).alias("_last"),
-            F.when(moved, F.col("_hops") + 1).otherwise(F.col("_hops")).alias("_hops"),
-            F.when(moved, F.concat(F.col("_fired"), F.array(F.col("_next._r_seq"))))
-            .otherwise(F.col("_fired"))
-            .alias("_fired"),
-            moved.alias("_moved"),
-        )
-        rounds += 1
-        nxt = nxt.checkpoint()
-        if nxt.where("_moved").limit(1).count() == 0:
-            return nxt.drop("_moved", "_last")
-        cur = nxt.drop("_moved")
+        step = cur
+        for _ in range(_STEPS_PER_PASS):
+            step = _advance(step.drop("_moved") if "_moved" in step.columns else step, lookup, payload)
+        # One job per pass fills the cache and tells whether the last step
+        # still moved a state.  Longer loops cut their lineage with a reliable
+        # checkpoint, so a lost executor recomputes at most one pass.
+        step = step.persist()
+        passes += 1
+        still_moving = step.agg(F.max(F.col("_moved").cast("int")).alias("m")).first()["m"] == 1
+        if not still_moving:
+            return step.drop("_moved", "_last")
+        cut = step.checkpoint() if passes % 2 == 0 else step
+        cur = cut.drop("_moved")
 
 
 def qualifier_case(df: DataFrame, rules: DataFrame, number_col: str = "nu_endereco") -> DataFrame:
@@ -153,6 +179,9 @@ def apply_updates(df: DataFrame, localities: DataFrame, rules: DataFrame,
         F.col(MUNICIPALITY).alias("_v_mun"), F.col("_start").alias("_v_start"),
         F.col("_qcase").alias("_v_qcase"), F.col("_value").alias("_v_value"),
     )
+    # The resolved states are already materialised by the chain loop's last
+    # checkpoint, so the bounded count reads stored rows only.
+    resolved = broadcast_if_small(resolved)
     cond = (
         (F.col(MUNICIPALITY) == F.col("_v_mun"))
         & (F.col(name_col) == F.col("_v_start"))

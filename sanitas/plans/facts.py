@@ -180,7 +180,9 @@ def build_month(spark: SparkSession, raw, period: str, cleaned: DataFrame | None
     from sanitas.operators.rules import cleanse
 
     if cleaned is None:
-        cleaned = cleanse(raw.facilities, raw.localities, raw.rules)
+        # Four consumers read the cleaned registry; materialise it once in
+        # the shared checkpoint folder instead of recomputing it per consumer.
+        cleaned = cleanse(raw.facilities, raw.localities, raw.rules).checkpoint()
     dims = {
         "dim_estabelecimentos": D.dim_facility(cleaned),
         "dim_habilitacoes": D.dim_accreditation(raw.accreditations),
