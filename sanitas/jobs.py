@@ -503,3 +503,8 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
     root, ckpt = _stream_dirs(spark, "stream_late_arrivals", folder)
     return late_arrivals(spark, folder, root, ckpt, DEFAULT_GRACE_DAYS)
+
+
+def region_public_service_share(spark: SparkSession, folder: str) -> DataFrame:
+    m = _month(spark, folder)
+    return RP.region_public_service_share(m["fact_estabelecimentos_capacidades"], m["dim_localidades"])

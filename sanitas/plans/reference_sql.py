@@ -194,7 +194,16 @@ FROM unmatched u JOIN (SELECT DISTINCT municipio_cod_correios, bairro_nome FROM
 WHERE u.no_bairro IS NOT NULL AND trim(u.no_bairro) <> ''
 """
 
+REGION_PUBLIC_SERVICE_SHARE_SQL = _CAPACITY + """
+SELECT CAST(municipio_cod_correios AS INTEGER) AS municipio_cod_correios, regiao_nome, regiao_descricao,
+       COUNT(*) AS n_facilities, COUNT(*) FILTER (WHERE flag = 'Sim') AS n_public,
+       CAST(COUNT(*) FILTER (WHERE flag = 'Sim') AS DOUBLE) / COUNT(*) AS public_share,
+       CASE WHEN SUM(leitos) > 0 THEN CAST(SUM(leitos_sus) AS DOUBLE) / SUM(leitos) END AS public_bed_share
+FROM star GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
+    "region_public_service_share": REGION_PUBLIC_SERVICE_SHARE_SQL,
     "region_provider_counts": REGION_PROVIDER_COUNTS_SQL,
     "facility_counts_from_raw": REGION_PROVIDER_COUNTS_SQL,
     "region_provider_profile": REGION_PROVIDER_PROFILE_SQL,

@@ -164,3 +164,21 @@ def region_accreditation_counts(accreditation_bridge: DataFrame, capacity: DataF
         .agg(F.min("codigo").alias("codigo"), F.count_distinct("codigo_unidade").alias("n_units"))
         .select(F.col("municipio_cod_correios").cast("int"), "regiao_nome", "regiao_descricao", "codigo", "n_units")
     )
+
+
+def region_public_service_share(capacity: DataFrame, dim_locality: DataFrame) -> DataFrame:
+    """Per region with capacity rows: how many of them serve the public
+    system, their share, and the share of beds offered to it."""
+    loc = broadcast_if_small(dim_locality.select(F.col("id").alias("id_localidade"), *REGION))
+    grouped = capacity.join(loc, "id_localidade").groupBy(*REGION).agg(
+        F.count(F.lit(1)).alias("n_facilities"),
+        F.count_if(F.col("atende_sus")).alias("n_public"),
+        F.sum("leitos").alias("_b"),
+        F.sum("leitos_sus").alias("_bs"),
+    )
+    return grouped.select(
+        F.col("municipio_cod_correios").cast("int"), "regiao_nome", "regiao_descricao",
+        F.col("n_facilities").cast("bigint"), F.col("n_public").cast("bigint"),
+        (F.col("n_public").cast("double") / F.col("n_facilities").cast("double")).alias("public_share"),
+        F.when(F.col("_b") > 0, F.col("_bs").cast("double") / F.col("_b").cast("double")).alias("public_bed_share"),
+    )
