@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sanitas.llm.tables import read_table, stored
+from sanitas.llm.tables import fresh_name, read_table, stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BUCKET_ROWS = 20_000
@@ -125,6 +125,14 @@ def fair_queue_mix(
     )
 
 
+def mix_sources(docs: DataFrame, copies_as: str = "copies", **options) -> DataFrame:
+    """The documents with words that the mix of :func:`fair_queue_mix` takes, with all
+    their columns and how many copies it takes of each."""
+    copies = fresh_name(copies_as, docs.columns)
+    taken = stored(fair_queue_mix(docs, **options).where("taken > 0").select("doc_id", F.col("copies").alias(copies)), "taken")
+    return docs.join(taken, "doc_id").select(*docs.columns, copies)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document of ``folder`` the mix takes."""
     return fair_queue_mix(read_table(spark, folder, "documents"))
