@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sanitas.llm.segments import NEWLINE, segments, text_slices
-from sanitas.llm.tables import fresh_name, read_table, stored
+from sanitas.llm.tables import fresh_name, read_table, row_slices, stored
 
 MIN_BLOCK_BYTES = 40
 
@@ -63,13 +64,13 @@ def patience_blocks(matches: list[tuple[int, int, int]]) -> Iterator[list[tuple[
         previous.append(heads[pile - 1] if pile else -1)
         tops[pile : pile + 1] = [there]
         heads[pile : pile + 1] = [index]
-    chain = []
+    longest = []
     index = heads[-1] if heads else -1
     while index >= 0:
-        chain.append(matches[index])
+        longest.append(matches[index])
         index = previous[index]
     block: list[tuple[int, int, int]] = []
-    for match in reversed(chain):
+    for match in reversed(longest):
         if block and (match[0] != block[-1][0] + 1 or match[1] != block[-1][1] + 1):
             yield block
             block = []
@@ -80,9 +81,9 @@ def patience_blocks(matches: list[tuple[int, int, int]]) -> Iterator[list[tuple[
 
 def _aligned_lines(min_bytes: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in chain.from_iterable(map(row_slices, batches)):
             ids, dropped = [], []
-            for row in batch.to_pylist():
+            for row in rows.to_pylist():
                 partners = defaultdict(list)
                 for match in row["matches"]:
                     partners[match["holder"]].append((match["line"], match["there"], match["size"]))
@@ -110,11 +111,12 @@ def common_lines(docs: DataFrame, min_bytes: int = MIN_BLOCK_BYTES) -> DataFrame
     lines = stored(
         docs.select("doc_id", "text").mapInArrow(_line_rows, "doc_id long, line int, hash long, size int, turn int"), "lines"
     )
-    holders = (
+    holders = stored(
         lines.groupBy(*key)
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select(*key, F.col("first.doc_id").alias("holder"), F.col("first.line").alias("there"))
+        .select(*key, F.col("first.doc_id").alias("holder"), F.col("first.line").alias("there")),
+        "line-holders",
     )
     matches = (
         lines.join(holders, key)
@@ -152,7 +154,7 @@ def drop_common_lines(docs: DataFrame, min_bytes: int = MIN_BLOCK_BYTES, count_a
     gone = fresh_name("dropped_lines", docs.columns)
     key = fresh_name("dropped_from", docs.columns)
     dropped = stored(common_lines(docs, min_bytes).toDF(key, gone), "common-lines")
-    joined = docs.join(dropped, docs["doc_id"] == dropped[key], "left")
+    joined = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped[key], "left")
     changed = _without(F.when(F.col(gone).isNotNull(), F.col("text")), F.col(gone))
     result = joined.withColumn("text", F.coalesce(changed, F.col("text")))
     if count_as:

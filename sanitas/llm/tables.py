@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sanitas.sources.store import shared_scratch
@@ -19,6 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch``, few enough to hold as Python objects."""
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def fresh_name(wanted: str, taken: list[str]) -> str:
     """``wanted``, extended by underscores until no column of ``taken`` has it (case ignored)."""
     used = {name.lower() for name in taken}
