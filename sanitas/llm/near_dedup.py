@@ -228,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; all columns pass unchanged."""
     dropped = stored(near_duplicate_groups(docs, width, percent).where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

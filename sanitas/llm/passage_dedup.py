@@ -8,6 +8,7 @@ to tell how alike the two passages are.
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.llm.segments import mix64, segments, text_slices
-from sanitas.llm.tables import read_table, stored
+from sanitas.llm.tables import read_table, row_slices, stored
 
 SEED_WORDS = 8
 WINDOW = 16
@@ -136,7 +137,7 @@ PASSAGES = "doc_id long, start_word int, end_word int, source_doc_id long, sourc
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in itertools.chain.from_iterable(map(row_slices, batches)):
         ids, holders, found = [], [], []
         for doc_id, links in zip(batch.column("doc_id").to_pylist(), batch.column("links").to_pylist()):
             partners = defaultdict(list)
@@ -157,7 +158,7 @@ def _aligned(min_words: int, min_percent: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ["doc_id", "start_word", "end_word", "source_doc_id", "source_start", "source_end", "edits"]
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(row_slices, batches)):
             found = []
             for doc_id, holder, chain, here, there in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "holder", "chain", "here", "there"))):
                 links = [(link["here"], link["there"]) for link in chain]
@@ -186,11 +187,12 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: in
     seeds = sketched.select("doc_id", F.explode(F.arrays_zip("places", "seeds")).alias("s")).select(
         "doc_id", F.col("s.places").alias("here"), F.col("s.seeds").alias("seed")
     )
-    holders = (
+    holders = stored(
         seeds.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "here")).alias("first"), F.max("doc_id").alias("last"))
         .where("last > first.doc_id")
-        .select("seed", F.col("first.doc_id").alias("holder"), F.col("first.here").alias("there"))
+        .select("seed", F.col("first.doc_id").alias("holder"), F.col("first.here").alias("there")),
+        "seed-holders",
     )
     links = (
         seeds.join(holders, "seed")

@@ -130,7 +130,7 @@ def mix_sources(docs: DataFrame, copies_as: str = "copies", **options) -> DataFr
     their columns and how many copies it takes of each."""
     copies = fresh_name(copies_as, docs.columns)
     taken = stored(fair_queue_mix(docs, **options).where("taken > 0").select("doc_id", F.col("copies").alias(copies)), "taken")
-    return docs.join(taken, "doc_id").select(*docs.columns, copies)
+    return docs.join(taken.hint("merge"), "doc_id").select(*docs.columns, copies)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
