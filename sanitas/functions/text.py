@@ -17,7 +17,7 @@ NOT_FOUND = "NÃO ACHOU"
 UNKNOWN_LABEL = "DESCONHECIDO"
 
 # A reporting month is four digits, a slash and a month 01 to 12.
-PERIOD_PATTERN = r"^[0-9]{4}/(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}/(0[1-9]|1[0-2])\z"
 
 
 def flag_true(col: Column | str, truthy: str = TRUTHY_FLAG) -> Column:

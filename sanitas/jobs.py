@@ -447,19 +447,20 @@ def raw_ingest_validation(spark: SparkSession, folder: str) -> DataFrame:
 
     tables = {name: read_raw(spark, name, folder) for name in (
         "estabelecimentos", "rl_estab_complementar", "estabelecimentos_servicos", "estabelecimentos_habilitacoes")}
-    return validate(tables, _root(spark, "raw_ingest_validation", folder) + "/quarantine")
+    return validate(tables, *[f"{_root(spark, 'raw_ingest_validation', folder)}/{part}" for part in ("quarantine", "accepted")])
 
 
 def latest_facility_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the whole registry into a new snapshot table and return it."""
+    """Merge the registry into the stored snapshot table and return it."""
     from sanitas.plans.history import merge_snapshot
-    from sanitas.sources.store import write_table
+    from sanitas.sources.store import VersionedTables
 
     registry = read_raw(spark, "estabelecimentos", folder)
-    path = _root(spark, "latest_facility_snapshot", folder, fresh=True) + "/snapshot"
-    empty = spark.createDataFrame([], registry.schema)
-    write_table(merge_snapshot(empty, registry), path)
-    return spark.read.schema(registry.schema).parquet(path)
+    store = VersionedTables(spark, _root(spark, "latest_facility_snapshot", folder))
+    current = store.read("snapshot")
+    snapshot = current if current is not None else spark.createDataFrame([], registry.schema)
+    store.publish({"snapshot": merge_snapshot(snapshot, registry)})
+    return store.read("snapshot")
 
 
 def facility_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,11 +91,7 @@ def busiest_unit(beds: DataFrame) -> DataFrame:
 
 def bed_rows(beds: DataFrame, unit: str, period: str) -> DataFrame:
     """Raw lines of one unit and month, exact matches, all lines kept."""
-    return (
-        beds.where((F.col("co_unidade") == F.lit(unit)) & (F.col("competencia") == F.lit(period)))
-        .select(*BED_COLUMNS)
-        .orderBy("co_unidade", "competencia")
-    )
+    return beds.where((F.col("co_unidade") == F.lit(unit)) & (F.col("competencia") == F.lit(period))).select(*BED_COLUMNS)
 
 
 def bed_totals(beds: DataFrame, unit: str, period: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sanitas.functions.keys import stable_key
 from sanitas.functions.text import (
-    UNKNOWN_LABEL,
+    NOT_FOUND, UNKNOWN_LABEL,
     non_blank,
     period_month,
     period_year,
@@ -44,15 +44,19 @@ RAW_FACILITY_COLUMNS = [
 ]
 
 
-def accreditation_name():
+def accreditation_name(op: str = "<"):
     """The accreditation name as the dimension stores it: names sorting before
-    the not-found placeholder become the unknown label."""
-    return F.when(sorts_before_sentinel("no_habilitacao"), F.lit(UNKNOWN_LABEL)).otherwise(F.col("no_habilitacao"))
+    the not-found placeholder become the unknown label.  With ``op`` '=' only
+    the placeholder itself does."""
+    if op not in ("<", "="):
+        raise ValueError(f"op must be '<' or '=', not {op!r}")
+    unknown = sorts_before_sentinel("no_habilitacao") if op == "<" else F.col("no_habilitacao") == NOT_FOUND
+    return F.when(unknown, F.lit(UNKNOWN_LABEL)).otherwise(F.col("no_habilitacao"))
 
 
-def dim_accreditation(accreditations: DataFrame) -> DataFrame:
+def dim_accreditation(accreditations: DataFrame, op: str = "<") -> DataFrame:
     rows = accreditations.where(F.col("no_habilitacao").isNotNull()).select(
-        F.col("co_habilitacao").alias("codigo"), accreditation_name().alias("descricao")
+        F.col("co_habilitacao").alias("codigo"), accreditation_name(op).alias("descricao")
     )
     grouped = distinct_ignoring_case(rows, ["codigo", "descricao"])
     return grouped.select(
@@ -94,10 +98,10 @@ def dim_provider_type(cleaned: DataFrame) -> DataFrame:
 
 
 def facility_record_key() -> F.Column:
-    """Key of a distinct registry record: all stored columns."""
-    return stable_key(
-        "dim_estabelecimentos", F.to_json(F.struct(*[F.col(c) for c in RAW_FACILITY_COLUMNS]))
-    )
+    """Key of a distinct registry record: all stored columns.  The update time
+    counts in microseconds since the epoch, whatever the session's time zone."""
+    parts = [F.unix_micros(c) if c == "dt_atualizacao" else F.col(c) for c in RAW_FACILITY_COLUMNS]
+    return stable_key("dim_estabelecimentos", *parts)
 
 
 def dim_facility(cleaned: DataFrame) -> DataFrame:
@@ -111,8 +115,14 @@ def dim_facility(cleaned: DataFrame) -> DataFrame:
 
 
 def dim_locality(localities: DataFrame) -> DataFrame:
+    """One row per neighbourhood.  All attributes are part of the key, so a
+    neighbourhood whose figures change gets a new row beside the old one."""
     return localities.select(
-        stable_key("dim_localidades", "bairro_cod_correios").alias("id"),
+        stable_key(
+            "dim_localidades", "municipio_cod_correios", "municipio_nome", "regiao_nome", "regiao_descricao",
+            "bairro_cod_correios", "bairro_nome", F.col("bairro_area_ha").cast("decimal(12,2)"), "bairro_popalacao",
+            F.col("bairro_renda_media").cast("decimal(12,2)"),
+        ).alias("id"),
         F.col("municipio_cod_correios").cast("int").alias("municipio_cod_correios"),
         "municipio_nome",
         "regiao_nome",

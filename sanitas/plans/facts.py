@@ -112,8 +112,13 @@ def service_links(cleaned: DataFrame, services: DataFrame, capacity: DataFrame,
     )
 
 
-def fact_services(cleaned: DataFrame, services: DataFrame, capacity: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_services(
+    cleaned: DataFrame, services: DataFrame, capacity: DataFrame, dims: dict[str, DataFrame], dedupe: bool = False
+) -> DataFrame:
+    """The bridge rows with their multiplicity; with ``dedupe`` each distinct row once."""
     links = service_links(cleaned, services, capacity, dims)
+    if dedupe:
+        links = links.withColumn("_copies", F.lit(1).cast("bigint"))
     content = ["id_estabelecimento_capacidade", "id_servico", "ds_servico_especializado", *SERVICE_FLAGS]
     copies = links.select(*content, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy"))
     return copies.select(
@@ -136,8 +141,13 @@ def accreditation_links(cleaned: DataFrame, accreditations: DataFrame, capacity:
     )
 
 
-def fact_accreditations(cleaned: DataFrame, accreditations: DataFrame, capacity: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_accreditations(
+    cleaned: DataFrame, accreditations: DataFrame, capacity: DataFrame, dims: dict[str, DataFrame], dedupe: bool = False
+) -> DataFrame:
+    """The bridge rows with their multiplicity; with ``dedupe`` each distinct row once."""
     links = accreditation_links(cleaned, accreditations, capacity, dims)
+    if dedupe:
+        links = links.withColumn("_copies", F.lit(1).cast("bigint"))
     content = ["id_estabelecimento_capacidade", "id_habilitacao"]
     copies = links.select(*content, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy"))
     return copies.select(stable_key("fact_estabelecimentos_habilitacoes", *content, "_copy").alias("id"), *content)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sanitas.functions.text import valid_period
 from sanitas.sources.store import write_table
 
-UNIT_CODE_PATTERN = "^[0-9]{13}$"
+UNIT_CODE_PATTERN = r"^[0-9]{13}\z"
 
 
 def _bad_unit() -> Column:
@@ -71,10 +71,11 @@ def reason_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def raw_ingest_validation(tables: dict[str, DataFrame], quarantine_root: str) -> DataFrame:
+def raw_ingest_validation(tables: dict[str, DataFrame], quarantine_root: str, accepted_root: str) -> DataFrame:
     """Write each table's breaking rows with their reasons under
-    ``quarantine_root`` and return the count of rows per table and reason."""
+    ``quarantine_root``, its other rows unchanged under ``accepted_root``, and return the count of rows per table and reason."""
     for name, df in tables.items():
-        _, bad = split(df, name)
+        good, bad = split(df, name)
+        write_table(good, f"{accepted_root}/{name}")
         write_table(bad, f"{quarantine_root}/{name}")
     return reason_counts(tables)

@@ -117,16 +117,19 @@ def warehouse_build(spark: SparkSession, raw, period: str, root: str) -> DataFra
 
     Raises :class:`sanitas.operators.integrity.IntegrityError` and writes no
     warehouse table when a key or required-column check fails."""
-    cleaned = cleaned_registry(spark, raw, root)
-    model = FX.build_month(spark, raw, period, cleaned=cleaned)
-    write_table(G.facility_rejects(cleaned, raw.localities), f"{root}/facility_rejects")
+    stored = read_parquet_or_none(spark, f"{root}/{FX.FACT_TABLES[0]}")
+    if stored is not None and not stored.where(F.col(PERIOD_COLUMN).cast("string") != period_partition(period)).isEmpty():
+        raise ValueError(f"the warehouse at {root} holds other months; add {period} with warehouse_month_append")
     stage = f"{root}/_staging/{period_partition(period)}"
+    cleaned = cleaned_registry(spark, raw, stage)
+    model = FX.build_month(spark, raw, period, cleaned=cleaned)
     for name in FX.TABLES:
         write_table(model[name], f"{stage}/{name}")
     staged = {name: spark.read.parquet(f"{stage}/{name}") for name in FX.TABLES}
     violations = I.blocking_violations(staged)
     if any(violations.values()):
         raise I.IntegrityError(f"warehouse for {period} not written: {violations}")
+    write_table(G.facility_rejects(cleaned, raw.localities), f"{root}/facility_rejects")
     for name in FX.TABLES:
         part = [PERIOD_COLUMN] if name in FX.FACT_TABLES else None
         write_table(_with_period(name, staged[name], period), f"{root}/{name}", partition_by=part)
@@ -167,7 +170,7 @@ def _compare_key(name: str):
 
 def warehouse_month_append(spark: SparkSession, raw, period: str, root: str) -> DataFrame:
     """Merge ``period`` into the warehouse at ``root``: dimension rows are
-    added only when no existing row equals them, facts of ``period`` are
+    added only when no existing row has their id or equals them, facts of ``period`` are
     replaced (other months untouched) and point at existing dimension ids."""
     existing = read_warehouse(spark, root)
     before = {name: existing[name].count() for name in FX.TABLES}
@@ -177,9 +180,16 @@ def warehouse_month_append(spark: SparkSession, raw, period: str, root: str) ->
     added_rows: dict[str, DataFrame] = {}
     for name in FX.DIMENSION_TABLES:
         old = existing[name].groupBy(_compare_key(name).alias("_k")).agg(F.min("id").alias("_old_id"))
-        new = model[name].withColumn("_k", _compare_key(name)).join(old, "_k", "left")
-        id_maps[name] = new.select(F.col("id").alias("_new_id"), F.coalesce("_old_id", "id").alias("_final_id"))
-        added_rows[name] = new.where(F.col("_old_id").isNull()).drop("_k", "_old_id")
+        held = existing[name].select(F.col("id").alias("_held_id")).distinct()
+        new = (
+            model[name]
+            .withColumn("_k", _compare_key(name))
+            .join(old, "_k", "left")
+            .join(held, F.col("id") == F.col("_held_id"), "left")
+            .withColumn("_known_id", F.coalesce("_held_id", "_old_id"))
+        )
+        id_maps[name] = new.select(F.col("id").alias("_new_id"), F.coalesce("_known_id", "id").alias("_final_id"))
+        added_rows[name] = new.where(F.col("_known_id").isNull()).select(*model[name].columns)
     facts = {}
     for name in FX.FACT_TABLES:
         df = model[name]
@@ -243,11 +253,7 @@ def dashboard_refresh(spark: SparkSession, month: dict[str, DataFrame], map_regi
 
 def read_dashboard(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
     store = VersionedTables(spark, root)
-    if store.latest_version() is None:
+    version = store.latest_version()
+    if version is None:
         return None
-    return {name: store.read(name) for name in DASHBOARD_TABLES}
-
-
-def existing_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = read_parquet_or_none(spark, path)
-    return df if df is not None else spark.createDataFrame([], schema)
+    return {name: spark.read.parquet(store.version_path(version, name)) for name in DASHBOARD_TABLES}

@@ -121,7 +121,7 @@ def impute_neighbourhood_from_postcode(cleaned: DataFrame, localities: DataFrame
     rows = (
         cleaned.where(F.col(MUNICIPALITY).isNotNull())
         .withColumn("_cep", cep)
-        .where(F.col("_cep").rlike("^[0-9]{8}$"))
+        .where(F.col("_cep").rlike(r"^[0-9]{8}\z"))
         .withColumn("cep_prefixo", F.substring("_cep", 1, 5))
     )
     locs = broadcast_if_small(locality_names(localities), bounded_by=localities)
