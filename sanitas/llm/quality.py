@@ -153,7 +153,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PE
     either label is missing.
     """
     known = bounded_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"), "quality", per_label)
-    examples = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "quality")
+    examples = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "quality")
     bags = examples.mapInArrow(_example_bags, "doc_id long, quality int, bag binary").toPandas().sort_values("doc_id")
     if bags["quality"].nunique() < 2:
         return None
