@@ -97,8 +97,9 @@ def _signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_prototypes(examples: DataFrame, per_language: int = EXAMPLES_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Unit vector of each ``lang`` of ``examples`` (``doc_id``, ``text``, ``lang``), from
     about ``per_language`` texts of each at most.  Rows without text or language do not count."""
-    labelled = examples.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    signs = bounded_sample(labelled, "lang", per_language).select("text", "lang").mapInArrow(_signs, "lang string, sums array<long>")
+    chosen = bounded_sample(examples.where("lang is not null and text is not null").select("doc_id", "lang"), "lang", per_language)
+    texts = examples.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    signs = texts.mapInArrow(_signs, "lang string, sums array<long>")
     summed = signs.select("lang", F.posexplode("sums").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value").alias("value"))
     vectors = summed.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells")).select("lang", "cells.value")
     rows = {row["lang"]: np.array(row["value"], np.float32) for row in vectors.collect()}
