@@ -387,6 +387,15 @@ def _root(spark: SparkSession, job: str, folder: str, fresh: bool = False) -> st
     return output_root(spark, job, folder, fresh=fresh)
 
 
+def _stored(spark: SparkSession, job: str, folder: str, table: str, df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table of ``job`` and return the stored rows."""
+    from sanitas.sources.store import write_table
+
+    path = f"{_root(spark, job, folder)}/{table}"
+    write_table(df, path, partition_by=by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def registry_cleanse_table(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse the registry and store it as a table; returns the stored rows."""
     from sanitas.sources.store import write_table
@@ -406,7 +415,85 @@ def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     from sanitas.plans.load import warehouse_build as build
 
-    return build(spark, _raw(spark, folder), DEFAULT_PERIOD, _root(spark, "warehouse_build", folder))
+    return build(spark, _raw(spark, folder), DEFAULT_PERIOD, _root(spark, "warehouse_build", folder), database="bi")
+
+
+BEDS_BY_REGION_AND_TYPE = """
+SELECT l.municipio_cod_correios, l.regiao_nome, l.regiao_descricao, upper(k.nome) AS tipo_estabelecimento,
+       count(*) AS n_facilities, sum(f.leitos) AS leitos, sum(f.leitos_sus) AS leitos_sus
+FROM bi.fact_estabelecimentos_capacidades f
+JOIN bi.dim_tempos t ON t.id = f.id_tempo
+JOIN bi.dim_localidades l ON l.id = f.id_localidade
+JOIN bi.dim_tipos_estabelecimentos k ON k.id = f.id_tipo_estabelecimento
+WHERE t.ano = :year AND t.mes = :month
+GROUP BY ALL
+"""
+
+
+def warehouse_sql_report(spark: SparkSession, folder: str, text: str = BEDS_BY_REGION_AND_TYPE) -> DataFrame:
+    """Answer an SQL text from the stored warehouse, whose tables it names as
+    ``bi.NAME``; ``:year`` and ``:month`` stand for the default period."""
+    warehouse_build(spark, folder)
+    return spark.sql(text, args={"year": int(DEFAULT_PERIOD[:4]), "month": int(DEFAULT_PERIOD[5:])})
+
+
+def warehouse_late_refresh(spark: SparkSession, folder: str, cutoff: str = "2024-06-01T00:00:00Z") -> DataFrame:
+    """Load every month from the bed lines written before ``cutoff``, then bring
+    the months up to date that the later lines touch."""
+    from sanitas.plans.late_refresh import MonthlyVersions, refresh_capacity
+
+    raw = _raw(spark, folder)
+    cleaned = _cleaned(raw)
+    members = _stored(spark, "warehouse_late_refresh", folder, "members", FX.capacity_members(cleaned, {
+        "dim_localidades": D.dim_locality(raw.localities),
+        "dim_estabelecimentos": D.dim_facility(cleaned),
+        "dim_tipos_estabelecimentos": D.dim_facility_type(cleaned),
+        "dim_tipos_prestadores": D.dim_provider_type(cleaned),
+    }))
+    store = MonthlyVersions(spark, _root(spark, "warehouse_late_refresh", folder, fresh=True))
+    early = raw.beds.where(F.col("dt_atualizacao") < F.lit(cutoff).cast("timestamp"))
+    late = raw.beds.where(F.col("dt_atualizacao") >= F.lit(cutoff).cast("timestamp"))
+    refresh_capacity(store, members, early, early)
+    return refresh_capacity(store, members, raw.beds, late)
+
+
+def region_capacity_history(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.capacity_history import region_capacity_history as history
+
+    return _stored(spark, "region_capacity_history", folder, "history", history(_raw(spark, folder)), ["competencia"])
+
+
+def facility_directory(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.directory import facility_directory as directory
+
+    return _stored(spark, "facility_directory", folder, "directory", directory(_raw(spark, folder), DEFAULT_PERIOD))
+
+
+def facility_region_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.access import facility_region_by_location as place
+
+    placements = read_raw(spark, "topologias_georreferencia", folder)
+    return place(read_raw(spark, "estabelecimentos", folder), _maps(spark, folder), placements)
+
+
+def facility_accessibility_distance(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.access import facility_accessibility_distance as distance
+
+    return distance(*[read_raw(spark, t, folder) for t in ("estabelecimentos", "localidades", "bairros_coordenadas")])
+
+
+def region_access_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the placed facilities and distances, then the indicators made of them."""
+    from sanitas.plans.access import region_access_indicators as indicators
+
+    job = "region_access_indicators"
+    placed = _stored(spark, job, folder, "placed", facility_region_by_location(spark, folder))
+    distances = _stored(spark, job, folder, "distances", facility_accessibility_distance(spark, folder))
+    facilities, localities, placements = [
+        read_raw(spark, t, folder) for t in ("estabelecimentos", "localidades", "topologias_georreferencia")
+    ]
+    result = indicators(facilities, localities, _maps(spark, folder), placements, placed, distances)
+    return _stored(spark, job, folder, "indicators", result)
 
 
 def warehouse_month_append(spark: SparkSession, folder: str) -> DataFrame:

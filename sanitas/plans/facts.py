@@ -39,7 +39,12 @@ def unit_bed_totals(beds: DataFrame, period: str) -> DataFrame:
     )
 
 
-def fact_capacity(cleaned: DataFrame, beds: DataFrame, dims: dict[str, DataFrame], period: str) -> DataFrame:
+CAPACITY_KEYS = ["id_localidade", "id_estabelecimento", "id_tipo_estabelecimento", "id_tipo_prestador", "atende_sus"]
+
+
+def capacity_members(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The registry's side of the capacity fact, the same for every month:
+    (unit, keys of a capacity row, ``_n`` registry rows behind it)."""
     scoped = cleaned.where(F.col(MUNICIPALITY).isNotNull())
     rows = scoped.groupBy(
         MUNICIPALITY, "co_unidade", "no_bairro",
@@ -55,21 +60,26 @@ def fact_capacity(cleaned: DataFrame, beds: DataFrame, dims: dict[str, DataFrame
     ft = dims["dim_tipos_estabelecimentos"].select(F.col("id").alias("id_tipo_estabelecimento"), F.lower("nome").alias("_ft_key"))
     pt = dims["dim_tipos_prestadores"].select(F.col("id").alias("id_tipo_prestador"), F.lower("nome").alias("_pt_key"))
     fac = dims["dim_estabelecimentos"].select(F.col("id").alias("id_estabelecimento"), F.col("codigo_unidade").alias("_d_unit"))
-    combos = (
+    return (
         rows.join(loc, (F.col(MUNICIPALITY) == F.col("_l_mun")) & (F.col("no_bairro") == F.col("_l_name")))
         .join(ft, F.col("_ft") == F.col("_ft_key"))
         .join(pt, F.col("_pt") == F.col("_pt_key"))
         .join(fac, F.col("co_unidade") == F.col("_d_unit"))
-        .join(unit_bed_totals(beds, period), "co_unidade", "left")
+        .select("co_unidade", *CAPACITY_KEYS, "_n")
     )
-    keys = ["id_localidade", "id_estabelecimento", "id_tipo_estabelecimento", "id_tipo_prestador", "atende_sus"]
-    grouped = combos.groupBy(*keys).agg(
+
+
+def _capacity_rows(members: DataFrame, *month: str) -> DataFrame:
+    return members.groupBy(*month, *CAPACITY_KEYS).agg(
         F.sum(F.col("_n") * F.col("_u_leitos")).alias("_leitos"),
         F.sum(F.col("_n") * F.col("_u_leitos_sus")).alias("_leitos_sus"),
     )
-    return grouped.select(
-        stable_key("fact_estabelecimentos_capacidades", F.lit(period), *keys).alias("id"),
-        D.period_key(F.lit(period)).alias("id_tempo"),
+
+
+def _capacity_columns(period) -> list:
+    return [
+        stable_key("fact_estabelecimentos_capacidades", period, *CAPACITY_KEYS).alias("id"),
+        D.period_key(period).alias("id_tempo"),
         "id_localidade",
         "id_estabelecimento",
         "id_tipo_estabelecimento",
@@ -77,7 +87,25 @@ def fact_capacity(cleaned: DataFrame, beds: DataFrame, dims: dict[str, DataFrame
         F.col("_leitos").cast("int").alias("leitos"),
         F.col("_leitos_sus").cast("int").alias("leitos_sus"),
         flag_true("atende_sus").alias("atende_sus"),
+    ]
+
+
+def fact_capacity(cleaned: DataFrame, beds: DataFrame, dims: dict[str, DataFrame], period: str) -> DataFrame:
+    members = capacity_members(cleaned, dims).join(unit_bed_totals(beds, period), "co_unidade", "left")
+    return _capacity_rows(members).select(*_capacity_columns(F.lit(period)))
+
+
+def fact_capacity_of_months(members: DataFrame, beds: DataFrame, months: list[str]) -> DataFrame:
+    """The capacity fact of several months at once, with their ``competencia``.
+    Each month's rows and ids are those of :func:`fact_capacity`."""
+    totals = (
+        beds.where(F.col("competencia").isin(months))
+        .groupBy("co_unidade", "competencia")
+        .agg(F.sum("qt_exist").alias("_u_leitos"), F.sum("qt_sus").alias("_u_leitos_sus"))
     )
+    every_month = members.withColumn("competencia", F.explode(F.array(*[F.lit(m) for m in months])))
+    joined = every_month.join(totals, ["co_unidade", "competencia"], "left")
+    return _capacity_rows(joined, "competencia").select("competencia", *_capacity_columns(F.col("competencia")))
 
 
 def _capacity_per_unit(cleaned: DataFrame, capacity: DataFrame, facility_dim: DataFrame) -> DataFrame:

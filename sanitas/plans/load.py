@@ -81,6 +81,24 @@ def create_warehouse(spark: SparkSession, database: str, root: str) -> DataFrame
     return spark.createDataFrame(listed, "table_name string, table_type string")
 
 
+def register_warehouse(spark: SparkSession, database: str, root: str) -> None:
+    """Let SQL address the ten stored tables at ``root`` as ``database.NAME``.
+
+    A name that points elsewhere is declared anew; its files stay.  Tables that
+    the catalog itself owns are never replaced."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    owned = [t.name for t in spark.catalog.listTables(database) if t.name in WAREHOUSE_SCHEMAS and t.tableType != "EXTERNAL"]
+    if owned:
+        raise ValueError(f"{database} holds tables of its own under these names: {', '.join(sorted(owned))}")
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = f" PARTITIONED BY ({PERIOD_COLUMN})" if name in FX.FACT_TABLES else ""
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet{part} LOCATION '{root}/{name}'")
+        if part:
+            spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
+
+
 def _with_period(name: str, df: DataFrame, period: str) -> DataFrame:
     return df.withColumn(PERIOD_COLUMN, F.lit(period_partition(period))) if name in FX.FACT_TABLES else df
 
@@ -112,8 +130,9 @@ def _counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
     return [(name, tables[name].count()) for name in FX.TABLES]
 
 
-def warehouse_build(spark: SparkSession, raw, period: str, root: str) -> DataFrame:
-    """Build, check and write the ten tables of ``period`` under ``root``.
+def warehouse_build(spark: SparkSession, raw, period: str, root: str, database: str | None = None) -> DataFrame:
+    """Build, check and write the ten tables of ``period`` under ``root``; with
+    ``database``, SQL can then select from them by name.
 
     Raises :class:`sanitas.operators.integrity.IntegrityError` and writes no
     warehouse table when a key or required-column check fails."""
@@ -133,6 +152,8 @@ def warehouse_build(spark: SparkSession, raw, period: str, root: str) -> DataFra
     for name in FX.TABLES:
         part = [PERIOD_COLUMN] if name in FX.FACT_TABLES else None
         write_table(_with_period(name, staged[name], period), f"{root}/{name}", partition_by=part)
+    if database:
+        register_warehouse(spark, database, root)
     final = month_tables(read_warehouse(spark, root), period)
     return spark.createDataFrame(_counts(final), "table_name string, n_rows bigint")
 

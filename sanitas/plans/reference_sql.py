@@ -202,7 +202,61 @@ SELECT CAST(municipio_cod_correios AS INTEGER) AS municipio_cod_correios, regiao
 FROM star GROUP BY 1, 2, 3
 """
 
+_LATEST_BEDS = """
+latest AS (SELECT * FROM rl_estab_complementar WHERE regexp_full_match(competencia, '[0-9]{4}/(0[1-9]|1[0-2])')
+           QUALIFY row_number() OVER (PARTITION BY co_unidade, competencia, co_leito
+             ORDER BY dt_atualizacao DESC, qt_exist DESC NULLS LAST, qt_sus DESC NULLS LAST) = 1)
+"""
+
+FACILITY_DIRECTORY_SQL = _CLEANED + "," + _LATEST_BEDS + """,
+newest AS (SELECT co_unidade, max(dt_atualizacao) AS dt_atualizacao FROM estabelecimentos GROUP BY 1),
+units AS (SELECT co_unidade, first(no_fantasia) AS no_fantasia, first(no_bairro) AS no_bairro,
+                 first(tipo_estabelecimento) AS tipo_estabelecimento, first(tipo_prestador) AS tipo_prestador
+          FROM scoped JOIN newest USING (co_unidade, dt_atualizacao) GROUP BY 1)
+SELECT u.*,
+       (SELECT sum(qt_exist) FROM latest b WHERE b.co_unidade = u.co_unidade AND competencia = '2024/03') AS leitos,
+       (SELECT sum(qt_sus) FROM latest b WHERE b.co_unidade = u.co_unidade AND competencia = '2024/03') AS leitos_sus,
+       list_sort(array(SELECT DISTINCT co_servico FROM estabelecimentos_servicos s
+                       WHERE s.co_unidade = u.co_unidade AND co_servico IS NOT NULL)) AS servicos,
+       list_sort(array(SELECT DISTINCT co_servico FROM estabelecimentos_servicos s
+                       WHERE s.co_unidade = u.co_unidade AND co_servico IS NOT NULL
+                         AND (ambulatorial_sus = 'Sim' OR hospitalar_sus = 'Sim'))) AS servicos_sus,
+       list_sort(array(SELECT DISTINCT CASE upper(no_habilitacao) WHEN 'NÃO ACHOU' THEN 'DESCONHECIDO'
+                                       ELSE upper(no_habilitacao) END
+                       FROM estabelecimentos_habilitacoes h
+                       WHERE h.co_unidade = u.co_unidade AND no_habilitacao IS NOT NULL)) AS habilitacoes
+FROM units u
+"""
+
+# Every month asks anew which registry rows were the newest before its end.
+REGION_CAPACITY_HISTORY_SQL = _CLEANED + "," + _LATEST_BEDS + """,
+months AS (SELECT DISTINCT competencia, strptime(competencia || '/01', '%Y/%m/%d') AS first_day FROM latest),
+newest AS (SELECT competencia, co_unidade, max(dt_atualizacao) AS dt_atualizacao
+           FROM months JOIN estabelecimentos ON dt_atualizacao < first_day + INTERVAL 1 MONTH GROUP BY 1, 2),
+members AS (SELECT DISTINCT n.competencia, s.co_unidade, l.municipio_cod_correios, l.regiao_nome, l.regiao_descricao
+            FROM newest n JOIN scoped s USING (co_unidade, dt_atualizacao)
+            JOIN localidades l ON l.municipio_cod_correios = s.mun AND l.bairro_nome = s.no_bairro),
+history AS (SELECT m.competencia, municipio_cod_correios, regiao_nome, regiao_descricao,
+                   count(DISTINCT m.co_unidade) AS n_units, sum(qt_exist) AS leitos, sum(qt_sus) AS leitos_sus
+            FROM members m LEFT JOIN latest b ON b.co_unidade = m.co_unidade AND b.competencia = m.competencia
+            GROUP BY 1, 2, 3, 4)
+SELECT h.*, h.leitos - p.leitos AS change
+FROM history h LEFT JOIN history p
+  ON p.municipio_cod_correios = h.municipio_cod_correios AND p.regiao_nome = h.regiao_nome
+ AND p.regiao_descricao = h.regiao_descricao
+ AND p.competencia = strftime(strptime(h.competencia || '/01', '%Y/%m/%d') - INTERVAL 1 MONTH, '%Y/%m')
+"""
+
+WAREHOUSE_SQL_REPORT_SQL = _CAPACITY + """
+SELECT municipio_cod_correios, regiao_nome, regiao_descricao, upper(ftk) AS tipo_estabelecimento,
+       count(*) AS n_facilities, sum(leitos) AS leitos, sum(leitos_sus) AS leitos_sus
+FROM star GROUP BY 1, 2, 3, 4
+"""
+
 REFERENCE_SQL = {
+    "facility_directory": FACILITY_DIRECTORY_SQL,
+    "region_capacity_history": REGION_CAPACITY_HISTORY_SQL,
+    "warehouse_sql_report": WAREHOUSE_SQL_REPORT_SQL,
     "region_public_service_share": REGION_PUBLIC_SERVICE_SHARE_SQL,
     "region_provider_counts": REGION_PROVIDER_COUNTS_SQL,
     "facility_counts_from_raw": REGION_PROVIDER_COUNTS_SQL,

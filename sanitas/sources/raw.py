@@ -85,6 +85,20 @@ TOPOLOGIES = T.StructType([
     T.StructField("modificado_em", T.TimestampType()),
 ])
 
+NEIGHBOURHOOD_CENTRES = T.StructType([
+    T.StructField("bairro_cod_correios", T.LongType()),
+    T.StructField("latitude", T.DecimalType(18, 12)),
+    T.StructField("longitude", T.DecimalType(18, 12)),
+])
+
+MAP_PLACEMENTS = T.StructType([
+    T.StructField("arquivo", _S),
+    T.StructField("longitude_origem", T.DecimalType(18, 12)),
+    T.StructField("latitude_origem", T.DecimalType(18, 12)),
+    T.StructField("graus_por_x", T.DecimalType(18, 12)),
+    T.StructField("graus_por_y", T.DecimalType(18, 12)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "estabelecimentos": FACILITIES,
     "rl_estab_complementar": BEDS,
@@ -93,6 +107,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "localidades": LOCALITIES,
     "regras_bairro": RULES,
     "topologias": TOPOLOGIES,
+    "bairros_coordenadas": NEIGHBOURHOOD_CENTRES,
+    "topologias_georreferencia": MAP_PLACEMENTS,
 }
 
 

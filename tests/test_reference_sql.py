@@ -26,6 +26,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
