@@ -440,7 +440,7 @@ def warehouse_sql_report(spark: SparkSession, folder: str, text: str = BEDS_BY_R
 def warehouse_late_refresh(spark: SparkSession, folder: str, cutoff: str = "2024-06-01T00:00:00Z") -> DataFrame:
     """Load every month from the bed lines written before ``cutoff``, then bring
     the months up to date that the later lines touch."""
-    from sanitas.plans.late_refresh import MonthlyVersions, refresh_capacity
+    from sanitas.plans.late_refresh import monthly_capacity, refresh_capacity
 
     raw = _raw(spark, folder)
     cleaned = _cleaned(raw)
@@ -450,7 +450,7 @@ def warehouse_late_refresh(spark: SparkSession, folder: str, cutoff: str = "2024
         "dim_tipos_estabelecimentos": D.dim_facility_type(cleaned),
         "dim_tipos_prestadores": D.dim_provider_type(cleaned),
     }))
-    store = MonthlyVersions(spark, _root(spark, "warehouse_late_refresh", folder, fresh=True))
+    store = monthly_capacity(spark, _root(spark, "warehouse_late_refresh", folder, fresh=True))
     early = raw.beds.where(F.col("dt_atualizacao") < F.lit(cutoff).cast("timestamp"))
     late = raw.beds.where(F.col("dt_atualizacao") >= F.lit(cutoff).cast("timestamp"))
     refresh_capacity(store, members, early, early)
@@ -560,9 +560,10 @@ def facility_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
-    from sanitas.sources.store import shared_scratch
-
-    return _root(spark, job, folder, fresh=True), shared_scratch(spark, job)
+    """Result tables and checkpoint of a stream over ``folder``, the same on
+    every call, so that a later run goes on where the last one stopped."""
+    root = _root(spark, job, folder)
+    return f"{root}/tables", f"{root}/checkpoint"
 
 
 def stream_latest_bed_counts(spark: SparkSession, folder: str) -> DataFrame:

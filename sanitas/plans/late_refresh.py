@@ -8,58 +8,20 @@ line touches are neither read nor written.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sanitas.functions.text import valid_period
-from sanitas.plans.facts import fact_capacity_of_months
-from sanitas.sources.store import read_parquet_or_none, write_table
-
-CAPACITY_SCHEMA = (
-    "id string, id_tempo string, id_localidade string, id_estabelecimento string, id_tipo_estabelecimento string, "
-    "id_tipo_prestador string, leitos int, leitos_sus int, atende_sus boolean, competencia string"
-)
-
-
-class MonthlyVersions:
-    """A table whose months are replaced one version at a time."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def months(self) -> dict[str, int]:
-        """The version that holds each month; one entry per calendar month."""
-        log = read_parquet_or_none(self.spark, f"{self.path}/_commits")
-        if log is None:
-            return {}
-        newest = log.groupBy("competencia").agg(F.max("version").alias("version"))
-        return {row["competencia"]: row["version"] for row in newest.toLocalIterator()}
-
-    def read(self, held: dict[str, int]) -> DataFrame:
-        """The rows of the given months in the given versions."""
-        if not held:
-            return self.spark.createDataFrame([], CAPACITY_SCHEMA)
-        folders: dict[int, list[str]] = {}
-        for month, version in held.items():
-            folders.setdefault(version, []).append(month)
-        parts = [
-            self.spark.read.schema(CAPACITY_SCHEMA).parquet(f"{self.path}/v={version:020d}")
-            .where(F.col("competencia").isin(months))
-            for version, months in sorted(folders.items())
-        ]
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        return rows
+from sanitas.plans.facts import FACT_TABLES, fact_capacity_of_months
+from sanitas.plans.load import PERIOD_COLUMN, WAREHOUSE_SCHEMAS
+from sanitas.sources.store import PartitionedVersions
 
-    def replace(self, rows: DataFrame, months: list[str]) -> None:
-        version = time.time_ns() // 1000
-        write_table(rows, f"{self.path}/v={version:020d}", partition_by=["competencia"])
-        log = self.spark.createDataFrame([(m, version) for m in months], "competencia string, version bigint")
-        write_table(log.coalesce(1), f"{self.path}/_commits", mode="append")
+def monthly_capacity(spark: SparkSession, path: str) -> PartitionedVersions:
+    """The stored capacity fact, one part per month."""
+    schema = StructType([*(f for f in WAREHOUSE_SCHEMAS[FACT_TABLES[0]] if f.name != PERIOD_COLUMN),
+                         StructField("competencia", StringType())])
+    return PartitionedVersions(spark, path, "competencia", schema)
 
 
 def reported_months(beds: DataFrame) -> list[str]:
@@ -68,17 +30,17 @@ def reported_months(beds: DataFrame) -> list[str]:
     return sorted(row["competencia"] for row in rows.toLocalIterator())
 
 
-def refresh_capacity(store: MonthlyVersions, members: DataFrame, beds: DataFrame, arrivals: DataFrame) -> DataFrame:
+def refresh_capacity(store: PartitionedVersions, members: DataFrame, beds: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Recompute the months that ``arrivals`` touch from all of ``beds``, which
     include the arrivals, and report each month's beds before and after.
 
     Ids depend on the registry only, so bridge rows still find their capacity
     row, and applying the same arrivals again stores the same rows."""
     touched = reported_months(arrivals)
-    before = store.months()
+    before = store.parts()
     if touched:
         store.replace(fact_capacity_of_months(members, beds, touched), touched)
-    after = store.months()
+    after = store.parts()
 
     def totals(held: dict[str, int], name: str) -> DataFrame:
         rows = store.read({m: v for m, v in held.items() if m in touched})

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 PACKAGE_DIR = "sanitas"
@@ -91,3 +92,51 @@ class VersionedTables:
         entry = self.spark.createDataFrame([(version, ",".join(sorted(tables)))], "version bigint, tables string")
         entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
+
+
+class PartitionedVersions:
+    """A table whose parts, such as months, are replaced on their own.
+
+    A write puts only the parts it touches into a new version folder and then
+    logs them in one step, so readers, and a run that follows a stop, find every
+    part either wholly old or wholly new.  Parts are told apart by ``column``
+    and must be few, like months or buckets: their list is held in memory.
+    Replaced versions stay on storage for readers that still use them."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.column = column
+        self.schema = schema
+
+    def parts(self, before: int | None = None) -> dict[str, int]:
+        """The newest version of every part, or the newest one below ``before``."""
+        log = read_parquet_or_none(self.spark, f"{self.path}/_commits")
+        if log is None:
+            return {}
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        newest = log.groupBy("part").agg(F.max("version").alias("version"))
+        return {row["part"]: row["version"] for row in newest.toLocalIterator()}
+
+    def read(self, held: dict[str, int]) -> DataFrame:
+        """The rows of the given parts in the given versions."""
+        versions: dict[int, list[str]] = {}
+        for part, version in held.items():
+            versions.setdefault(version, []).append(part)
+        rows = self.spark.createDataFrame([], self.schema)
+        for number, (version, parts) in enumerate(sorted(versions.items())):
+            stored = self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version:020d}")
+            stored = stored.where(F.col(self.column).isin(parts)).select(*self.schema.fieldNames())
+            rows = stored if number == 0 else rows.unionByName(stored)
+        return rows
+
+    def replace(self, rows: DataFrame, parts: list[str], version: int | None = None) -> None:
+        """Store ``rows`` as the new content of ``parts``.  Writing a version
+        again, as a replayed batch does, gives the same state."""
+        if not parts:
+            return
+        version = version if version is not None else time.time_ns() // 1000
+        write_table(rows, f"{self.path}/v={version:020d}", partition_by=[self.column])
+        log = self.spark.createDataFrame([(part, version) for part in parts], "part string, version bigint")
+        write_table(log.coalesce(1), f"{self.path}/_commits", mode="append")

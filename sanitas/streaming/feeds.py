@@ -1,26 +1,28 @@
 """Streaming maintenance of bed and registry tables.
 
 Each stream reads its raw table with a declared schema and processes it in
-micro-batches with ``foreachBatch``.  A batch merges into the result tables
-of the previous committed version and publishes the merged tables as version
-``batch_id`` through a commit log (:class:`sanitas.sources.store.VersionedTables`).
-Because a batch always starts from the version before its own id, replaying a
-batch after a failure rebuilds the same version: nothing is lost (the stream
-checkpoint replays uncommitted batches) and nothing is counted twice (additive
-totals never start from their own output).  No month is ever closed, so late
-lines update the months they belong to.
+micro-batches with ``foreachBatch``.  A batch reads and rewrites only the months
+(or buckets of units) that its rows touch, and publishes them as version
+``batch_id`` (:class:`sanitas.sources.store.PartitionedVersions`).  Because a
+batch always starts from the versions before its own id, replaying it after a
+failure gives the same state: nothing is lost and nothing is counted twice.  No
+month is ever closed, so late lines update the months they belong to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sanitas.functions.text import period_end_utc, valid_period
+from sanitas.functions.text import valid_period
 from sanitas.plans import beds as B
 from sanitas.plans.history import merge_snapshot
+from sanitas.plans.late_refresh import reported_months
 from sanitas.sources.raw import SCHEMAS, table_path
-from sanitas.sources.store import VersionedTables, write_table
+from sanitas.sources.store import PartitionedVersions, write_table
+
+FILES_PER_BATCH = 64
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -30,8 +32,8 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream a raw table in arrival order: its files one per trigger.  A
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream a raw table in arrival order: some files per batch.  A
     table stored as a single file is streamed from its folder with a file-name
     filter, since a file stream needs a directory."""
     path = table_path(folder, name)
@@ -41,34 +43,6 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
 
 
-class _Base:
-    """Versioned result tables; ``base(batch_id)`` is the newest version
-    committed before that batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.store = VersionedTables(spark, root)
-
-    def base_version(self, batch_id: int) -> int | None:
-        from sanitas.sources.store import read_parquet_or_none
-
-        log = read_parquet_or_none(self.spark, self.store.log_path)
-        if log is None:
-            return None
-        row = log.where(F.col("version") < batch_id).agg(F.max("version").alias("v")).first()
-        return None if row["v"] is None else int(row["v"])
-
-    def base(self, table: str, batch_id: int, empty: DataFrame) -> DataFrame:
-        v = self.base_version(batch_id)
-        if v is None:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(self.store.version_path(v, table))
-
-    def current(self, table: str) -> DataFrame | None:
-        return self.store.read(table)
-
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -79,84 +53,86 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-LATEST = "latest_bed_counts"
-TOTALS = "monthly_bed_totals"
-LATE = "late_bed_rows"
-SNAPSHOT = "registry_latest"
+# Registry records are kept in this many parts, dealt by unit code.
+UNIT_BUCKETS = 64
+BUCKET = "unit_bucket"
+
+_MONTH = StructField("competencia", StringType())
+TOTALS = StructType([
+    StructField("municipio", StringType()), _MONTH,
+    *[StructField(name, LongType()) for name in ("n_units", "n_lines", "leitos", "leitos_sus")],
+])
+LATE = StructType([_MONTH, StructField("n_rows", LongType()), StructField("n_late", LongType())])
+
 
+def _merge_latest(store: PartitionedVersions, good: DataFrame, batch_id: int) -> list[str]:
+    """Merge a batch's lines into the latest counts of their months."""
+    touched = reported_months(good)
+    before = store.parts(before=batch_id)
+    held = store.read({m: v for m, v in before.items() if m in touched})
+    store.replace(B.latest_bed_counts(held.unionByName(good)), touched, batch_id)
+    return touched
 
-def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: str) -> DataFrame:
+
+def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the latest line per (unit, month, bed code) as lines stream in;
     lines with malformed months go to ``root/quarantine``."""
-    tables = _Base(spark, root)
-    bed_schema = SCHEMAS["rl_estab_complementar"]
+    store = PartitionedVersions(spark, f"{root}/latest", "competencia", SCHEMAS["rl_estab_complementar"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(valid_period("competencia"))
         write_table(batch.where(~valid_period("competencia")), f"{root}/quarantine/batch={batch_id:012d}")
-        empty = spark.createDataFrame([], bed_schema)
-        merged = B.latest_bed_counts(tables.base(LATEST, batch_id, empty).unionByName(good))
-        tables.store.publish({LATEST: merged}, version=batch_id)
+        _merge_latest(store, batch.where(valid_period("competencia")), batch_id)
 
-    _run(read_stream(spark, folder, "rl_estab_complementar"), handle, checkpoint)
-    return tables.current(LATEST)
+    _run(read_stream(spark, folder, "rl_estab_complementar", files), handle, checkpoint)
+    return store.read(store.parts())
 
 
-def monthly_bed_totals(spark: SparkSession, folder: str, root: str, checkpoint: str) -> DataFrame:
+def monthly_bed_totals(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int = FILES_PER_BATCH) -> DataFrame:
     """Monthly totals per municipality code over the latest lines; a batch
-    recomputes only the (municipality, month) groups its lines touch."""
-    tables = _Base(spark, root)
-    bed_schema = SCHEMAS["rl_estab_complementar"]
-    totals_schema = "municipio string, competencia string, n_units bigint, n_lines bigint, leitos bigint, leitos_sus bigint"
+    recomputes only the months its lines touch."""
+    latest = PartitionedVersions(spark, f"{root}/latest", "competencia", SCHEMAS["rl_estab_complementar"])
+    totals = PartitionedVersions(spark, f"{root}/totals", "competencia", TOTALS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(valid_period("competencia"))
-        latest_old = tables.base(LATEST, batch_id, spark.createDataFrame([], bed_schema))
-        latest_new = B.latest_bed_counts(latest_old.unionByName(good)).checkpoint()
-        touched = good.select(B.municipality_of_unit().alias("municipio"), "competencia").distinct()
-        totals_old = tables.base(TOTALS, batch_id, spark.createDataFrame([], totals_schema))
-        refreshed = B.bed_trend_by_month(
-            latest_new.join(touched, (B.municipality_of_unit() == touched["municipio"]) & (latest_new["competencia"] == touched["competencia"]), "left_semi")
-        )
-        totals = totals_old.join(touched, ["municipio", "competencia"], "left_anti").unionByName(refreshed)
-        tables.store.publish({LATEST: latest_new, TOTALS: totals}, version=batch_id)
+        touched = _merge_latest(latest, batch.where(valid_period("competencia")), batch_id)
+        merged = latest.read({month: batch_id for month in touched})
+        totals.replace(B.bed_trend_by_month(merged), touched, batch_id)
 
-    _run(read_stream(spark, folder, "rl_estab_complementar"), handle, checkpoint)
-    return tables.current(TOTALS)
+    _run(read_stream(spark, folder, "rl_estab_complementar", files), handle, checkpoint)
+    return totals.read(totals.parts())
 
 
-def late_arrivals(spark: SparkSession, folder: str, root: str, checkpoint: str, grace_days: int) -> DataFrame:
+def late_arrivals(spark: SparkSession, folder: str, root: str, checkpoint: str, grace_days: int,
+                  files: int = FILES_PER_BATCH) -> DataFrame:
     """Per well-formed month: lines and late lines, added batch by batch."""
-    tables = _Base(spark, root)
-    counts_schema = "competencia string, n_rows bigint, n_late bigint"
+    store = PartitionedVersions(spark, f"{root}/late", "competencia", LATE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deadline = period_end_utc("competencia") + F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(grace_days))
-        part = (
-            batch.where(valid_period("competencia"))
-            .groupBy("competencia")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum((F.col("dt_atualizacao") > deadline).cast("bigint")).alias("n_late"))
-        )
-        old = tables.base(LATE, batch_id, spark.createDataFrame([], counts_schema))
-        merged = old.unionByName(part).groupBy("competencia").agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_late").cast("bigint").alias("n_late")
+        touched = reported_months(batch)
+        held = store.read({m: v for m, v in store.parts(before=batch_id).items() if m in touched})
+        added = B.late_bed_rows(batch, grace_days).select(*LATE.fieldNames())
+        merged = held.unionByName(added).groupBy("competencia").agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late")
         )
-        tables.store.publish({LATE: merged}, version=batch_id)
+        store.replace(merged, touched, batch_id)
 
-    _run(read_stream(spark, folder, "rl_estab_complementar"), handle, checkpoint)
-    out = tables.current(LATE)
-    return out.select("competencia", "n_rows", "n_late",
-                      (F.col("n_late").cast("double") / F.col("n_rows").cast("double")).alias("late_share"))
+    _run(read_stream(spark, folder, "rl_estab_complementar", files), handle, checkpoint)
+    share = F.col("n_late").cast("double") / F.col("n_rows").cast("double")
+    return store.read(store.parts()).withColumn("late_share", share)
 
 
-def registry_latest(spark: SparkSession, folder: str, root: str, checkpoint: str) -> DataFrame:
-    """The current record per unit code, upserted batch by batch."""
-    tables = _Base(spark, root)
+def registry_latest(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int = FILES_PER_BATCH) -> DataFrame:
+    """The current record per unit code, upserted batch by batch in the buckets
+    that hold the batch's units."""
     schema = SCHEMAS["estabelecimentos"]
+    store = PartitionedVersions(spark, f"{root}/registry", BUCKET, StructType([*schema, StructField(BUCKET, StringType())]))
+    bucket = F.pmod(F.xxhash64("co_unidade"), F.lit(UNIT_BUCKETS)).cast("string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old = tables.base(SNAPSHOT, batch_id, spark.createDataFrame([], schema))
-        tables.store.publish({SNAPSHOT: merge_snapshot(old, batch)}, version=batch_id)
+        units = batch.where(F.col("co_unidade").isNotNull())
+        touched = [row["b"] for row in units.select(bucket.alias("b")).distinct().toLocalIterator()]
+        held = store.read({b: v for b, v in store.parts(before=batch_id).items() if b in touched})
+        store.replace(merge_snapshot(held, units).withColumn(BUCKET, bucket), touched, batch_id)
 
-    _run(read_stream(spark, folder, "estabelecimentos"), handle, checkpoint)
-    return tables.current(SNAPSHOT)
+    _run(read_stream(spark, folder, "estabelecimentos", files), handle, checkpoint)
+    return store.read(store.parts()).drop(BUCKET)

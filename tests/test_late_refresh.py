@@ -2,7 +2,7 @@
 
 from fixture_data import BED_ROWS, bed, raw_inputs
 from sanitas.plans import facts as FX
-from sanitas.plans.late_refresh import MonthlyVersions, refresh_capacity
+from sanitas.plans.late_refresh import monthly_capacity, refresh_capacity
 from sanitas.plans.load import warehouse_build
 from sanitas.sources.raw import BEDS
 
@@ -17,10 +17,10 @@ def test_late_lines_refresh_only_their_months(spark, scratch):
     raw = raw_inputs(spark)
     built = FX.build_month(spark, raw, "2024/03")
     members = FX.capacity_members(built.cleaned, built.tables)
-    store = MonthlyVersions(spark, scratch)
+    store = monthly_capacity(spark, scratch)
     early = spark.createDataFrame(BED_ROWS, BEDS)
     refresh_capacity(store, members, early, early)
-    loaded = store.months()
+    loaded = store.parts()
     assert _rows(store.read({"2024/03": loaded["2024/03"]}).drop("competencia")) == _rows(built[FACT])
 
     # The late lines correct March, add April and carry one malformed month.
@@ -28,14 +28,14 @@ def test_late_lines_refresh_only_their_months(spark, scratch):
     every = early.unionByName(late)
     report = {r.competencia: tuple(r)[1:] for r in refresh_capacity(store, members, every, late).collect()}
     assert report == {"2024/03": (1, 19, 22), "2024/04": (1, None, 8)}
-    after = store.months()
+    after = store.parts()
     assert after["2024/02"] == loaded["2024/02"] and after["2024/03"] > loaded["2024/03"]
     march = store.read({"2024/03": after["2024/03"]})
     assert {r.id for r in march.collect()} == {r.id for r in built[FACT].collect()}
 
     again = {r.competencia: tuple(r)[1:] for r in refresh_capacity(store, members, every, late).collect()}
     assert again == {"2024/03": (1, 22, 22), "2024/04": (1, 8, 8)}
-    assert _rows(store.read(store.months())) == _rows(store.read(after))
+    assert _rows(store.read(store.parts())) == _rows(store.read(after))
 
 
 def test_built_tables_can_be_selected_by_name(spark, scratch):

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fixture_data import raw_inputs
+from fixture_data import BED_ROWS, T0, raw_inputs
 from sanitas.operators.integrity import IntegrityError
 from sanitas.plans import beds as B
 from sanitas.plans import history as H
 from sanitas.plans import load as L
-from sanitas.sources.raw import read_raw
+from sanitas.sources.raw import BEDS, read_raw
+from sanitas.sources.store import PartitionedVersions
 from sanitas.streaming import feeds
 
 
@@ -36,6 +37,27 @@ def test_stream_totals_and_late_rows_equal_batch(spark, data_root, scratch):
     assert _rows(late) == _rows(B.late_bed_rows(beds, 30)) == _rows(late_again)
 
 
+def test_stream_resumes_and_leaves_untouched_months_alone(spark, scratch):
+    """Three files of made-up bed lines; the last arrives after a stop."""
+    folder, root, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    table = f"{folder}/rl_estab_complementar.parquet"
+    later = ("9990010000001", "2024/03", "01", "1", 50, 5, T0.replace(year=2025))
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, BEDS).coalesce(1).write.mode("append").parquet(table)
+
+    arrive(*BED_ROWS[:3])
+    arrive(*BED_ROWS[3:])
+    feeds.monthly_bed_totals(spark, folder, root, ckpt, files=1)
+    store = PartitionedVersions(spark, f"{root}/totals", "competencia", feeds.TOTALS)
+    before = store.parts()
+    arrive(later)
+    totals = feeds.monthly_bed_totals(spark, folder, root, ckpt, files=1)
+    assert _rows(totals) == _rows(B.bed_trend_by_month(B.latest_bed_counts(read_raw(spark, "rl_estab_complementar", folder))))
+    after = store.parts()
+    assert max(before.values()) == 1 and after == {"2024/02": before["2024/02"], "2024/03": 2}
+
+
 def test_snapshot_merge_is_batch_invariant(spark, data_root):
     registry = read_raw(spark, "estabelecimentos", f"{data_root}/odd")
     whole = _rows(H.latest_records(registry))
