@@ -38,12 +38,3 @@ def stable_key(table: str, *parts: Column | str) -> Column:
         (F.col(p) if isinstance(p, str) else p).cast("string") for p in parts
     ]
     return uuid_from_hex(F.md5(F.to_json(F.array(*cols))))
-
-
-def random_key() -> Column:
-    """A fresh random UUID, for previews whose keys are never stored."""
-    return F.expr("uuid()")
-
-
-def is_uuid(col: Column) -> Column:
-    return col.rlike(UUID_PATTERN)

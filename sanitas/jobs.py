@@ -224,24 +224,34 @@ def approx_distinct_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 # Integrity ------------------------------------------------------------------------
 
+def _stored_month(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The default period's ten tables, written once, so that a check reads rows
+    instead of computing them again for every constraint."""
+    from sanitas.plans.load import stage_month
+    from sanitas.sources.store import shared_scratch
+
+    raw = _raw(spark, folder)
+    return stage_month(spark, raw, DEFAULT_PERIOD, _cleaned(raw), shared_scratch(spark, "checked-month"))
+
+
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
-    return I.check_primary_key(_month(spark, folder).tables)
+    return I.check_primary_key(_stored_month(spark, folder))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
-    return I.check_foreign_key(_month(spark, folder).tables)
+    return I.check_foreign_key(_stored_month(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return I.check_not_null(_month(spark, folder).tables)
+    return I.check_not_null(_stored_month(spark, folder))
 
 
 def check_length(spark: SparkSession, folder: str) -> DataFrame:
-    return I.check_length(_month(spark, folder).tables)
+    return I.check_length(_stored_month(spark, folder))
 
 
 def natural_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return I.natural_key_duplicates(_month(spark, folder).tables)
+    return I.natural_key_duplicates(_stored_month(spark, folder))
 
 
 def duplicate_facility_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,8 +457,6 @@ def warehouse_late_refresh(spark: SparkSession, folder: str, cutoff: str = "2024
     members = _stored(spark, "warehouse_late_refresh", folder, "members", FX.capacity_members(cleaned, {
         "dim_localidades": D.dim_locality(raw.localities),
         "dim_estabelecimentos": D.dim_facility(cleaned),
-        "dim_tipos_estabelecimentos": D.dim_facility_type(cleaned),
-        "dim_tipos_prestadores": D.dim_provider_type(cleaned),
     }))
     store = monthly_capacity(spark, _root(spark, "warehouse_late_refresh", folder, fresh=True))
     early = raw.beds.where(F.col("dt_atualizacao") < F.lit(cutoff).cast("timestamp"))

@@ -1,38 +1,13 @@
-"""Small relational building blocks with the warehouse's NULL and case rules.
-
-They take any column names, so the dimension, fact and report jobs share one
-definition of "distinct ignoring case", "sum that stays NULL when every input
-is NULL", "ascending with NULLs last" and "look up surrogate keys".
-"""
+"""Grouping and averaging as the warehouse defines them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, mapping: Mapping[str, str], constants: Mapping[str, Column] | None = None) -> DataFrame:
-    """Select ``source -> target`` columns and append constant columns."""
-    cols = [F.col(src).alias(dst) for src, dst in mapping.items()]
-    cols += [value.alias(name) for name, value in (constants or {}).items()]
-    return df.select(*cols)
-
-
-def where_equals(df: DataFrame, **equals) -> DataFrame:
-    """Conjunction of exact equality tests (a NULL value never matches)."""
-    cond = F.lit(True)
-    for name, value in equals.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
-def starts_with(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Non-NULL values with ``prefix``; pushed into the Parquet scan."""
-    return df.where(F.col(col).isNotNull() & F.col(col).startswith(prefix))
-
-
 def distinct_ignoring_case(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """One row per group of ``cols`` compared by ``lower()``; each output column
     holds one stored spelling of its group (the smallest).  ``lower()`` keeps
@@ -42,29 +17,7 @@ def distinct_ignoring_case(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in cols])
 
 
-def totals(df: DataFrame, keys: Iterable[str | Column], measures: Mapping[str, str]) -> DataFrame:
-    """Grouped sums; a sum over only NULLs stays NULL, as SQL defines it."""
-    return df.groupBy(*keys).agg(*[F.sum(src).alias(dst) for dst, src in measures.items()])
-
-
 def mean_ratio(total: Column, count: Column) -> Column:
     """``total / count`` as a double, NULL when nothing was counted.  The
     exact decimal total is converted once, so engines agree to the last bit."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
-
-
-def ordered(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Ascending sort with NULLs last on every key."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
-def lookup_keys(df: DataFrame, lookups: Iterable[tuple[DataFrame, Column, str]]) -> DataFrame:
-    """Chain inner joins that swap natural keys for surrogate ids.
-
-    Each lookup is ``(dimension, condition, id_alias)``; the dimension's ``id``
-    becomes ``id_alias``.  Misses drop out and duplicate dimension rows
-    multiply, exactly like the inner joins of a star load."""
-    out = df
-    for dim, cond, alias in lookups:
-        out = out.join(dim, cond, "inner").withColumnRenamed("id", alias)
-    return out

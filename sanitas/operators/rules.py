@@ -9,10 +9,10 @@ rules then remove rows whose final name is listed.
 
 Instead of one pass over the registry per rule, the chains are resolved on the
 small set of distinct (municipality, name, street-number case) states that can
-fire at all, by an iterative join with the broadcast rule table.  Each round
+fire at all, by an iterative join with the rule table.  Each round
 advances every state by its next firing rule; chains only follow increasing
 ``seq``, so the loop ends after at most the longest chain.  The resolved states
-are then joined back onto the registry in one broadcast join.
+are then stored and joined back onto the registry once.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sanitas.operators.scope import MUNICIPALITY, with_municipality
-from sanitas.operators.sizing import broadcast_if_small
+from sanitas.sources.store import shared_scratch
 
 UPDATE = "update"
 DELETE = "delete"
 
-# Map-only rule steps chained before each materialisation of the states.
+# Rule steps chained before the states are stored.
 _STEPS_PER_PASS = 4
 
 
@@ -41,9 +41,8 @@ def delete_rules(rules: DataFrame) -> DataFrame:
 
 def _rule_lookup(rules: DataFrame) -> DataFrame:
     """Update rules grouped by (municipality, from_value), each group an array
-    of (seq, qualifier, to_value) sorted by seq.  Its size is bounded by the
-    rule table, so it is broadcast after the rule table's size check."""
-    grouped = update_rules(rules).groupBy(
+    of (seq, qualifier, to_value) sorted by seq."""
+    return update_rules(rules).groupBy(
         F.col("municipio_cod_correios").cast("bigint").alias("_r_mun"), F.col("from_value").alias("_r_from")
     ).agg(
         F.array_sort(
@@ -56,13 +55,12 @@ def _rule_lookup(rules: DataFrame) -> DataFrame:
             )
         ).alias("_cands")
     )
-    return broadcast_if_small(grouped, bounded_by=rules)
 
 
 def _advance(cur: DataFrame, lookup: DataFrame, payload: list[str]) -> DataFrame:
     """One firing step for every state: the lowest-seq rule above the last
-    fired one whose name and qualifier match.  A broadcast hash join plus an
-    array filter: no shuffle, so several steps pipeline in one stage."""
+    fired one whose name and qualifier match.  With a rule table small enough to
+    broadcast, several steps pipeline in one stage."""
     joined = cur.join(lookup, (F.col(MUNICIPALITY) == F.col("_r_mun")) & (F.col("_value") == F.col("_r_from")), "left")
     # The next rule is computed in its own projection: in a single select a
     # lambda would resolve ``_last`` to the new alias of the same name.
@@ -96,8 +94,8 @@ def follow_rules(states: DataFrame, rules: DataFrame) -> DataFrame:
     be unique.  Adds ``_value`` (final name), ``_hops`` (rules fired) and
     ``_fired`` (their ``seq`` values in firing order).
 
-    Steps run in chunks of :data:`_STEPS_PER_PASS` map-only rounds; one job
-    per chunk materialises the states and tells whether any still moves.
+    Steps run in chunks of :data:`_STEPS_PER_PASS` rounds; each chunk stores the
+    states and tells whether any still moves.
     Chains follow strictly increasing ``seq``, so the loop ends.
     """
     lookup = _rule_lookup(rules)
@@ -108,29 +106,24 @@ def follow_rules(states: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("_hops", F.lit(0))
         .withColumn("_fired", F.array().cast(T.ArrayType(T.LongType())))
     )
-    passes = 0
     while True:
         step = cur
         for _ in range(_STEPS_PER_PASS):
-            step = _advance(step.drop("_moved") if "_moved" in step.columns else step, lookup, payload)
-        # One job per pass fills the cache and tells whether the last step
-        # still moved a state.  Longer loops cut their lineage with a reliable
-        # checkpoint, so a lost executor recomputes at most one pass.
-        step = step.persist()
-        passes += 1
-        still_moving = step.agg(F.max(F.col("_moved").cast("int")).alias("m")).first()["m"] == 1
-        if not still_moving:
-            return step.drop("_moved", "_last")
-        cut = step.checkpoint() if passes % 2 == 0 else step
-        cur = cut.drop("_moved")
+            step = _advance(step.drop("_moved"), lookup, payload)
+        # Stored states survive a lost executor and have a known size, by which
+        # Spark decides whether to broadcast them.
+        path = shared_scratch(states.sparkSession, "rule-states")
+        step.write.parquet(path)
+        cur = states.sparkSession.read.schema(step.schema).parquet(path)
+        if cur.where("_moved").isEmpty():
+            return cur.drop("_moved", "_last")
 
 
 def qualifier_case(df: DataFrame, rules: DataFrame, number_col: str = "nu_endereco") -> DataFrame:
     """Add ``_qcase``: the street number when some update rule of the row's
     municipality names it as qualifier, else NULL (no qualified rule applies)."""
-    quals = broadcast_if_small(
-        bounded_by=rules,
-        df=update_rules(rules)
+    quals = (
+        update_rules(rules)
         .where(F.col("qualifier").isNotNull())
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_q_mun"),
@@ -146,9 +139,8 @@ def resolve_states(scoped: DataFrame, rules: DataFrame, name_col: str = "no_bair
     """Resolve the distinct states of in-scope rows that some update rule can
     fire on.  ``scoped`` carries ``_municipio`` and ``_qcase``.  Returns one row
     per state with ``_n`` (rows in that state), ``_value``, ``_hops``, ``_fired``."""
-    sources = broadcast_if_small(
-        bounded_by=rules,
-        df=update_rules(rules)
+    sources = (
+        update_rules(rules)
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_s_mun"),
             F.col("from_value").alias("_s_from"),
@@ -179,9 +171,6 @@ def apply_updates(df: DataFrame, localities: DataFrame, rules: DataFrame,
         F.col(MUNICIPALITY).alias("_v_mun"), F.col("_start").alias("_v_start"),
         F.col("_qcase").alias("_v_qcase"), F.col("_value").alias("_v_value"),
     )
-    # The resolved states are already materialised by the chain loop's last
-    # checkpoint, so the bounded count reads stored rows only.
-    resolved = broadcast_if_small(resolved)
     cond = (
         (F.col(MUNICIPALITY) == F.col("_v_mun"))
         & (F.col(name_col) == F.col("_v_start"))
@@ -197,9 +186,8 @@ def apply_updates(df: DataFrame, localities: DataFrame, rules: DataFrame,
 def delete_listed(df: DataFrame, rules: DataFrame, name_col: str = "no_bairro") -> DataFrame:
     """Remove rows (with ``_municipio``) whose name a delete rule of their
     municipality lists.  NULL names and out-of-scope rows always stay."""
-    listed = broadcast_if_small(
-        bounded_by=rules,
-        df=delete_rules(rules)
+    listed = (
+        delete_rules(rules)
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_d_mun"),
             F.col("from_value").alias("_d_from"),
@@ -231,9 +219,8 @@ def rule_chains(rules: DataFrame) -> DataFrame:
         .distinct()
     )
     resolved = follow_rules(starts, rules)
-    listed = broadcast_if_small(
-        bounded_by=rules,
-        df=delete_rules(rules)
+    listed = (
+        delete_rules(rules)
         .select(
             F.col("municipio_cod_correios").cast("bigint").alias("_d_mun"),
             F.col("from_value").alias("_d_from"),
@@ -280,16 +267,14 @@ def rule_hits(df: DataFrame, localities: DataFrame, rules: DataFrame,
         .groupBy(MUNICIPALITY, name_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    first_delete = broadcast_if_small(first_delete, bounded_by=rules)
     delete_hits = (
         named.join(first_delete, (F.col(MUNICIPALITY) == F.col("_d_mun")) & (F.col(name_col) == F.col("_d_from")))
         .groupBy(F.col("_d_seq").alias("seq"))
         .agg(F.sum("_n").alias("_hits"))
     )
     hits = update_hits.unionByName(delete_hits)
-    known = broadcast_if_small(
-        bounded_by=localities,
-        df=localities.select(
+    known = (
+        localities.select(
             F.col("municipio_cod_correios").cast("bigint").alias("_k_mun"),
             F.col("bairro_nome").alias("_k_name"),
         ).distinct()

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.operators.sizing import broadcast_if_small
 
 MUNICIPALITY = "_municipio"
 CODE_LENGTH = 6
@@ -33,12 +32,12 @@ def unit_prefix(unit_col: str = "co_unidade"):
 def with_municipality(df: DataFrame, localities: DataFrame, unit_col: str = "co_unidade") -> DataFrame:
     """Add ``_municipio``: the municipality whose code prefixes ``unit_col``,
     NULL for out-of-scope rows (NULL codes included).  Rows are never dropped
-    or multiplied; the code list is broadcast after a size check."""
-    codes = broadcast_if_small(municipality_codes(localities), bounded_by=localities)
+    or multiplied."""
+    codes = municipality_codes(localities)
     return df.join(codes, unit_prefix(unit_col) == codes["_code_text"], "left").drop("_code_text")
 
 
 def in_scope(df: DataFrame, localities: DataFrame, unit_col: str = "co_unidade") -> DataFrame:
     """Only the rows whose unit code starts with a listed municipality code."""
-    codes = broadcast_if_small(municipality_codes(localities), bounded_by=localities)
+    codes = municipality_codes(localities)
     return df.join(codes, unit_prefix(unit_col) == codes["_code_text"], "inner").drop("_code_text")

@@ -81,20 +81,29 @@ def dim_service(services: DataFrame) -> DataFrame:
     )
 
 
-def _dim_type(cleaned: DataFrame, col: str, table: str) -> DataFrame:
+def facility_type_key(name: str) -> F.Column:
+    """Id of the facility type in column ``name``, whatever its case."""
+    return stable_key("dim_tipos_estabelecimentos", F.lower(name))
+
+
+def provider_type_key(name: str) -> F.Column:
+    """Id of the provider type in column ``name``, whatever its case."""
+    return stable_key("dim_tipos_prestadores", F.lower(name))
+
+
+def _dim_type(cleaned: DataFrame, col: str, key) -> DataFrame:
     rows = cleaned.where(non_blank(col)).select(F.col(col).alias("nome"))
-    grouped = distinct_ignoring_case(rows, ["nome"])
-    return grouped.select(stable_key(table, "_lc_nome").alias("id"), "nome")
+    return distinct_ignoring_case(rows, ["nome"]).select(key("nome").alias("id"), "nome")
 
 
 def dim_facility_type(cleaned: DataFrame) -> DataFrame:
     """Distinct non-blank facility types of the whole cleaned registry."""
-    return _dim_type(cleaned, "tipo_estabelecimento", "dim_tipos_estabelecimentos")
+    return _dim_type(cleaned, "tipo_estabelecimento", facility_type_key)
 
 
 def dim_provider_type(cleaned: DataFrame) -> DataFrame:
     """Distinct non-blank provider types of the whole cleaned registry."""
-    return _dim_type(cleaned, "tipo_prestador", "dim_tipos_prestadores")
+    return _dim_type(cleaned, "tipo_prestador", provider_type_key)
 
 
 def facility_record_key() -> F.Column:

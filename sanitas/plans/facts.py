@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.functions.keys import stable_key
-from sanitas.functions.text import flag_true
+from sanitas.functions.text import flag_true, non_blank
 from sanitas.operators.scope import MUNICIPALITY
-from sanitas.operators.sizing import broadcast_if_small
 from sanitas.plans import dimensions as D
 
 SERVICE_FLAGS = ["ambulatorial_sus", "ambulatorial", "hospitalar_sus", "hospitalar"]
@@ -45,25 +44,23 @@ CAPACITY_KEYS = ["id_localidade", "id_estabelecimento", "id_tipo_estabelecimento
 def capacity_members(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The registry's side of the capacity fact, the same for every month:
     (unit, keys of a capacity row, ``_n`` registry rows behind it)."""
-    scoped = cleaned.where(F.col(MUNICIPALITY).isNotNull())
-    rows = scoped.groupBy(
+    typed = cleaned.where(
+        F.col(MUNICIPALITY).isNotNull() & non_blank("tipo_estabelecimento") & non_blank("tipo_prestador")
+    )
+    # A type's id follows from its name, so hot type names are never joined on.
+    rows = typed.groupBy(
         MUNICIPALITY, "co_unidade", "no_bairro",
-        F.lower("tipo_estabelecimento").alias("_ft"), F.lower("tipo_prestador").alias("_pt"), "atende_sus",
+        D.facility_type_key("tipo_estabelecimento").alias("id_tipo_estabelecimento"),
+        D.provider_type_key("tipo_prestador").alias("id_tipo_prestador"), "atende_sus",
     ).agg(F.count(F.lit(1)).alias("_n"))
-    loc = broadcast_if_small(
-        dims["dim_localidades"].select(
-            F.col("id").alias("id_localidade"),
-            F.col("municipio_cod_correios").cast("bigint").alias("_l_mun"),
-            F.col("bairro_nome").alias("_l_name"),
-        )
+    loc = dims["dim_localidades"].select(
+        F.col("id").alias("id_localidade"),
+        F.col("municipio_cod_correios").cast("bigint").alias("_l_mun"),
+        F.col("bairro_nome").alias("_l_name"),
     )
-    ft = dims["dim_tipos_estabelecimentos"].select(F.col("id").alias("id_tipo_estabelecimento"), F.lower("nome").alias("_ft_key"))
-    pt = dims["dim_tipos_prestadores"].select(F.col("id").alias("id_tipo_prestador"), F.lower("nome").alias("_pt_key"))
     fac = dims["dim_estabelecimentos"].select(F.col("id").alias("id_estabelecimento"), F.col("codigo_unidade").alias("_d_unit"))
     return (
         rows.join(loc, (F.col(MUNICIPALITY) == F.col("_l_mun")) & (F.col("no_bairro") == F.col("_l_name")))
-        .join(ft, F.col("_ft") == F.col("_ft_key"))
-        .join(pt, F.col("_pt") == F.col("_pt_key"))
         .join(fac, F.col("co_unidade") == F.col("_d_unit"))
         .select("co_unidade", *CAPACITY_KEYS, "_n")
     )
@@ -211,6 +208,19 @@ class MonthModel:
         return self.tables[name]
 
 
+def month_dimensions(spark: SparkSession, raw, period: str, cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The seven dimensions of ``period``, as lazy DataFrames."""
+    return {
+        "dim_estabelecimentos": D.dim_facility(cleaned),
+        "dim_habilitacoes": D.dim_accreditation(raw.accreditations),
+        "dim_localidades": D.dim_locality(raw.localities),
+        "dim_servicos": D.dim_service(raw.services),
+        "dim_tempos": D.dim_period(spark, periods=[period]),
+        "dim_tipos_estabelecimentos": D.dim_facility_type(cleaned),
+        "dim_tipos_prestadores": D.dim_provider_type(cleaned),
+    }
+
+
 def build_month(spark: SparkSession, raw, period: str, cleaned: DataFrame | None = None) -> MonthModel:
     """All ten warehouse tables of ``period`` from the raw inputs, as lazy
     DataFrames in dependency order.  ``cleaned`` may be a registry already
@@ -221,15 +231,7 @@ def build_month(spark: SparkSession, raw, period: str, cleaned: DataFrame | None
         # Four consumers read the cleaned registry; materialise it once in
         # the shared checkpoint folder instead of recomputing it per consumer.
         cleaned = cleanse(raw.facilities, raw.localities, raw.rules).checkpoint()
-    dims = {
-        "dim_estabelecimentos": D.dim_facility(cleaned),
-        "dim_habilitacoes": D.dim_accreditation(raw.accreditations),
-        "dim_localidades": D.dim_locality(raw.localities),
-        "dim_servicos": D.dim_service(raw.services),
-        "dim_tempos": D.dim_period(spark, periods=[period]),
-        "dim_tipos_estabelecimentos": D.dim_facility_type(cleaned),
-        "dim_tipos_prestadores": D.dim_provider_type(cleaned),
-    }
+    dims = month_dimensions(spark, raw, period, cleaned)
     capacity = fact_capacity(cleaned, raw.beds, dims, period)
     tables = dict(dims)
     tables["fact_estabelecimentos_capacidades"] = capacity

@@ -56,14 +56,14 @@ def split(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def reason_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def reason_counts(quarantined: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and reason among the rows that :func:`split` set apart."""
     parts = [
-        with_reasons(df, name)
-        .select(F.explode("reasons").alias("reason"))
+        df.select(F.explode("reasons").alias("reason"))
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("table_name"), "reason", "n_rows")
-        for name, df in tables.items()
+        for name, df in quarantined.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -74,8 +74,10 @@ def reason_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def raw_ingest_validation(tables: dict[str, DataFrame], quarantine_root: str, accepted_root: str) -> DataFrame:
     """Write each table's breaking rows with their reasons under
     ``quarantine_root``, its other rows unchanged under ``accepted_root``, and return the count of rows per table and reason."""
+    quarantined = {}
     for name, df in tables.items():
         good, bad = split(df, name)
         write_table(good, f"{accepted_root}/{name}")
         write_table(bad, f"{quarantine_root}/{name}")
-    return reason_counts(tables)
+        quarantined[name] = df.sparkSession.read.schema(bad.schema).parquet(f"{quarantine_root}/{name}")
+    return reason_counts(quarantined)

@@ -126,6 +126,24 @@ def cleaned_registry(spark: SparkSession, raw, root: str) -> DataFrame:
     return with_municipality(stored, raw.localities)
 
 
+def stage_month(spark: SparkSession, raw, period: str, cleaned: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write the ten tables of ``period`` under ``root``, each made from the
+    stored ones before it: dimensions, then capacity, then the bridges."""
+    staged: dict[str, DataFrame] = {}
+
+    def stage(name: str, df: DataFrame) -> None:
+        write_table(df, f"{root}/{name}")
+        staged[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    for name, df in FX.month_dimensions(spark, raw, period, cleaned).items():
+        stage(name, df)
+    capacity, services, accreditations = FX.FACT_TABLES
+    stage(capacity, FX.fact_capacity(cleaned, raw.beds, staged, period))
+    stage(services, FX.fact_services(cleaned, raw.services, staged[capacity], staged))
+    stage(accreditations, FX.fact_accreditations(cleaned, raw.accreditations, staged[capacity], staged))
+    return staged
+
+
 def _counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
     return [(name, tables[name].count()) for name in FX.TABLES]
 
@@ -141,10 +159,7 @@ def warehouse_build(spark: SparkSession, raw, period: str, root: str, database:
         raise ValueError(f"the warehouse at {root} holds other months; add {period} with warehouse_month_append")
     stage = f"{root}/_staging/{period_partition(period)}"
     cleaned = cleaned_registry(spark, raw, stage)
-    model = FX.build_month(spark, raw, period, cleaned=cleaned)
-    for name in FX.TABLES:
-        write_table(model[name], f"{stage}/{name}")
-    staged = {name: spark.read.parquet(f"{stage}/{name}") for name in FX.TABLES}
+    staged = stage_month(spark, raw, period, cleaned, stage)
     violations = I.blocking_violations(staged)
     if any(violations.values()):
         raise I.IntegrityError(f"warehouse for {period} not written: {violations}")
@@ -195,8 +210,9 @@ def warehouse_month_append(spark: SparkSession, raw, period: str, root: str) ->
     replaced (other months untouched) and point at existing dimension ids."""
     existing = read_warehouse(spark, root)
     before = {name: existing[name].count() for name in FX.TABLES}
-    cleaned = cleaned_registry(spark, raw, f"{root}/_months/{period_partition(period)}")
-    model = FX.build_month(spark, raw, period, cleaned=cleaned)
+    month_root = f"{root}/_months/{period_partition(period)}"
+    cleaned = cleaned_registry(spark, raw, month_root)
+    model = stage_month(spark, raw, period, cleaned, month_root)
     id_maps: dict[str, DataFrame] = {}
     added_rows: dict[str, DataFrame] = {}
     for name in FX.DIMENSION_TABLES:

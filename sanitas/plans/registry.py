@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sanitas.functions.text import folded, non_blank
 from sanitas.operators import rules as R
 from sanitas.operators.scope import MUNICIPALITY, with_municipality
-from sanitas.operators.sizing import broadcast_if_small
 
 
 def registry_cleanse(facilities: DataFrame, localities: DataFrame, rules: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def locality_names(localities: DataFrame) -> DataFrame:
 def with_match(cleaned: DataFrame, localities: DataFrame) -> DataFrame:
     """Add ``_matched``: the row's name equals a locality name of its
     municipality exactly.  Expects ``_municipio``; no rows are multiplied."""
-    names = broadcast_if_small(locality_names(localities).select("_l_mun", "_l_name").distinct(), bounded_by=localities)
+    names = locality_names(localities).select("_l_mun", "_l_name").distinct()
     cond = (F.col(MUNICIPALITY) == F.col("_l_mun")) & (F.col("no_bairro") == F.col("_l_name"))
     return cleaned.join(names, cond, "left").withColumn("_matched", F.col("_l_mun").isNotNull()).drop("_l_mun", "_l_name")
 
@@ -108,7 +107,7 @@ def suggest_alias_rules(cleaned: DataFrame, localities: DataFrame) -> DataFrame:
         .where(F.col("_t_fold") != "")
     )
     cond = (F.col("municipio_cod_correios") == F.col("_t_mun")) & (F.col("_fold") == F.col("_t_fold"))
-    return spellings.join(broadcast_if_small(targets, bounded_by=localities), cond).select(
+    return spellings.join(targets, cond).select(
         "municipio_cod_correios", "from_value", "to_value", F.col("n_rows").cast("bigint")
     )
 
@@ -124,7 +123,7 @@ def impute_neighbourhood_from_postcode(cleaned: DataFrame, localities: DataFrame
         .where(F.col("_cep").rlike(r"^[0-9]{8}\z"))
         .withColumn("cep_prefixo", F.substring("_cep", 1, 5))
     )
-    locs = broadcast_if_small(locality_names(localities), bounded_by=localities)
+    locs = locality_names(localities)
     cond = (F.col(MUNICIPALITY) == F.col("_l_mun")) & (F.col("no_bairro") == F.col("_l_name"))
     support = (
         rows.join(locs, cond, "inner")

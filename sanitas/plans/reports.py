@@ -1,7 +1,7 @@
 """Regional indicators for the dashboard.
 
-Reports read the month's warehouse tables (lazy or stored).  Dimension sides
-of the star joins are small lists; they are broadcast after a size check.
+Reports read the month's warehouse tables (lazy or stored).  Spark broadcasts
+the dimension sides of the star joins where their size allows it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from sanitas.operators.relational import mean_ratio
-from sanitas.operators.sizing import broadcast_if_small
 
 REGION = ["municipio_cod_correios", "regiao_nome", "regiao_descricao"]
 
@@ -44,9 +43,7 @@ def region_profile(dim_locality: DataFrame) -> DataFrame:
 
 
 def _capacity_star(capacity: DataFrame, dim_locality: DataFrame, dim_provider: DataFrame) -> DataFrame:
-    loc = broadcast_if_small(dim_locality.withColumnRenamed("id", "id_localidade"))
-    # Type, service and accreditation dimensions come from the data, so their
-    # size is left to adaptive execution's run-time check.
+    loc = dim_locality.withColumnRenamed("id", "id_localidade")
     prov = dim_provider.select(F.col("id").alias("id_tipo_prestador"), F.col("nome").alias("tipo_prestador"))
     return capacity.join(loc, "id_localidade").join(prov, "id_tipo_prestador")
 
@@ -94,7 +91,7 @@ def provider_type_share_by_region(capacity: DataFrame, dim_locality: DataFrame,
 def region_bed_supply(capacity: DataFrame, dim_locality: DataFrame) -> DataFrame:
     """Per region of the locality list: capacity rows, beds, population and
     beds per thousand inhabitants; regions without rows show zeros."""
-    loc = broadcast_if_small(dim_locality.select(F.col("id").alias("id_localidade"), *REGION))
+    loc = dim_locality.select(F.col("id").alias("id_localidade"), *REGION)
     per_region = (
         capacity.join(loc, "id_localidade")
         .groupBy(*REGION)
@@ -129,7 +126,7 @@ def neighbourhood_facility_density(capacity: DataFrame, dim_locality: DataFrame)
 
 
 def _bridge_star(links: DataFrame, capacity: DataFrame, dim_locality: DataFrame, dim_facility: DataFrame) -> DataFrame:
-    loc = broadcast_if_small(dim_locality.select(F.col("id").alias("id_localidade"), *REGION))
+    loc = dim_locality.select(F.col("id").alias("id_localidade"), *REGION)
     cap = capacity.select(F.col("id").alias("id_estabelecimento_capacidade"), "id_localidade", "id_estabelecimento")
     fac = dim_facility.select(F.col("id").alias("id_estabelecimento"), "codigo_unidade")
     return links.join(cap, "id_estabelecimento_capacidade").join(loc, "id_localidade").join(fac, "id_estabelecimento")
@@ -141,14 +138,19 @@ def region_service_coverage(service_bridge: DataFrame, capacity: DataFrame, dim_
     public system.  Accepts the bridge fact or its distinct contents."""
     svc = dim_service.select(F.col("id").alias("id_servico"), "codigo")
     star = _bridge_star(service_bridge, capacity, dim_locality, dim_facility).join(svc, "id_servico")
-    unit = F.col("codigo_unidade")
+    units = star.groupBy(*REGION, F.lower("codigo").alias("_code"), "codigo_unidade").agg(
+        F.min("codigo").alias("codigo"),
+        F.bool_or("ambulatorial_sus").alias("_ambulatorial"),
+        F.bool_or("hospitalar_sus").alias("_hospitalar"),
+    )
     return (
-        star.groupBy(*REGION, F.lower("codigo").alias("_code"))
+        units.where(F.col("codigo_unidade").isNotNull())
+        .groupBy(*REGION, "_code")
         .agg(
             F.min("codigo").alias("codigo"),
-            F.count_distinct(unit).alias("n_units"),
-            F.count_distinct(F.when(F.col("ambulatorial_sus"), unit)).alias("n_ambulatorial_sus"),
-            F.count_distinct(F.when(F.col("hospitalar_sus"), unit)).alias("n_hospitalar_sus"),
+            F.count(F.lit(1)).alias("n_units"),
+            F.count_if("_ambulatorial").alias("n_ambulatorial_sus"),
+            F.count_if("_hospitalar").alias("n_hospitalar_sus"),
         )
         .select(F.col("municipio_cod_correios").cast("int"), "regiao_nome", "regiao_descricao", "codigo",
                 "n_units", "n_ambulatorial_sus", "n_hospitalar_sus")
@@ -169,7 +171,7 @@ def region_accreditation_counts(accreditation_bridge: DataFrame, capacity: DataF
 def region_public_service_share(capacity: DataFrame, dim_locality: DataFrame) -> DataFrame:
     """Per region with capacity rows: how many of them serve the public
     system, their share, and the share of beds offered to it."""
-    loc = broadcast_if_small(dim_locality.select(F.col("id").alias("id_localidade"), *REGION))
+    loc = dim_locality.select(F.col("id").alias("id_localidade"), *REGION)
     grouped = capacity.join(loc, "id_localidade").groupBy(*REGION).agg(
         F.count(F.lit(1)).alias("n_facilities"),
         F.count_if(F.col("atende_sus")).alias("n_public"),
