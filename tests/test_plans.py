@@ -31,3 +31,8 @@ def test_latest_counts_aggregate_before_the_shuffle(spark, data_root):
     exchange = plan.index("Exchange hashpartitioning(co_unidade")
     assert "partial_max(struct(dt_atualizacao" in plan[exchange:]
     assert "Window" not in plan
+
+
+def test_small_lists_are_broadcast_to_the_registry(spark, data_root):
+    plan = _plan(jobs.registry_cleanse(spark, f"{data_root}/sf0.01"))
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
