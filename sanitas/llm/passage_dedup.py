@@ -1,15 +1,16 @@
 """Passages that documents share, also with edits, by collinear chaining.
 
-Sampled runs of words are seeds.  A seed that several documents hold links each
-of them to its first holder.  Links between the same two documents are chained
-in order with gap costs, and the words between the links of a chain are aligned
-to tell how alike the two passages are.
+Every run of a few words is a seed.  A seed that several documents hold links each
+of them to its first holder.  Documents with several links close together are
+compared with each other: the blocks of words they share are chained in order with
+gap costs, and the words between and around the blocks of a chain are aligned to
+tell where the passage ends and how alike its two versions are.
 """
 
 from __future__ import annotations
 
+import heapq
 import itertools
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,96 +21,158 @@ from pyspark.sql import functions as F
 from sanitas.llm.segments import mix64, segments, text_slices
 from sanitas.llm.tables import read_table, row_slices, stored
 
-SEED_WORDS = 8
-WINDOW = 16
+SEED_WORDS = 4
 MIN_WORDS = 40
 MIN_PERCENT = 80
 GAP_COST = 0.1
+END_WORDS = 64
+ALL_REPEATS = 8
 
-Link = tuple[int, int]
+Block = tuple[int, int, int]
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the smallest seed of every ``WINDOW`` successive ones."""
-    count = len(words) - SEED_WORDS + 1
-    if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+def _seeds(codes: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of ``SEED_WORDS`` words."""
+    count = max(len(codes) - SEED_WORDS + 1, 0)
     hashes = np.zeros(count, np.uint64)
     for k in range(SEED_WORDS):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[k : k + count]
-    hashes = mix64(hashes, 71)
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, count)).argmin(axis=1)
-    places = np.unique(lowest + np.arange(len(lowest)))
-    return places, hashes[places]
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + count]
+    return mix64(hashes, 71)
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text its seeds and one byte for each word, which is enough to align inside a chain."""
+def _code_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text four bytes for each word."""
     for batch in batches:
         for rows in text_slices(batch):
             words = segments(rows.column("text"), lower=True)
-            found = [_seeds(words.hashes[start:end]) for start, end in zip(words.rows[:-1], words.rows[1:])]
-            offsets = pa.array(np.concatenate([[0], np.cumsum([len(places) for places, _ in found])]).astype(np.int32))
-            codes = (words.hashes >> np.uint64(56)).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id").cast(pa.int64()),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([p for p, _ in found]).astype(np.int32))),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([h for _, h in found]).view(np.int64))),
-                    pa.array([codes[start:end].tobytes() for start, end in zip(words.rows[:-1], words.rows[1:])], pa.binary()),
-                ],
-                ["doc_id", "places", "seeds", "codes"],
-            )
+            codes = (words.hashes >> np.uint64(32)).astype(np.uint32)
+            spans = [codes[start:end].tobytes() for start, end in zip(words.rows[:-1], words.rows[1:])]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(spans, pa.binary())], ["doc_id", "codes"])
 
 
-def chains(links: list[Link]) -> Iterator[list[Link]]:
-    """Best chains of links (place here, place there) that rise on both sides.
+def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in itertools.chain.from_iterable(map(row_slices, batches)):
+        found = [_seeds(np.frombuffer(codes, np.uint32)) for codes in batch.column("codes").to_pylist()]
+        sizes = [len(seeds) for seeds in found]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                pa.array(np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])),
+                pa.array(np.concatenate(found).view(np.int64)),
+            ],
+            ["doc_id", "here", "seed"],
+        )
+
+
+def _partners(min_words: int):
+    """Documents to compare: those with two links that don't overlap within ``min_words``
+    words.  A passage of 40 words with 8 edits still has five equal seeds, so two such."""
+
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in itertools.chain.from_iterable(map(row_slices, batches)):
+            links = batch.column("links")
+            rows = np.repeat(np.arange(batch.num_rows), np.asarray(links.value_lengths()))
+            holders, here = (np.asarray(column) for column in links.flatten().flatten())
+            order = np.lexsort((here, holders, rows))
+            rows, holders, here = rows[order], holders[order], here[order]
+            new = np.concatenate([[False], (np.diff(rows) != 0) | (np.diff(holders) != 0)])[: len(rows)]
+            places = (np.cumsum(new) << 32) + here
+            following = np.append(places, np.iinfo(np.int64).max)[np.searchsorted(places, places + SEED_WORDS)]
+            close = following - places < min_words
+            pairs = np.unique(np.stack([rows[close], holders[close]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(pairs[:, 0])), pa.array(pairs[:, 1])], ["doc_id", "holder"]
+            )
 
-    A link is worth its words; a gap costs ``GAP_COST`` for each word it skips on
+    return partners
+
+
+def shared_blocks(here: np.ndarray, there: np.ndarray) -> list[Block]:
+    """(place here, place there, words) of the words that end equal seeds, successive
+    ones joined.  A seed that stands more than ``ALL_REPEATS`` times there pairs its
+    repeats in order, so texts of repeated words make no square of links."""
+    own, other = _seeds(here), _seeds(there)
+    order = np.argsort(other, kind="stable")
+    low, high = np.searchsorted(other[order], own), np.searchsorted(other[order], own, side="right")
+    counts = high - low
+    places = np.repeat(np.arange(len(own)), np.where(counts > ALL_REPEATS, 1, counts))
+    turns = np.arange(len(places)) - np.searchsorted(places, places)
+    many = np.flatnonzero(counts[places] > ALL_REPEATS)
+    if len(many):
+        sought = own[places[many]]
+        rank = np.argsort(sought, kind="stable")
+        turns[many[rank]] = np.arange(len(many)) - np.searchsorted(sought[rank], sought[rank])
+        turns %= counts[places]
+    partners = order[low[places] + turns]
+    order = np.lexsort((places, partners - places))
+    places, partners = places[order], partners[order]
+    cuts = np.flatnonzero((np.diff(places) != 1) | (np.diff(partners) != 1)) + 1
+    starts = np.concatenate([[0], cuts]) if len(places) else cuts
+    sizes = np.diff(np.append(starts, len(places)))
+    shift = SEED_WORDS - 1
+    return list(zip((places[starts] + shift).tolist(), (partners[starts] + shift).tolist(), sizes.tolist()))
+
+
+def chains(blocks: list[Block]) -> Iterator[list[Block]]:
+    """Best chains of blocks that follow each other on both sides.
+
+    A block is worth its words; a gap costs ``GAP_COST`` for each word it skips on
     either side.  As that cost splits into a part of either end, the best
-    predecessor is a prefix maximum over the places there, kept in a Fenwick tree.
+    predecessor is a prefix maximum over the ends there, kept in a Fenwick tree.
     """
-    links = sorted(set(links))
-    ranks = {there: rank for rank, there in enumerate(sorted({there for _, there in links}), 1)}
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ranks) + 1)
+    blocks = sorted(blocks)
+    ends = np.unique([there + size for _, there, size in blocks])
+    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)
     scores, previous, waiting = [], [], []
-    for number, (here, there) in enumerate(links):
-        while waiting and links[waiting[0]][0] < here:
-            done = waiting.pop(0)
-            entry = (scores[done] + GAP_COST * sum(links[done]), done)
-            rank = ranks[links[done][1]]
+    for number, (here, there, size) in enumerate(blocks):
+        while waiting and waiting[0][0] <= here:
+            end, done = heapq.heappop(waiting)
+            end_there = blocks[done][1] + blocks[done][2]
+            entry = (scores[done] + GAP_COST * (end + end_there), done)
+            rank = int(np.searchsorted(ends, end_there)) + 1
             while rank < len(tree):
                 tree[rank] = max(tree[rank], entry)
                 rank += rank & -rank
-        best, rank = (-np.inf, -1), ranks[there] - 1
+        best, rank = (-np.inf, -1), int(np.searchsorted(ends, there, side="right"))
         while rank:
             best = max(best, tree[rank])
             rank -= rank & -rank
         gain = best[0] - GAP_COST * (here + there)
-        scores.append(SEED_WORDS + max(gain, 0.0))
+        scores.append(size + SEED_WORDS - 1 + max(gain, 0.0))
         previous.append(best[1] if gain > 0 else -1)
-        waiting.append(number)
+        heapq.heappush(waiting, (here + size, number))
     used: set[int] = set()
-    for number in sorted(range(len(links)), key=lambda n: -scores[n]):
+    for number in sorted(range(len(blocks)), key=lambda n: -scores[n]):
         chain = []
         while number >= 0 and number not in used:
             used.add(number)
-            chain.append(links[number])
+            chain.append(blocks[number])
             number = previous[number]
         if chain:
             yield chain[::-1]
 
 
-def edit_distance(left: np.ndarray, right: np.ndarray) -> int:
-    """Levenshtein distance of two short code arrays."""
-    if len(left) == len(right) and (left == right).sum() >= len(left) - 1:
-        return int((left != right).sum())
+def equal_words(left: np.ndarray, right: np.ndarray) -> list[Block]:
+    """Blocks of equal words in an alignment of two short code arrays with the fewest edits."""
+    if not len(left) or not len(right):
+        return []
     columns = np.arange(len(right) + 1)
-    cost = columns
+    costs = [columns]
     for row, code in enumerate(left, 1):
-        best = np.minimum(cost + 1, np.concatenate([[row], cost[:-1] + (right != code)]))
-        cost = np.minimum.accumulate(best - columns) + columns
-    return int(cost[-1])
+        best = np.minimum(costs[-1] + 1, np.concatenate([[row], costs[-1][:-1] + (right != code)]))
+        costs.append(np.minimum.accumulate(best - columns) + columns)
+    found, row, column = [], len(left), len(right)
+    while row and column:
+        cost = costs[row][column]
+        if cost == costs[row - 1][column - 1] + (left[row - 1] != right[column - 1]):
+            row, column = row - 1, column - 1
+            if left[row] == right[column]:
+                found.append((row, column, 1))
+        elif cost == costs[row - 1][column] + 1:
+            row -= 1
+        else:
+            column -= 1
+    return found[::-1]
 
 
 def _shared_prefix(left: np.ndarray, right: np.ndarray) -> int:
@@ -118,60 +181,98 @@ def _shared_prefix(left: np.ndarray, right: np.ndarray) -> int:
     return int(different[0]) if len(different) else size
 
 
-def align(chain: list[Link], here: np.ndarray, there: np.ndarray) -> tuple[int, int, int, int, int]:
-    """(start, end, start there, end there, edits) of the passage around a chain: gaps
-    between links are aligned, both ends grow as long as the words agree."""
-    edits, (end, end_there) = 0, chain[0]
-    for place, place_there in chain:
-        back = max(end - place, end_there - place_there, 0)
-        edits += edit_distance(here[end : place + back], there[end_there : place_there + back])
-        end, end_there = max(place + SEED_WORDS, end), max(place_there + SEED_WORDS, end_there)
-    start, start_there = chain[0]
-    grown = _shared_prefix(here[:start][::-1], there[:start_there][::-1])
-    more = _shared_prefix(here[end:], there[end_there:])
-    return start - grown, end + more, start_there - grown, end_there + more, edits
+def _ahead(here: np.ndarray, there: np.ndarray) -> list[Block]:
+    """Equal words at the start of two texts, aligned over ``END_WORDS`` words past the
+    first edit.  The alignment runs backwards, so of equally good ones it takes the
+    one whose equal words stand nearest to the start."""
+    same = _shared_prefix(here, there)
+    here, there = here[same : same + END_WORDS], there[same : same + END_WORDS]
+    more = equal_words(here[::-1], there[::-1])
+    return [(0, 0, same), *((same + len(here) - place - 1, same + len(there) - partner - 1, 1) for place, partner, _ in reversed(more))]
+
+
+def align(chain: list[Block], here: np.ndarray, there: np.ndarray) -> list[Block]:
+    """Blocks of equal words along a chain, between its blocks and past both ends."""
+    start, start_there, _ = chain[0]
+    before = _ahead(here[:start][::-1], there[:start_there][::-1])
+    found = [(start - place - size, start_there - partner - size, size) for place, partner, size in reversed(before)]
+    end, end_there = start, start_there
+    for place, partner, size in chain:
+        gap = equal_words(here[end:place], there[end_there:partner])
+        found += [(end + a, end_there + b, n) for a, b, n in gap]
+        found.append((place, partner, size))
+        end, end_there = place + size, partner + size
+    found += [(end + a, end_there + b, n) for a, b, n in _ahead(here[end:], there[end_there:])]
+    return [block for block in found if block[2]]
+
+
+def _related(blocks: list[Block], gaps: np.ndarray) -> tuple[int, int]:
+    """First and last block of the part with the highest score: two for an equal word,
+    minus one for an edit, so chance matches in unrelated text don't prolong it."""
+    score, top, start, best = 0, 0, 0, (0, 0)
+    for number, (*_, size) in enumerate(blocks):
+        score -= int(gaps[number])
+        if score < 0:
+            score, start = 0, number
+        score += 2 * size
+        if score >= top:
+            top, best = score, (start, number)
+    return best
+
+
+def _longest(sizes: np.ndarray, gaps: np.ndarray, min_percent: int) -> tuple[int, int]:
+    """First and last block of the longest part with ``min_percent`` equal words."""
+    ends, edits = np.cumsum(sizes), np.cumsum(gaps)
+    value = (100 - min_percent) * ends - min_percent * edits
+    lowest = np.minimum.accumulate(value - (100 - min_percent) * sizes)
+    first = np.searchsorted(-lowest, -value)
+    last = int(np.argmax(ends + edits - (ends - sizes + edits)[first]))
+    return int(first[last]), last
+
+
+def passages(blocks: list[Block], min_words: int, min_percent: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(start, end, start there, end there, edits) of the passage in aligned blocks."""
+    here, there, sizes = np.array(blocks, np.int64).T
+    gaps = np.maximum(here[1:] - (here + sizes)[:-1], there[1:] - (there + sizes)[:-1])
+    gaps = np.concatenate([[0], gaps])
+    low, high = _related(blocks, gaps)
+    first, last = _longest(sizes[low : high + 1], gaps[low : high + 1], min_percent)
+    first, last = first + low, last + low
+    start, start_there = int(here[first]), int(there[first])
+    end, end_there = int(here[last] + sizes[last]), int(there[last] + sizes[last])
+    if min(end - start, end_there - start_there) >= min_words:
+        yield start, end, start_there, end_there, int(gaps[first + 1 : last + 1].sum())
 
 
-CHAINS = "doc_id long, holder long, chain array<struct<here:int,there:int>>"
 PASSAGES = "doc_id long, start_word int, end_word int, source_doc_id long, source_start int, source_end int, edits int"
 
 
-def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in itertools.chain.from_iterable(map(row_slices, batches)):
-        ids, holders, found = [], [], []
-        for doc_id, links in zip(batch.column("doc_id").to_pylist(), batch.column("links").to_pylist()):
-            partners = defaultdict(list)
-            for link in links:
-                partners[link["holder"]].append((link["here"], link["there"]))
-            for holder, own in partners.items():
-                for chain in chains(own):
-                    ids.append(doc_id)
-                    holders.append(holder)
-                    found.append([{"here": here, "there": there} for here, there in chain])
-        kind = pa.list_(pa.struct([("here", pa.int32()), ("there", pa.int32())]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(holders, pa.int64()), pa.array(found, kind)], ["doc_id", "holder", "chain"]
-        )
-
-
 def _aligned(min_words: int, min_percent: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = ["doc_id", "start_word", "end_word", "source_doc_id", "source_start", "source_end", "edits"]
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         for batch in itertools.chain.from_iterable(map(row_slices, batches)):
             found = []
-            for doc_id, holder, chain, here, there in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "holder", "chain", "here", "there"))):
-                links = [(link["here"], link["there"]) for link in chain]
-                start, end, start_there, end_there, edits = align(links, np.frombuffer(here, np.uint8), np.frombuffer(there, np.uint8))
-                size = max(end - start, end_there - start_there)
-                if min(end - start, end_there - start_there) >= min_words and 100 * (size - edits) >= min_percent * size:
-                    found.append((doc_id, start, end, holder, start_there, end_there, edits))
+            for doc_id, holder, here, there in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "holder", "here", "there"))):
+                spans = shared_spans(np.frombuffer(here, np.uint32), np.frombuffer(there, np.uint32), min_words, min_percent)
+                found += [(doc_id, start, end, holder, *source) for start, end, *source in spans]
             columns = zip(*found) if found else [[]] * len(fields)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], fields)
 
     return aligned
 
 
+def shared_spans(here: np.ndarray, there: np.ndarray, min_words: int, min_percent: int) -> list[tuple[int, int, int, int, int]]:
+    """Passages of two texts, given as word codes; none lies inside another one."""
+    found: list[tuple[int, int, int, int, int]] = []
+    for chain in chains(shared_blocks(here, there)):
+        first, last = chain[0][0], chain[-1][0] + chain[-1][2]
+        known = any(start <= first and last <= end for start, end, *_ in found)
+        if not known and last - first > SEED_WORDS:
+            found += passages(align(chain, here, there), min_words, min_percent)
+    return found
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds too.
 
@@ -181,30 +282,22 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: in
     passage of a thousand documents gives a row for each but the first.  A-Z are
     folded; null, empty and short texts have no passages; other columns are ignored.
     """
-    sketched = stored(
-        docs.select("doc_id", "text").mapInArrow(_seed_rows, "doc_id long, places array<int>, seeds array<long>, codes binary"), "seeds"
-    )
-    seeds = sketched.select("doc_id", F.explode(F.arrays_zip("places", "seeds")).alias("s")).select(
-        "doc_id", F.col("s.places").alias("here"), F.col("s.seeds").alias("seed")
-    )
+    words = stored(docs.select("doc_id", "text").mapInArrow(_code_rows, "doc_id long, codes binary"), "words")
+    seeds = words.mapInArrow(_seed_rows, "doc_id long, here int, seed long")
     holders = stored(
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "here")).alias("first"), F.max("doc_id").alias("last"))
-        .where("last > first.doc_id")
-        .select("seed", F.col("first.doc_id").alias("holder"), F.col("first.here").alias("there")),
+        seeds.groupBy("seed").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("last > holder").drop("last"),
         "seed-holders",
     )
     links = (
         seeds.join(holders, "seed")
         .where("doc_id <> holder")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("holder", "here", "there")).alias("links"))
+        .agg(F.collect_list(F.struct("holder", "here")).alias("links"))
     )
-    found = stored(links.mapInArrow(_chained, CHAINS), "chains")
-    codes = sketched.select("doc_id", "codes")
+    partners = stored(links.mapInArrow(_partners(min_words), "doc_id long, holder long"), "partners")
     return (
-        found.join(codes.toDF("doc_id", "here"), "doc_id")
-        .join(codes.toDF("holder", "there"), "holder")
+        partners.join(words.toDF("doc_id", "here"), "doc_id")
+        .join(words.toDF("holder", "there"), "holder")
         .mapInArrow(_aligned(min_words, min_percent), PASSAGES)
     )
 

@@ -81,6 +81,27 @@ def test_shared_passages_with_edits(spark):
     assert (found.doc_id, found.source_doc_id, found.start_word, found.end_word, found.edits) == (2, 1, 0, 60, 1)
 
 
+def changed(words, places):
+    return [f"new{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def test_passages_with_many_edits_are_found(spark):
+    rows, number = [], 0
+    for size in (40, 60, 100):
+        for percent in (5, 10, 15, 20):
+            for turn in range(5):
+                passage = text(1000 + number, size).split()
+                places = random.Random(number).sample(range(1, size - 1), size * percent // 100)
+                rows.append((number, f"{text(2000 + number, 50)} {' '.join(passage)}"))
+                rows.append((number + 5000, f"{' '.join(changed(passage, places))} {text(3000 + number, 50)}"))
+                number += 1
+    regular = text(8, 80).split()
+    rows += [(4000, " ".join(regular)), (9000, " ".join(changed(regular, range(7, 80, 8))))]
+    found = {(r.source_doc_id, r.doc_id) for r in passage_dedup.shared_passages(docs(spark, rows)).collect()}
+    assert (4000, 9000) in found
+    assert len(found & {(i, i + 5000) for i in range(number)}) >= 0.95 * number
+
+
 def test_leaks_with_edits_are_found(spark):
     items = [(i, text(100 + i, 30)) for i in range(20)]
     leaked = [(i, text(i, 40) + " " + " ".join(item.split()[:10] + ["new"] + item.split()[11:]) + " tail") for i, item in items]
