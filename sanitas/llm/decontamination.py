@@ -1,105 +1,89 @@
 """Benchmark decontamination: documents that hold a benchmark item, also with edits.
 
-Texts are strings over word pairs.  A random walk that stays or moves on by the
-symbol it reads maps close strings to sequences that agree in most places (the
-CGK embedding turns edit distance into Hamming distance).  Each repetition
-samples two places of the walk over an item and over every item-sized window;
-windows that agree with an item are confirmed by their exact edit distance.
+An edit changes at most as many word runs as a run has words.  A span within the
+allowed edits of an item therefore keeps a known number of the item's runs, wherever
+the edits are.  Places that hold so many of them close together are confirmed by
+their exact edit distance; no span within the allowed edits is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sanitas.llm.segments import mix64, segments, text_slices
 from sanitas.llm.tables import read_table, stored
 
-REPEATS = 16
+RUN_WORDS = 3
 MIN_WORDS = 8
 MAX_EDITS_PERCENT = 20
 ITEM_BLOCK = 5_000
-FIRST_STEPS = 4
-_START_BLOCK = 1 << 17
+_TABLE_BITS = 22
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return mix64(words[:-1] * np.uint64(3) ^ words[1:], 51)
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    count = max(len(words) - size + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for k in range(size):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[k : k + count]
+    return mix64(hashes, 51)
 
 
-@cache
-def _factor(repeat: int, step: int) -> np.uint64:
-    return mix64(np.array([repeat << 32 | step], np.uint64), 52)[0] | np.uint64(1)
-
-
-def _moves(symbols: np.ndarray, repeat: int, step: int) -> np.ndarray:
-    """Whether a walk that reads each symbol at this step moves on: one hashed bit."""
-    return (symbols * _factor(repeat, step) >> np.uint64(63)).astype(np.int64)
-
-
-def _advance(symbols: np.ndarray, places: np.ndarray, repeat: int, steps: range) -> np.ndarray:
-    for step in steps:
-        places = places + _moves(symbols[places], repeat, step)
-    return places
+class ItemIndex:
+    """Word runs of benchmark items, looked up by the runs of a text.
 
+    With ``e`` edits allowed, an item of ``n`` words has runs of at most ``n // (e + 1)``
+    words, so that at least one run outlives all edits.
+    """
 
-class ItemIndex:
-    """Sampled walks of benchmark items, looked up by the walks over a text."""
-
-    def __init__(self, items: list[np.ndarray], repeats: int = REPEATS):
-        self.items = items
-        self.samples = []
-        sizes = np.array([len(words) for words in items], np.int64)
-        levels = np.int64(np.log2(np.maximum(sizes, 1)))
-        for repeat in range(repeats):
-            draw = mix64(np.array([repeat], np.uint64), 53)[0]
-            first = int(draw % np.uint64(FIRST_STEPS))
-            table_bits = max(16, int(np.log2(len(items) + 1)) + 9)
-            table, classes = np.zeros(1 << table_bits, bool), []
-            for level in np.unique(levels):
-                second = first + 1 + int(mix64(np.array([draw + np.uint64(level)]), 54)[0] % np.uint64(3 * 2**level // 2 - first))
-                keys, owners = [], []
-                for owner in np.flatnonzero(levels == level):
-                    symbols = np.concatenate([_pairs(items[owner]), np.zeros(second + 2, np.uint64)])
-                    early = _advance(symbols, np.zeros(1, np.int64), repeat, range(first))
-                    late = _advance(symbols, early, repeat, range(first, second))
-                    if late[0] < len(items[owner]) - 1:
-                        table[symbols[early] >> np.uint64(64 - table_bits)] = True
-                        keys.append(mix64(symbols[early] ^ mix64(symbols[late], 55), 56)[0])
-                        owners.append(owner)
-                order = np.argsort(np.array(keys, np.uint64))
-                classes.append((second, np.array(keys, np.uint64)[order], np.array(owners, np.int64)[order]))
-            self.samples.append((repeat, first, table_bits, table, classes))
-
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (start, item) rows where a window of ``words`` agrees with an item."""
-        found = [np.empty((0, 2), np.int64)]
-        if len(words) < 2:
-            return found[0]
-        tail = max(second for *_, classes in self.samples for second, *_ in classes) + 1
-        symbols = np.concatenate([_pairs(words), np.zeros(tail, np.uint64)])
-        for begin in range(0, len(words) - 1, _START_BLOCK):
-            near = symbols[begin : begin + _START_BLOCK + FIRST_STEPS]
-            count = min(_START_BLOCK, len(words) - 1 - begin)
-            for repeat, first, table_bits, table, classes in self.samples:
-                early = np.arange(count)
-                for step in range(first):
-                    early += _moves(near, repeat, step)[early]
-                opened = np.flatnonzero(table[near >> np.uint64(64 - table_bits)][early])
-                early, opened = early[opened] + begin, opened + begin
-                for second, keys, owners in classes:
-                    late = _advance(symbols, early, repeat, range(first, second))
-                    sought = mix64(symbols[early] ^ mix64(symbols[late], 55), 56)
-                    low, high = np.searchsorted(keys, sought), np.searchsorted(keys, sought, side="right")
-                    for hit in np.flatnonzero(high > low):
-                        mine = owners[low[hit] : high[hit]]
-                        found.append(np.stack([np.full(len(mine), opened[hit]), mine], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+    def __init__(self, items: list[np.ndarray], edits: list[int]):
+        lengths, self.edits = np.array([len(words) for words in items], np.int64), np.array(edits, np.int64)
+        sizes = np.minimum(RUN_WORDS, lengths // (self.edits + 1))
+        self.least = lengths - sizes + 1 - sizes * self.edits
+        self.reach = lengths + self.edits
+        self.tables = []
+        for size in np.unique(sizes).tolist():
+            numbers = np.flatnonzero(sizes == size)
+            runs = [np.unique(_runs(items[number], size)) for number in numbers]
+            keys, owners = np.concatenate(runs), np.repeat(numbers, [len(found) for found in runs])
+            order = np.argsort(keys, kind="stable")
+            table = np.zeros(1 << _TABLE_BITS, bool)
+            table[keys >> np.uint64(64 - _TABLE_BITS)] = True
+            self.tables.append((size, table, keys[order], owners[order]))
+
+    def candidates(self, words: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(row, item, start, end) of the places in the texts ``words[rows[r]:rows[r + 1]]``
+        that hold enough runs of an item."""
+        found = []
+        for size, table, keys, owners in self.tables:
+            runs = _runs(words, size)
+            places = np.flatnonzero(table[runs >> np.uint64(64 - _TABLE_BITS)])
+            low, high = (np.searchsorted(keys, runs[places], side=side) for side in ("left", "right"))
+            counts = high - low
+            places = np.repeat(places, counts)
+            items = owners[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(len(places))]
+            texts = np.searchsorted(rows, places, side="right") - 1
+            inside = places + size <= rows[texts + 1]
+            places, items, texts = places[inside], items[inside], texts[inside]
+            order = np.lexsort((places, items, texts))
+            places, items, texts = places[order], items[order], texts[order]
+            last = np.arange(len(places)) + self.least[items] - 1
+            full = np.flatnonzero(last < len(places))
+            last = last[full]
+            close = (texts[full] == texts[last]) & (items[full] == items[last]) & (places[last] - places[full] <= self.reach[items[full]] - size)
+            first, last = full[close], last[close]
+            apart = (np.diff(texts[first]) != 0) | (np.diff(items[first]) != 0) | (np.diff(places[first]) > self.reach[items[first[1:]]])
+            cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(first)]]) if len(first) else np.zeros(1, np.int64)
+            begin, end = first[cuts[:-1]], last[cuts[1:] - 1]
+            reach = self.reach[items[begin]]
+            starts = np.maximum(places[begin] - reach, rows[texts[begin]])
+            ends = np.minimum(places[end] + size + reach, rows[texts[begin] + 1])
+            found += zip(texts[begin].tolist(), items[begin].tolist(), starts.tolist(), ends.tolist())
+        return found
 
 
 def nearest_span(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -122,25 +106,21 @@ def nearest_span(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 LEAKS = "doc_id long, item_id long, start_word int, end_word int, edits int"
 
 
-def _leak_finder(item_ids: list[int], items: list[np.ndarray], percent: int, repeats: int):
-    index = ItemIndex(items, repeats)
+def _leak_finder(item_ids: list[int], items: list[np.ndarray], percent: int):
+    allowed = [len(words) * percent // 100 for words in items]
+    index = ItemIndex(items, allowed)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
                 words = segments(rows.column("text"), lower=True)
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                hits = index.candidates(words.hashes)
-                owners = np.searchsorted(words.rows, hits[:, 0], side="right") - 1
-                for (start, number), row in zip(hits.tolist(), owners.tolist()):
-                    item, slack = items[number], len(items[number]) * percent // 100
+                for row, number, low, high in index.candidates(words.hashes, words.rows):
                     known = best.get((row, number))
                     if known and known[0] == 0:
                         continue
-                    low = max(words.rows[row], start - slack)
-                    high = min(words.rows[row + 1], start + len(item) + 2 * slack)
-                    edits, begin, end = nearest_span(item, words.hashes[low:high])
-                    if edits <= slack and (not known or edits < known[0]):
+                    edits, begin, end = nearest_span(items[number], words.hashes[low:high])
+                    if edits <= allowed[number] and (not known or edits < known[0]):
                         offset = int(low - words.rows[row])
                         best[row, number] = edits, begin + offset, end + offset
                 ids = rows.column("doc_id").to_pylist()
@@ -153,16 +133,13 @@ def _leak_finder(item_ids: list[int], items: list[np.ndarray], percent: int, rep
     return find
 
 
-def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, max_edits_percent: int = MAX_EDITS_PERCENT, repeats: int = REPEATS
-) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits_percent: int = MAX_EDITS_PERCENT) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds with at most
     ``max_edits_percent`` word edits, with the place of the closest span.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
     other columns are ignored.  A-Z are folded.  Items of fewer than eight words
-    say too little and are left out, as are null texts.  Unchanged items are
-    always found.  The items are the query set: they go to the tasks in blocks
+    say too little and are left out, as are null texts.  The items are the query set: they go to the tasks in blocks
     of ``ITEM_BLOCK``, each block against all documents.
     """
     texts = docs.select("doc_id", "text")
@@ -171,15 +148,15 @@ def benchmark_leaks(
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         if len(block) == ITEM_BLOCK:
-            leaks, block = leaks.union(_block_leaks(texts, block, max_edits_percent, repeats)), []
-    return leaks.union(_block_leaks(texts, block, max_edits_percent, repeats)) if block else leaks
+            leaks, block = leaks.union(_block_leaks(texts, block, max_edits_percent)), []
+    return leaks.union(_block_leaks(texts, block, max_edits_percent)) if block else leaks
 
 
-def _block_leaks(texts: DataFrame, block: list[tuple[int, str]], percent: int, repeats: int) -> DataFrame:
+def _block_leaks(texts: DataFrame, block: list[tuple[int, str]], percent: int) -> DataFrame:
     words = segments(pa.array([text for _, text in block]), lower=True)
     spans = [words.hashes[start:end] for start, end in zip(words.rows[:-1], words.rows[1:])]
     long_enough = [i for i, span in enumerate(spans) if len(span) >= MIN_WORDS]
-    finder = _leak_finder([block[i][0] for i in long_enough], [spans[i] for i in long_enough], percent, repeats)
+    finder = _leak_finder([block[i][0] for i in long_enough], [spans[i] for i in long_enough], percent)
     return texts.mapInArrow(finder, LEAKS) if long_enough else texts.sparkSession.createDataFrame([], LEAKS)
 
 

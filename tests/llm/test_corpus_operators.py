@@ -111,6 +111,15 @@ def test_leaks_with_edits_are_found(spark):
     assert len(found) >= 18
 
 
+def test_leaks_with_changed_or_missing_openings_are_found(spark):
+    items = [(i, text(200 + i, 30)) for i in range(20)]
+    openings = [lambda w: changed(w, (1, 3)), lambda w: w[5:], lambda w: changed(w, range(5)), lambda w: changed(w, range(4, 30, 5))]
+    rows = [(100 * k + i, f"{text(i, 40)} {' '.join(edit(item.split()))} tail") for k, edit in enumerate(openings) for i, item in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(doc_id, doc_id % 100) for doc_id, _ in rows}
+
+
 def test_nearest_span_equals_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(40):
