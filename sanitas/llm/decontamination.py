@@ -18,7 +18,7 @@ from sanitas.llm.segments import mix64, segments, text_slices
 from sanitas.llm.tables import read_table, stored
 
 RUN_WORDS = 3
-MIN_WORDS = 8
+EXACT_BELOW = 8
 MAX_EDITS_PERCENT = 20
 ITEM_BLOCK = 5_000
 _TABLE_BITS = 22
@@ -107,7 +107,7 @@ LEAKS = "doc_id long, item_id long, start_word int, end_word int, edits int"
 
 
 def _leak_finder(item_ids: list[int], items: list[np.ndarray], percent: int):
-    allowed = [len(words) * percent // 100 for words in items]
+    allowed = [len(words) * percent // 100 if len(words) >= EXACT_BELOW else 0 for words in items]
     index = ItemIndex(items, allowed)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +138,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits_percent: in
     ``max_edits_percent`` word edits, with the place of the closest span.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
-    other columns are ignored.  A-Z are folded.  Items of fewer than eight words
-    say too little and are left out, as are null texts.  The items are the query set: they go to the tasks in blocks
-    of ``ITEM_BLOCK``, each block against all documents.
+    other columns are ignored.  A-Z are folded.  Items of fewer than eight words must
+    stand unchanged; null and empty ones are left out.  The items are the query set:
+    they go to the tasks in blocks of ``ITEM_BLOCK``, each block against all documents.
     """
     texts = docs.select("doc_id", "text")
     leaks = texts.sparkSession.createDataFrame([], LEAKS)
@@ -155,9 +155,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits_percent: in
 def _block_leaks(texts: DataFrame, block: list[tuple[int, str]], percent: int) -> DataFrame:
     words = segments(pa.array([text for _, text in block]), lower=True)
     spans = [words.hashes[start:end] for start, end in zip(words.rows[:-1], words.rows[1:])]
-    long_enough = [i for i, span in enumerate(spans) if len(span) >= MIN_WORDS]
-    finder = _leak_finder([block[i][0] for i in long_enough], [spans[i] for i in long_enough], percent)
-    return texts.mapInArrow(finder, LEAKS) if long_enough else texts.sparkSession.createDataFrame([], LEAKS)
+    filled = [i for i, span in enumerate(spans) if len(span)]
+    finder = _leak_finder([block[i][0] for i in filled], [spans[i] for i in filled], percent)
+    return texts.mapInArrow(finder, LEAKS) if filled else texts.sparkSession.createDataFrame([], LEAKS)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -120,6 +120,13 @@ def test_leaks_with_changed_or_missing_openings_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(doc_id, doc_id % 100) for doc_id, _ in rows}
 
 
+def test_short_items_are_found_unchanged_only(spark):
+    benchmark = spark.createDataFrame([(1, "Who was first"), (2, "why"), (3, "one two three four five six seven")], "item_id long, text string")
+    rows = [(1, "so who WAS first then"), (2, "who was the first"), (3, "why one two three four five six"), (4, "one two three four five six seven"), *ODD]
+    found = decontamination.benchmark_leaks(docs(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.end_word) for r in found) == [(1, 1, 1, 4), (3, 2, 0, 1), (4, 3, 0, 7)]
+
+
 def test_nearest_span_equals_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(40):
