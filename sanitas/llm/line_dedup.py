@@ -1,18 +1,14 @@
-"""Line deduplication by pairwise alignment of overlapping documents.
+"""Line deduplication by the blocks of lines that documents share.
 
-Documents overlap where they share line hashes.  A line that several documents
-hold points each of them to its first holder only, so even a line of a million
-documents makes a million references and no pairs among them.  The references
-of a document to one earlier document are aligned with a patience diff, and the
-aligned common blocks are deleted from the later document.
+A run is a group of successive lines that just reaches the least size of a block.
+Every line of a common block stands in a run that lies inside the block and starts
+or ends at that line.  So it is enough to know the first holder of each run: no two
+documents need to be compared, and a run of a million documents makes no pairs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,110 +17,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sanitas.llm.segments import NEWLINE, segments, text_slices
-from sanitas.llm.tables import fresh_name, read_table, row_slices, stored
+from sanitas.llm.segments import NEWLINE, mix64, segments, text_slices
+from sanitas.llm.tables import fresh_name, read_table, stored
 
 MIN_BLOCK_BYTES = 40
-
-
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per non-empty line.  ``turn`` counts the earlier equal lines of the
-    document, so a document holds each (``hash``, ``size``, ``turn``) once."""
-    for batch in batches:
-        for rows in text_slices(batch):
-            lines = segments(rows.column("text"), NEWLINE)
-            owners = np.repeat(np.arange(rows.num_rows), np.diff(lines.rows))
-            order = np.lexsort((lines.hashes, owners))
-            place = np.arange(len(order))
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(owners[order]) != 0) | (np.diff(lines.hashes[order]) != 0)
-            turn = np.empty(len(order), np.int32)
-            turn[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id").cast(pa.int64()).take(pa.array(owners)),
-                    pa.array((place - lines.rows[owners]).astype(np.int32)),
-                    pa.array(lines.hashes.view(np.int64)),
-                    pa.array((lines.ends - lines.starts).astype(np.int32)),
-                    pa.array(turn),
-                ],
-                ["doc_id", "line", "hash", "size", "turn"],
-            )
-
-
-def patience_blocks(matches: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
-    """Aligned blocks of (line here, line there, size) matches: the longest run of
-    matches in order on both sides, cut where either side skips a line."""
-    matches = sorted(matches)
-    tops: list[int] = []
-    heads: list[int] = []
-    previous = []
-    for index, (_, there, _) in enumerate(matches):
-        pile = bisect_left(tops, there)
-        previous.append(heads[pile - 1] if pile else -1)
-        tops[pile : pile + 1] = [there]
-        heads[pile : pile + 1] = [index]
-    longest = []
-    index = heads[-1] if heads else -1
-    while index >= 0:
-        longest.append(matches[index])
-        index = previous[index]
-    block: list[tuple[int, int, int]] = []
-    for match in reversed(longest):
-        if block and (match[0] != block[-1][0] + 1 or match[1] != block[-1][1] + 1):
-            yield block
-            block = []
-        block.append(match)
-    if block:
-        yield block
-
-
-def _aligned_lines(min_bytes: int):
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chain.from_iterable(map(row_slices, batches)):
-            ids, dropped = [], []
-            for row in rows.to_pylist():
-                partners = defaultdict(list)
-                for match in row["matches"]:
-                    partners[match["holder"]].append((match["line"], match["there"], match["size"]))
-                lines = [
-                    line
-                    for matches in partners.values()
-                    for block in patience_blocks(matches)
-                    if sum(size for _, _, size in block) >= min_bytes
-                    for line, _, _ in block
-                ]
-                if lines:
-                    ids.append(row["doc_id"])
-                    dropped.append(sorted(set(lines)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(dropped, pa.list_(pa.int32()))], ["doc_id", "lines"]
-            )
-
-    return align
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _runs(sizes: np.ndarray, rows: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of ``min_bytes`` from each line on and up to
+    each line, within the texts ``rows[r]:rows[r + 1]``."""
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    lines = np.arange(len(sizes))
+    begins, limits = np.repeat(rows[:-1], np.diff(rows)), np.repeat(rows[1:], np.diff(rows))
+    ends = np.maximum(np.searchsorted(total, total[:-1] + min_bytes), lines + 1)
+    starts = np.minimum(np.searchsorted(total, total[1:] - min_bytes, side="right") - 1, lines)
+    onward, upward = ends <= limits, starts >= begins
+    spans = np.concatenate([np.stack([lines, ends], axis=1)[onward], np.stack([starts, lines + 1], axis=1)[upward]])
+    keys = np.unique(spans[:, 0] * (len(sizes) + 1) + spans[:, 1])
+    return keys // (len(sizes) + 1), keys % (len(sizes) + 1)
+
+
+def _run_rows(min_bytes: int):
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                lines = segments(rows.column("text"), NEWLINE)
+                sizes = lines.ends - lines.starts
+                starts, ends = _runs(sizes, lines.rows, min_bytes)
+                up, down = (
+                    np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(sizes), base, np.uint64)]))
+                    for base in (_BASE, pow(_BASE, -1, 1 << 64))
+                )
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.hashes * up[:-1])])
+                hashes = mix64((sums[ends] - sums[starts]) * down[starts], 61)
+                total = np.concatenate([[0], np.cumsum(sizes)])
+                owners = np.searchsorted(lines.rows, starts, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows.column("doc_id").cast(pa.int64()).take(pa.array(owners)),
+                        pa.array((starts - lines.rows[owners]).astype(np.int32)),
+                        pa.array((ends - 1 - lines.rows[owners]).astype(np.int32)),
+                        pa.array(hashes.view(np.int64)),
+                        pa.array((total[ends] - total[starts]).astype(np.int32)),
+                    ],
+                    ["doc_id", "first", "last", "hash", "size"],
+                )
+
+    return run_rows
 
 
 def common_lines(docs: DataFrame, min_bytes: int = MIN_BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and the ``lines`` (0-based, empty lines not counted) that stand in a
     common block of ``min_bytes`` or more with an earlier document."""
-    key = ["hash", "size", "turn"]
-    lines = stored(
-        docs.select("doc_id", "text").mapInArrow(_line_rows, "doc_id long, line int, hash long, size int, turn int"), "lines"
+    runs = stored(
+        docs.select("doc_id", "text").mapInArrow(_run_rows(min_bytes), "doc_id long, first int, last int, hash long, size int"), "runs"
     )
     holders = stored(
-        lines.groupBy(*key)
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select(*key, F.col("first.doc_id").alias("holder"), F.col("first.line").alias("there")),
-        "line-holders",
+        runs.groupBy("hash", "size")
+        .agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest"))
+        .where("latest > holder")
+        .drop("latest"),
+        "run-holders",
     )
-    matches = (
-        lines.join(holders, key)
+    return (
+        runs.join(holders, ["hash", "size"])
         .where("doc_id <> holder")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("holder", "line", "there", "size")).alias("matches"))
+        .agg(F.collect_list(F.sequence("first", "last")).alias("lines"))
+        .select("doc_id", F.array_distinct(F.flatten("lines")).alias("lines"))
     )
-    return matches.mapInArrow(_aligned_lines(min_bytes), "doc_id long, lines array<int>")
 
 
 @F.pandas_udf(StringType())
@@ -143,11 +105,11 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def drop_common_lines(docs: DataFrame, min_bytes: int = MIN_BLOCK_BYTES, count_as: str | None = None) -> DataFrame:
-    """``docs`` with the lines of aligned common blocks removed from later documents.
+    """``docs`` with the lines of common blocks removed from later documents.
 
     Later means a larger ``doc_id``.  The first holder of a line always keeps it, so
-    no content is lost from the corpus.  A copy of an earlier document keeps an
-    empty text.  Null and empty texts stay as they are, rows that share a
+    no content is lost from the corpus.  A copy of an earlier document
+    of ``min_bytes`` or more keeps an empty text.  Null and empty texts stay as they are, rows that share a
     ``doc_id`` count as one document, and all other columns pass unchanged.
     ``count_as`` names a column for the number of removed lines.
     """

@@ -73,6 +73,15 @@ def test_common_lines_leave_the_later_document(spark):
     assert found == dict(rows) | {2: f"{text(3, 12)}\n", 3: "end"}
 
 
+def test_common_blocks_leave_whatever_their_lines_first_stood_in(spark):
+    short, long = [f"line {i} of a block" for i in range(4)], [text(20 + i, 12) for i in range(3)]
+    rows = [(i, f"{line}\n{text(30 + i, 12)}") for i, line in enumerate(short)]
+    rows += [(10, "\n".join(short)), (11, "\n".join([text(40, 12), *short, "own end"]))]
+    rows += [(20, "\n".join(long)), (21, "\n".join([*long[::-1], "tail"])), (22, "\n".join([*long[::-1], "tail"]))]
+    found = {r.doc_id: r.text for r in line_dedup.drop_common_lines(docs(spark, rows)).collect()}
+    assert found == dict(rows) | {11: f"{text(40, 12)}\nown end", 21: "tail", 22: ""}
+
+
 def test_shared_passages_with_edits(spark):
     passage = text(4, 60).split()
     edited = passage[:20] + ["new"] + passage[21:]
