@@ -198,7 +198,13 @@ def align(chain: list[Block], here: np.ndarray, there: np.ndarray) -> list[Block
     found = [(start - place - size, start_there - partner - size, size) for place, partner, size in reversed(before)]
     end, end_there = start, start_there
     for place, partner, size in chain:
-        gap = equal_words(here[end:place], there[end_there:partner])
+        left, right = here[end:place], there[end_there:partner]
+        if min(len(left), len(right)) > 2 * END_WORDS:
+            gap = _ahead(left[:END_WORDS], right[:END_WORDS])
+            back = _ahead(left[: -END_WORDS - 1 : -1], right[: -END_WORDS - 1 : -1])
+            gap += [(len(left) - a - n, len(right) - b - n, n) for a, b, n in reversed(back)]
+        else:
+            gap = equal_words(left, right)
         found += [(end + a, end_there + b, n) for a, b, n in gap]
         found.append((place, partner, size))
         end, end_there = place + size, partner + size
@@ -206,18 +212,23 @@ def align(chain: list[Block], here: np.ndarray, there: np.ndarray) -> list[Block
     return [block for block in found if block[2]]
 
 
-def _related(blocks: list[Block], gaps: np.ndarray) -> tuple[int, int]:
-    """First and last block of the part with the highest score: two for an equal word,
-    minus one for an edit, so chance matches in unrelated text don't prolong it."""
-    score, top, start, best = 0, 0, 0, (0, 0)
-    for number, (*_, size) in enumerate(blocks):
-        score -= int(gaps[number])
-        if score < 0:
-            score, start = 0, number
-        score += 2 * size
-        if score >= top:
-            top, best = score, (start, number)
-    return best
+def _related(blocks: list[Block], gaps: np.ndarray, min_words: int) -> Iterator[tuple[int, int]]:
+    """First and last block of each part without unrelated text.  An equal word counts
+    two and an edit minus one; a part ends at its highest score, once the score fell
+    by ``min_words`` or below zero."""
+    start = 0
+    while start < len(blocks):
+        score = top = 2 * blocks[start][2]
+        best = start
+        for number in range(start + 1, len(blocks)):
+            score -= int(gaps[number])
+            if score < 0 or top - score >= min_words:
+                break
+            score += 2 * blocks[number][2]
+            if score >= top:
+                top, best = score, number
+        yield start, best
+        start = best + 1
 
 
 def _longest(sizes: np.ndarray, gaps: np.ndarray, min_percent: int) -> tuple[int, int]:
@@ -231,17 +242,22 @@ def _longest(sizes: np.ndarray, gaps: np.ndarray, min_percent: int) -> tuple[int
 
 
 def passages(blocks: list[Block], min_words: int, min_percent: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(start, end, start there, end there, edits) of the passage in aligned blocks."""
+    """(start, end, start there, end there, edits) of the passages in aligned blocks."""
     here, there, sizes = np.array(blocks, np.int64).T
     gaps = np.maximum(here[1:] - (here + sizes)[:-1], there[1:] - (there + sizes)[:-1])
     gaps = np.concatenate([[0], gaps])
-    low, high = _related(blocks, gaps)
-    first, last = _longest(sizes[low : high + 1], gaps[low : high + 1], min_percent)
-    first, last = first + low, last + low
-    start, start_there = int(here[first]), int(there[first])
-    end, end_there = int(here[last] + sizes[last]), int(there[last] + sizes[last])
-    if min(end - start, end_there - start_there) >= min_words:
-        yield start, end, start_there, end_there, int(gaps[first + 1 : last + 1].sum())
+    parts = list(_related(blocks, gaps, min_words))
+    while parts:
+        low, high = parts.pop()
+        if min(here[high] + sizes[high] - here[low], there[high] + sizes[high] - there[low]) < min_words:
+            continue
+        first, last = _longest(sizes[low : high + 1], gaps[low : high + 1], min_percent)
+        first, last = first + low, last + low
+        parts += [(a, b) for a, b in ((low, first - 1), (last + 1, high)) if a <= b]
+        start, start_there = int(here[first]), int(there[first])
+        end, end_there = int(here[last] + sizes[last]), int(there[last] + sizes[last])
+        if min(end - start, end_there - start_there) >= min_words:
+            yield start, end, start_there, end_there, int(gaps[first + 1 : last + 1].sum())
 
 
 PASSAGES = "doc_id long, start_word int, end_word int, source_doc_id long, source_start int, source_end int, edits int"

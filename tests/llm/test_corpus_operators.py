@@ -111,6 +111,15 @@ def test_passages_with_many_edits_are_found(spark):
     assert len(found & {(i, i + 5000) for i in range(number)}) >= 0.95 * number
 
 
+def test_own_text_between_shared_passages_separates_them():
+    words = np.random.default_rng(3).integers(0, 1 << 32, 2000).astype(np.uint32)
+    for size in (100, 500):
+        head, foot = words[:size], words[size : size + 100]
+        here, there = (np.concatenate([head, words[at : at + 100], foot]) for at in (1000, 1200))
+        found = passage_dedup.shared_spans(here, there, 40, 80)
+        assert sorted(found) == [(0, size, 0, size, 0), (size + 100, size + 200, size + 100, size + 200, 0)]
+
+
 def test_leaks_with_edits_are_found(spark):
     items = [(i, text(100 + i, 30)) for i in range(20)]
     leaked = [(i, text(i, 40) + " " + " ".join(item.split()[:10] + ["new"] + item.split()[11:]) + " tail") for i, item in items]
