@@ -1,8 +1,9 @@
 """Passages that documents share, also with edits, by collinear chaining.
 
 Every run of a few words is a seed.  A seed that several documents hold links each
-of them to its first holder.  Documents with several links close together are
-compared with each other: the blocks of words they share are chained in order with
+of them to its first holder.  Longer runs of shared seeds have their own first holder,
+as their parts may first stand in different documents.  Documents with several links
+close together or with a long run in common are compared with each other: the blocks of words they share are chained in order with
 gap costs, and the words between and around the blocks of a chain are aligned to
 tell where the passage ends and how alike its two versions are.
 """
@@ -72,7 +73,9 @@ def _partners(min_words: int):
         for batch in itertools.chain.from_iterable(map(row_slices, batches)):
             links = batch.column("links")
             rows = np.repeat(np.arange(batch.num_rows), np.asarray(links.value_lengths()))
-            holders, here = (np.asarray(column) for column in links.flatten().flatten())
+            holders, here, _ = (np.asarray(column) for column in links.flatten().flatten())
+            other = holders != np.asarray(batch.column("doc_id"))[rows]
+            rows, holders, here = rows[other], holders[other], here[other]
             order = np.lexsort((here, holders, rows))
             rows, holders, here = rows[order], holders[order], here[order]
             new = np.concatenate([[False], (np.diff(rows) != 0) | (np.diff(holders) != 0)])[: len(rows)]
@@ -87,6 +90,30 @@ def _partners(min_words: int):
     return partners
 
 
+def _long_runs(min_words: int):
+    """Hashes of the runs of ``min_words`` words whose seeds other documents hold too."""
+    size = max(min_words - SEED_WORDS, 0)
+    steps = [*range(0, size, SEED_WORDS), size]
+
+    def long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in itertools.chain.from_iterable(map(row_slices, batches)):
+            links = batch.column("links")
+            rows = np.repeat(np.arange(batch.num_rows), np.asarray(links.value_lengths()))
+            _, here, seeds = (np.asarray(column) for column in links.flatten().flatten())
+            order = np.lexsort((here, rows))
+            rows, here, seeds = rows[order], here[order], seeds[order].view(np.uint64)
+            count = max(len(rows) - size, 0)
+            whole = (rows[:count] == rows[size:]) & (here[size:] - here[:count] == size)
+            hashes = np.zeros(count, np.uint64)
+            for step in steps:
+                hashes = mix64(hashes ^ seeds[step : step + count], 72)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(rows[:count][whole])), pa.array(hashes[whole].view(np.int64))], ["doc_id", "run"]
+            )
+
+    return long_runs
+
+
 def shared_blocks(here: np.ndarray, there: np.ndarray) -> list[Block]:
     """(place here, place there, words) of the words that end equal seeds, successive
     ones joined.  A seed that stands more than ``ALL_REPEATS`` times there pairs its
@@ -289,6 +316,12 @@ def shared_spans(here: np.ndarray, there: np.ndarray, min_words: int, min_percen
     return found
 
 
+def _first_holders(rows: DataFrame, key: str) -> DataFrame:
+    """The smallest ``doc_id`` of each ``key`` that several documents hold."""
+    ends = rows.groupBy(key).agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
+    return ends.where("last > holder").drop("last")
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds too.
 
@@ -300,17 +333,14 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: in
     """
     words = stored(docs.select("doc_id", "text").mapInArrow(_code_rows, "doc_id long, codes binary"), "words")
     seeds = words.mapInArrow(_seed_rows, "doc_id long, here int, seed long")
-    holders = stored(
-        seeds.groupBy("seed").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("last > holder").drop("last"),
-        "seed-holders",
-    )
-    links = (
-        seeds.join(holders, "seed")
-        .where("doc_id <> holder")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("holder", "here")).alias("links"))
+    holders = stored(_first_holders(seeds, "seed"), "seed-holders")
+    links = stored(
+        seeds.join(holders, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("holder", "here", "seed")).alias("links")), "seed-links"
     )
-    partners = stored(links.mapInArrow(_partners(min_words), "doc_id long, holder long"), "partners")
+    runs = stored(links.mapInArrow(_long_runs(min_words), "doc_id long, run long"), "long-runs")
+    whole = runs.join(_first_holders(runs, "run"), "run").where("doc_id <> holder").select("doc_id", "holder")
+    close = links.mapInArrow(_partners(min_words), "doc_id long, holder long")
+    partners = stored(close.union(whole).distinct(), "partners")
     return (
         partners.join(words.toDF("doc_id", "here"), "doc_id")
         .join(words.toDF("holder", "there"), "holder")

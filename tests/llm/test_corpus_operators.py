@@ -111,6 +111,13 @@ def test_passages_with_many_edits_are_found(spark):
     assert len(found & {(i, i + 5000) for i in range(number)}) >= 0.95 * number
 
 
+def test_passages_are_found_whatever_their_parts_first_stood_in(spark):
+    passage = text(9, 60).split()
+    rows = [(1, " ".join(passage[:35])), (2, " ".join(passage[25:])), (3, f"{text(10, 50)} {' '.join(passage)}"), (4, " ".join(passage)), *ODD]
+    (found,) = passage_dedup.shared_passages(docs(spark, rows)).collect()
+    assert (found.doc_id, found.source_doc_id, found.start_word, found.end_word, found.edits) == (4, 3, 0, 60, 0)
+
+
 def test_own_text_between_shared_passages_separates_them():
     words = np.random.default_rng(3).integers(0, 1 << 32, 2000).astype(np.uint32)
     for size in (100, 500):
