@@ -521,12 +521,12 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse for the default period, then publish the four
     dashboard tables from the stored warehouse and the map documents."""
     from sanitas.operators.topology import parse_documents, regions
-    from sanitas.plans.load import dashboard_refresh as refresh, month_tables, read_warehouse, warehouse_build as build
+    from sanitas.plans.load import dashboard_refresh as refresh, read_month, warehouse_build as build
 
     raw = _raw(spark, folder)
     root = _root(spark, "dashboard_refresh", folder)
     build(spark, raw, DEFAULT_PERIOD, root + "/warehouse")
-    month = month_tables(read_warehouse(spark, root + "/warehouse"), DEFAULT_PERIOD)
+    month = read_month(spark, root + "/warehouse", DEFAULT_PERIOD)
     maps = regions(parse_documents(read_raw(spark, "topologias", folder)))
     return refresh(spark, month, maps, root + "/dashboard")
 

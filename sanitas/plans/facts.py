@@ -73,9 +73,14 @@ def _capacity_rows(members: DataFrame, *month: str) -> DataFrame:
     )
 
 
+def capacity_key(period) -> F.Column:
+    """Id of the capacity row that a registry record belongs to."""
+    return stable_key("fact_estabelecimentos_capacidades", period, *CAPACITY_KEYS)
+
+
 def _capacity_columns(period) -> list:
     return [
-        stable_key("fact_estabelecimentos_capacidades", period, *CAPACITY_KEYS).alias("id"),
+        capacity_key(period).alias("id"),
         D.period_key(period).alias("id_tempo"),
         "id_localidade",
         "id_estabelecimento",
@@ -88,8 +93,13 @@ def _capacity_columns(period) -> list:
 
 
 def fact_capacity(cleaned: DataFrame, beds: DataFrame, dims: dict[str, DataFrame], period: str) -> DataFrame:
-    members = capacity_members(cleaned, dims).join(unit_bed_totals(beds, period), "co_unidade", "left")
-    return _capacity_rows(members).select(*_capacity_columns(F.lit(period)))
+    return capacity_of_members(capacity_members(cleaned, dims), beds, period)
+
+
+def capacity_of_members(members: DataFrame, beds: DataFrame, period: str) -> DataFrame:
+    """The capacity fact of ``period`` from the registry's side of it."""
+    counted = members.join(unit_bed_totals(beds, period), "co_unidade", "left")
+    return _capacity_rows(counted).select(*_capacity_columns(F.lit(period)))
 
 
 def fact_capacity_of_months(members: DataFrame, beds: DataFrame, months: list[str]) -> DataFrame:

@@ -1,15 +1,20 @@
-"""Writing the warehouse: create, build one month, append a month, refresh
-the dashboard tables.
-
-A build stages all ten tables, runs the blocking checks on what was staged,
-and only then publishes dimensions, the capacity fact and the bridge facts in
-that order.  Keys are stable, so a rerun or a restart after a stop writes the
-same rows with the same ids.  Facts carry a ``periodo`` partition column
-(``YYYYMM``) so a month can be replaced without touching the others.
+"""Writing the warehouse: create, build one month, append a month, count late
+bed lines, refresh the dashboard tables.
+
+A load writes new files only, checks them, and then switches all tables over at
+once (see :mod:`sanitas.sources.locations`): first dimensions are made, then the
+capacity fact, then the bridge facts.  Keys are stable, so a rerun or a restart
+after a stop gives the same rows with the same ids.  Facts lie in a folder for each
+month, which is replaced without touching the others.
+
+Besides the ten tables a load keeps ``dim_localidades_meses``, the neighbourhood rows
+valid in each month, and the registry records behind each month's capacity rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,12 +22,18 @@ from pyspark.sql import types as T
 from sanitas.operators import integrity as I
 from sanitas.operators.rules import cleanse
 from sanitas.operators.scope import MUNICIPALITY, with_municipality
+from sanitas.plans import dimensions as D
 from sanitas.plans import facts as FX
 from sanitas.plans import registry as G
 from sanitas.plans import reports as RP
+from sanitas.sources.locations import Places, name_months, name_table, new_folder, publish, published
 from sanitas.sources.store import VersionedTables, read_parquet_or_none, write_table
 
 PERIOD_COLUMN = "periodo"
+CAPACITY = "fact_estabelecimentos_capacidades"
+LOCALITY_MONTHS = "dim_localidades_meses"
+MEMBERS = "capacity_members"
+COUNTED_UNTIL = "beds_counted_until"
 
 _S, _B, _I = T.StringType(), T.BooleanType(), T.IntegerType()
 
@@ -59,6 +70,7 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("id", _S, False), ("id_estabelecimento_capacidade", _S, False), ("id_habilitacao", _S, True),
         (PERIOD_COLUMN, _S, True)),
 }
+_LOCALITY_MONTHS_SCHEMA = _schema(("id_localidade", _S, False), ("id_tempo", _S, False))
 
 
 def period_partition(period: str) -> str:
@@ -81,39 +93,64 @@ def create_warehouse(spark: SparkSession, database: str, root: str) -> DataFrame
     return spark.createDataFrame(listed, "table_name string, table_type string")
 
 
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def register_warehouse(spark: SparkSession, database: str, root: str) -> None:
-    """Let SQL address the ten stored tables at ``root`` as ``database.NAME``.
+    """Let SQL address the tables published at ``root`` as ``database.NAME``.
 
-    A name that points elsewhere is declared anew; its files stay.  Tables that
-    the catalog itself owns are never replaced."""
+    Names that point elsewhere are taken over; no files are touched.  The capacity
+    fact is divided by ``id_tempo``, so that a report that picks its months in
+    ``dim_tempos`` reads these months only.  Tables that the catalog itself owns are
+    never replaced."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    owned = [t.name for t in spark.catalog.listTables(database) if t.name in WAREHOUSE_SCHEMAS and t.tableType != "EXTERNAL"]
+    names = {*WAREHOUSE_SCHEMAS, LOCALITY_MONTHS}
+    owned = [t.name for t in spark.catalog.listTables(database) if t.name in names and t.tableType != "EXTERNAL"]
     if owned:
         raise ValueError(f"{database} holds tables of its own under these names: {', '.join(sorted(owned))}")
-    for name, schema in WAREHOUSE_SCHEMAS.items():
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        part = f" PARTITIONED BY ({PERIOD_COLUMN})" if name in FX.FACT_TABLES else ""
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING parquet{part} LOCATION '{root}/{name}'")
-        if part:
-            spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
+    places = published(spark, root)
+    months = spark.createDataFrame([(month,) for month in loaded_months(places)], "month string")
+    ids = {row.month: row.id for row in months.select("month", D.period_key(F.col("month")).alias("id")).collect()}
+    for name, schema in {**WAREHOUSE_SCHEMAS, LOCALITY_MONTHS: _LOCALITY_MONTHS_SCHEMA}.items():
+        table = f"`{database}`.`{name}`"
+        if name in FX.DIMENSION_TABLES:
+            name_table(spark, table, _columns(schema), places[name, ""])
+            continue
+        by = PERIOD_COLUMN if name in FX.FACT_TABLES and name != CAPACITY else "id_tempo"
+        value = period_partition if by == PERIOD_COLUMN else ids.get
+        held = {value(month): places[name, month] for month in ids}
+        name_months(spark, table, _columns(schema), by, held, f"{root}/{name}")
 
 
 def _with_period(name: str, df: DataFrame, period: str) -> DataFrame:
     return df.withColumn(PERIOD_COLUMN, F.lit(period_partition(period))) if name in FX.FACT_TABLES else df
 
 
+def loaded_months(places: Places) -> list[str]:
+    return sorted(month for name, month in places if name == CAPACITY)
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{root}/{name}") for name in FX.TABLES}
+    """The ten published tables with all loaded months."""
+    places = published(spark, root)
+    return {
+        name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(*[place for (table, _), place in places.items() if table == name])
+        for name in FX.TABLES
+    }
 
 
-def month_tables(tables: dict[str, DataFrame], period: str) -> dict[str, DataFrame]:
-    """The warehouse restricted to one month's facts, without the partition column."""
+def read_month(spark: SparkSession, root: str, period: str) -> dict[str, DataFrame]:
+    """The warehouse as it stood in ``period``: that month's facts, and the
+    neighbourhoods with the regions and figures valid then."""
+    places = published(spark, root)
     out = {}
-    for name, df in tables.items():
-        if name in FX.FACT_TABLES:
-            df = df.where(F.col(PERIOD_COLUMN) == period_partition(period)).drop(PERIOD_COLUMN)
-        out[name] = df
+    for name in FX.TABLES:
+        place = places[name, period if name in FX.FACT_TABLES else ""]
+        out[name] = spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(place).drop(PERIOD_COLUMN)
+    valid = spark.read.schema(_LOCALITY_MONTHS_SCHEMA).parquet(places[LOCALITY_MONTHS, period])
+    valid = valid.select(F.col("id_localidade").alias("_valid_id"))
+    out["dim_localidades"] = out["dim_localidades"].join(valid, F.col("id") == F.col("_valid_id"), "left_semi")
     return out
 
 
@@ -128,17 +165,19 @@ def cleaned_registry(spark: SparkSession, raw, root: str) -> DataFrame:
 
 def stage_month(spark: SparkSession, raw, period: str, cleaned: DataFrame, root: str) -> dict[str, DataFrame]:
     """Write the ten tables of ``period`` under ``root``, each made from the
-    stored ones before it: dimensions, then capacity, then the bridges."""
+    stored ones before it: dimensions, then capacity, then the bridges.  The registry
+    records behind the capacity rows are kept beside them."""
     staged: dict[str, DataFrame] = {}
 
     def stage(name: str, df: DataFrame) -> None:
-        write_table(df, f"{root}/{name}")
+        write_table(_with_period(name, df, period), f"{root}/{name}")
         staged[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     for name, df in FX.month_dimensions(spark, raw, period, cleaned).items():
         stage(name, df)
     capacity, services, accreditations = FX.FACT_TABLES
-    stage(capacity, FX.fact_capacity(cleaned, raw.beds, staged, period))
+    stage(MEMBERS, FX.capacity_members(cleaned, staged))
+    stage(capacity, FX.capacity_of_members(staged.pop(MEMBERS), raw.beds, period))
     stage(services, FX.fact_services(cleaned, raw.services, staged[capacity], staged))
     stage(accreditations, FX.fact_accreditations(cleaned, raw.accreditations, staged[capacity], staged))
     return staged
@@ -148,29 +187,44 @@ def _counts(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
     return [(name, tables[name].count()) for name in FX.TABLES]
 
 
-def warehouse_build(spark: SparkSession, raw, period: str, root: str, database: str | None = None) -> DataFrame:
+def _write_locality_months(localities: DataFrame, period: str, folder: str) -> str:
+    place = f"{folder}/{LOCALITY_MONTHS}"
+    write_table(localities.select(F.col("id").alias("id_localidade"), D.period_key(F.lit(period)).alias("id_tempo")), place)
+    return place
+
+
+def _arrived(raw, until: str | None):
+    """``raw`` with the bed lines written before ``until``, or all of them."""
+    return raw if until is None else replace(raw, beds=raw.beds.where(F.col("dt_atualizacao") < F.lit(until).cast("timestamp")))
+
+
+def warehouse_build(
+    spark: SparkSession, raw, period: str, root: str, database: str | None = None, until: str | None = None
+) -> DataFrame:
     """Build, check and write the ten tables of ``period`` under ``root``; with
-    ``database``, SQL can then select from them by name.
+    ``database``, SQL can then select from them by name.  With ``until``, only bed
+    lines written before that instant count, and :func:`count_late_beds` can add others.
 
-    Raises :class:`sanitas.operators.integrity.IntegrityError` and writes no
-    warehouse table when a key or required-column check fails."""
-    stored = read_parquet_or_none(spark, f"{root}/{FX.FACT_TABLES[0]}")
-    if stored is not None and not stored.where(F.col(PERIOD_COLUMN).cast("string") != period_partition(period)).isEmpty():
+    Raises :class:`sanitas.operators.integrity.IntegrityError` and leaves the published
+    tables as they are when a key or required-column check fails."""
+    others = [month for month in loaded_months(published(spark, root)) if month != period]
+    if others:
         raise ValueError(f"the warehouse at {root} holds other months; add {period} with warehouse_month_append")
-    stage = f"{root}/_staging/{period_partition(period)}"
-    cleaned = cleaned_registry(spark, raw, stage)
-    staged = stage_month(spark, raw, period, cleaned, stage)
+    folder = new_folder(root)
+    cleaned = cleaned_registry(spark, raw, folder)
+    staged = stage_month(spark, _arrived(raw, until), period, cleaned, folder)
     violations = I.blocking_violations(staged)
     if any(violations.values()):
         raise I.IntegrityError(f"warehouse for {period} not written: {violations}")
-    write_table(G.facility_rejects(cleaned, raw.localities), f"{root}/facility_rejects")
-    for name in FX.TABLES:
-        part = [PERIOD_COLUMN] if name in FX.FACT_TABLES else None
-        write_table(_with_period(name, staged[name], period), f"{root}/{name}", partition_by=part)
+    write_table(G.facility_rejects(cleaned, raw.localities), f"{folder}/facility_rejects")
+    places = {(name, ""): f"{folder}/{name}" for name in [*FX.DIMENSION_TABLES, "facility_rejects"]}
+    places |= {(name, period): f"{folder}/{name}" for name in [*FX.FACT_TABLES, MEMBERS]}
+    places[LOCALITY_MONTHS, period] = _write_locality_months(staged["dim_localidades"], period, folder)
+    places[COUNTED_UNTIL, period] = until or ""
+    publish(spark, root, places)
     if database:
         register_warehouse(spark, database, root)
-    final = month_tables(read_warehouse(spark, root), period)
-    return spark.createDataFrame(_counts(final), "table_name string, n_rows bigint")
+    return spark.createDataFrame(_counts(staged), "table_name string, n_rows bigint")
 
 
 def _compare_columns(name: str) -> list:
@@ -204,17 +258,26 @@ def _compare_key(name: str):
     return F.md5(F.to_json(F.array(*[c.cast("string") for c in _compare_columns(name)])))
 
 
-def warehouse_month_append(spark: SparkSession, raw, period: str, root: str) -> DataFrame:
+def warehouse_month_append(
+    spark: SparkSession, raw, period: str, root: str, database: str | None = None, until: str | None = None
+) -> DataFrame:
     """Merge ``period`` into the warehouse at ``root``: dimension rows are
     added only when no existing row has their id or equals them, facts of ``period`` are
-    replaced (other months untouched) and point at existing dimension ids."""
-    existing = read_warehouse(spark, root)
-    before = {name: existing[name].count() for name in FX.TABLES}
-    month_root = f"{root}/_months/{period_partition(period)}"
-    cleaned = cleaned_registry(spark, raw, month_root)
-    model = stage_month(spark, raw, period, cleaned, month_root)
+    replaced (other months untouched) and point at existing dimension ids.
+    ``database`` and ``until`` work as in :func:`warehouse_build`."""
+    existing, places = read_warehouse(spark, root), published(spark, root)
+    before = dict(_counts(existing))
+    folder = new_folder(root)
+    cleaned = cleaned_registry(spark, raw, f"{folder}/month")
+    model = stage_month(spark, _arrived(raw, until), period, cleaned, f"{folder}/month")
     id_maps: dict[str, DataFrame] = {}
-    added_rows: dict[str, DataFrame] = {}
+    staged: dict[str, DataFrame] = {}
+
+    def stage(name: str, df: DataFrame) -> None:
+        write_table(df, f"{folder}/{name}")
+        staged[name] = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        places[name, period if name in FX.FACT_TABLES else ""] = f"{folder}/{name}"
+
     for name in FX.DIMENSION_TABLES:
         old = existing[name].groupBy(_compare_key(name).alias("_k")).agg(F.min("id").alias("_old_id"))
         held = existing[name].select(F.col("id").alias("_held_id")).distinct()
@@ -226,43 +289,62 @@ def warehouse_month_append(spark: SparkSession, raw, period: str, root: str) ->
             .withColumn("_known_id", F.coalesce("_held_id", "_old_id"))
         )
         id_maps[name] = new.select(F.col("id").alias("_new_id"), F.coalesce("_known_id", "id").alias("_final_id"))
-        added_rows[name] = new.where(F.col("_known_id").isNull()).select(*model[name].columns)
-    facts = {}
+        stage(name, existing[name].unionByName(new.where(F.col("_known_id").isNull()).select(*model[name].columns)))
     for name in FX.FACT_TABLES:
         df = model[name]
         for col, dim in _FOREIGN[name].items():
             m = id_maps[dim].withColumnRenamed("_new_id", col)
             df = df.join(m, col, "left").withColumn(col, F.coalesce("_final_id", col)).drop("_final_id")
-        facts[name] = df.select(*model[name].columns)
-    staged_root = f"{root}/_staging/append-{period_partition(period)}"
-    for name, df in list(added_rows.items()) + list(facts.items()):
-        write_table(df, f"{staged_root}/{name}")
-    staged = {name: spark.read.parquet(f"{staged_root}/{name}") for name in FX.TABLES}
-    merged = {
-        name: (existing[name].unionByName(staged[name]) if name in FX.DIMENSION_TABLES else staged[name])
-        for name in FX.TABLES
-    }
-    violations = I.blocking_violations(merged)
+        stage(name, _with_period(name, df.select(*model[name].columns), period))
+    violations = I.blocking_violations({name: df.drop(PERIOD_COLUMN) for name, df in staged.items()})
     if any(violations.values()):
         raise I.IntegrityError(f"month {period} not appended: {violations}")
-    for name in FX.DIMENSION_TABLES:
-        write_table(staged[name], f"{root}/{name}", mode="append")
-    for name in FX.FACT_TABLES:
-        (
-            _with_period(name, staged[name], period)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD_COLUMN)
-            .parquet(f"{root}/{name}")
-        )
-    after = read_warehouse(spark, root)
-    rows = []
-    for name in FX.TABLES:
-        n_after = after[name].count()
-        rows.append((name, n_after, n_after - before[name]))
+    valid = id_maps["dim_localidades"].select(F.col("_final_id").alias("id")).distinct()
+    places[LOCALITY_MONTHS, period] = _write_locality_months(valid, period, folder)
+    places[MEMBERS, period] = f"{folder}/month/{MEMBERS}"
+    places[COUNTED_UNTIL, period] = until or ""
+    publish(spark, root, places)
+    if database:
+        register_warehouse(spark, database, root)
+    rows = [(name, n, n - before[name]) for name, n in _counts(read_warehouse(spark, root))]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_added bigint")
 
 
+def count_late_beds(spark: SparkSession, beds: DataFrame, root: str, until: str, database: str | None = None) -> list[str]:
+    """Add the bed lines that arrived since each loaded month was counted, up to
+    ``until``, to the published capacity fact, and return the months they touch.
+
+    Only the new lines are read: beds are sums, so their own sums are added to the
+    stored ones.  The instant up to which a month is counted changes over together with
+    its rows, so no line counts twice, whatever is repeated or stopped.  Ids stay.
+    Months built without an instant hold all lines and are passed over."""
+    places = published(spark, root)
+    since = {month: places[COUNTED_UNTIL, month] for month in loaded_months(places) if places[COUNTED_UNTIL, month]}
+    instant = F.col("dt_atualizacao")
+    new = F.lit(False)
+    for month, counted in since.items():
+        new = new | ((F.col("competencia") == month) & (instant >= F.lit(counted).cast("timestamp")))
+    lines = beds.where(new & (instant < F.lit(until).cast("timestamp")))
+    folder = new_folder(root)
+    write_table(lines.groupBy("competencia", "co_unidade").agg(F.sum("qt_exist").alias("leitos"), F.sum("qt_sus").alias("leitos_sus")), f"{folder}/late")
+    late = spark.read.parquet(f"{folder}/late")
+    touched = sorted(row.competencia for row in late.select("competencia").distinct().collect())
+    for month in touched:
+        members = spark.read.parquet(places[MEMBERS, month])
+        more = members.join(late.where(F.col("competencia") == month), "co_unidade").groupBy(FX.capacity_key(F.lit(month)).alias("id")).agg(
+            *[F.sum(F.col("_n") * F.col(c)).alias(f"_{c}") for c in ("leitos", "leitos_sus")])
+        fact = spark.read.schema(WAREHOUSE_SCHEMAS[CAPACITY]).parquet(places[CAPACITY, month])
+        sums = {c: F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise((F.coalesce(c, F.lit(0)) + F.col(f"_{c}")).cast("int"))
+                for c in ("leitos", "leitos_sus")}
+        places[CAPACITY, month] = f"{folder}/{CAPACITY}/{period_partition(month)}"
+        write_table(fact.join(more, "id", "left").withColumns(sums).select(*fact.columns), places[CAPACITY, month])
+    places |= {(COUNTED_UNTIL, month): max(until, counted) for month, counted in since.items()}
+    publish(spark, root, places)
+    if database:
+        register_warehouse(spark, database, root)
+    return touched
+
+
 DASHBOARD_TABLES = ["region_profile", "region_provider_profile", "region_provider_counts", "region_map_table"]
 
 
