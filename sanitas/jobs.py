@@ -458,7 +458,7 @@ def warehouse_late_refresh(spark: SparkSession, folder: str, cutoff: str = "2024
         "dim_localidades": D.dim_locality(raw.localities),
         "dim_estabelecimentos": D.dim_facility(cleaned),
     }))
-    store = monthly_capacity(spark, _root(spark, "warehouse_late_refresh", folder, fresh=True))
+    store = monthly_capacity(spark, _root(spark, "warehouse_late_refresh", folder) + "/capacity")
     early = raw.beds.where(F.col("dt_atualizacao") < F.lit(cutoff).cast("timestamp"))
     late = raw.beds.where(F.col("dt_atualizacao") >= F.lit(cutoff).cast("timestamp"))
     refresh_capacity(store, members, early, early)
@@ -517,6 +517,34 @@ def warehouse_month_append(spark: SparkSession, folder: str) -> DataFrame:
     return append(spark, raw, DEFAULT_PERIOD, root)
 
 
+def warehouse_monthly_cycle(spark: SparkSession, folder: str, months: tuple[str, ...] = ("2024/01", "2024/02", "2024/03")) -> DataFrame:
+    """Run a new warehouse through ``months``, late bed lines included."""
+    from sanitas.plans.cycle import monthly_cycle
+
+    root = _root(spark, "warehouse_monthly_cycle", folder, fresh=True)
+    return monthly_cycle(spark, _raw(spark, folder), months, root, "bi")
+
+
+def warehouse_rules_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the default period, adopt one suggested rule for each unmatched
+    spelling, and show which regions gain by it."""
+    from sanitas.plans.cycle import refresh_rules
+    from sanitas.plans.load import warehouse_build as build
+
+    raw, root = _raw(spark, folder), _root(spark, "warehouse_rules_refresh", folder, fresh=True)
+    build(spark, raw, DEFAULT_PERIOD, root)
+    suggested = G.suggest_alias_rules(_cleaned(raw), raw.localities)
+    adopted = suggested.groupBy("municipio_cod_correios", "from_value").agg(F.min("to_value").alias("to_value"))
+    return refresh_rules(spark, raw, adopted, DEFAULT_PERIOD, root)
+
+
+def warehouse_bed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.cycle import bed_reconciliation
+
+    raw = _raw(spark, folder)
+    return bed_reconciliation(raw.localities, raw.beds, _month(spark, folder).tables, DEFAULT_PERIOD)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse for the default period, then publish the four
     dashboard tables from the stored warehouse and the map documents."""

@@ -8,7 +8,8 @@ after a stop gives the same rows with the same ids.  Facts lie in a folder for e
 month, which is replaced without touching the others.
 
 Besides the ten tables a load keeps ``dim_localidades_meses``, the neighbourhood rows
-valid in each month, and the registry records behind each month's capacity rows.
+valid in each month, the registry records behind each month's capacity rows, and
+the correction rules that a build applied.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ CAPACITY = "fact_estabelecimentos_capacidades"
 LOCALITY_MONTHS = "dim_localidades_meses"
 MEMBERS = "capacity_members"
 COUNTED_UNTIL = "beds_counted_until"
+RULES = "regras_bairro"
 
 _S, _B, _I = T.StringType(), T.BooleanType(), T.IntegerType()
 
@@ -221,6 +223,8 @@ def warehouse_build(
     places |= {(name, period): f"{folder}/{name}" for name in [*FX.FACT_TABLES, MEMBERS]}
     places[LOCALITY_MONTHS, period] = _write_locality_months(staged["dim_localidades"], period, folder)
     places[COUNTED_UNTIL, period] = until or ""
+    places[RULES, ""] = f"{folder}/{RULES}"
+    write_table(raw.rules, places[RULES, ""])
     publish(spark, root, places)
     if database:
         register_warehouse(spark, database, root)
@@ -264,7 +268,8 @@ def warehouse_month_append(
     """Merge ``period`` into the warehouse at ``root``: dimension rows are
     added only when no existing row has their id or equals them, facts of ``period`` are
     replaced (other months untouched) and point at existing dimension ids.
-    ``database`` and ``until`` work as in :func:`warehouse_build`."""
+    ``database`` and ``until`` work as in :func:`warehouse_build`; with ``until``, months
+    loaded before are brought up to that instant too."""
     existing, places = read_warehouse(spark, root), published(spark, root)
     before = dict(_counts(existing))
     folder = new_folder(root)
@@ -303,6 +308,8 @@ def warehouse_month_append(
     places[LOCALITY_MONTHS, period] = _write_locality_months(valid, period, folder)
     places[MEMBERS, period] = f"{folder}/month/{MEMBERS}"
     places[COUNTED_UNTIL, period] = until or ""
+    if until:
+        places, _ = _with_late_beds(spark, raw.beds, places, folder, until)
     publish(spark, root, places)
     if database:
         register_warehouse(spark, database, root)
@@ -310,25 +317,18 @@ def warehouse_month_append(
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_added bigint")
 
 
-def count_late_beds(spark: SparkSession, beds: DataFrame, root: str, until: str, database: str | None = None) -> list[str]:
-    """Add the bed lines that arrived since each loaded month was counted, up to
-    ``until``, to the published capacity fact, and return the months they touch.
-
-    Only the new lines are read: beds are sums, so their own sums are added to the
-    stored ones.  The instant up to which a month is counted changes over together with
-    its rows, so no line counts twice, whatever is repeated or stopped.  Ids stay.
-    Months built without an instant hold all lines and are passed over."""
-    places = published(spark, root)
+def _with_late_beds(spark: SparkSession, beds: DataFrame, places: Places, folder: str, until: str) -> tuple[Places, list[str]]:
+    """The places of the capacity fact once the bed lines up to ``until`` are added, and the months they touch."""
     since = {month: places[COUNTED_UNTIL, month] for month in loaded_months(places) if places[COUNTED_UNTIL, month]}
-    instant = F.col("dt_atualizacao")
-    new = F.lit(False)
+    instant, new = F.col("dt_atualizacao"), F.lit(False)
     for month, counted in since.items():
         new = new | ((F.col("competencia") == month) & (instant >= F.lit(counted).cast("timestamp")))
     lines = beds.where(new & (instant < F.lit(until).cast("timestamp")))
-    folder = new_folder(root)
-    write_table(lines.groupBy("competencia", "co_unidade").agg(F.sum("qt_exist").alias("leitos"), F.sum("qt_sus").alias("leitos_sus")), f"{folder}/late")
-    late = spark.read.parquet(f"{folder}/late")
-    touched = sorted(row.competencia for row in late.select("competencia").distinct().collect())
+    write_table(
+        lines.groupBy("competencia", "co_unidade").agg(F.sum("qt_exist").alias("leitos"), F.sum("qt_sus").alias("leitos_sus")),
+        f"{folder}/late_beds")
+    late = spark.read.parquet(f"{folder}/late_beds")
+    touched, places = sorted(row.competencia for row in late.select("competencia").distinct().collect()), dict(places)
     for month in touched:
         members = spark.read.parquet(places[MEMBERS, month])
         more = members.join(late.where(F.col("competencia") == month), "co_unidade").groupBy(FX.capacity_key(F.lit(month)).alias("id")).agg(
@@ -336,9 +336,20 @@ def count_late_beds(spark: SparkSession, beds: DataFrame, root: str, until: str,
         fact = spark.read.schema(WAREHOUSE_SCHEMAS[CAPACITY]).parquet(places[CAPACITY, month])
         sums = {c: F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise((F.coalesce(c, F.lit(0)) + F.col(f"_{c}")).cast("int"))
                 for c in ("leitos", "leitos_sus")}
-        places[CAPACITY, month] = f"{folder}/{CAPACITY}/{period_partition(month)}"
+        places[CAPACITY, month] = f"{folder}/late/{period_partition(month)}"
         write_table(fact.join(more, "id", "left").withColumns(sums).select(*fact.columns), places[CAPACITY, month])
-    places |= {(COUNTED_UNTIL, month): max(until, counted) for month, counted in since.items()}
+    return places | {(COUNTED_UNTIL, month): max(until, counted) for month, counted in since.items()}, touched
+
+
+def count_late_beds(spark: SparkSession, beds: DataFrame, root: str, until: str, database: str | None = None) -> list[str]:
+    """Add the bed lines that arrived since each loaded month was counted, up to
+    ``until``, to the published capacity fact, and return the months they touch.
+
+    Only the new lines are read: beds are sums, so their own sums are added to the
+    stored ones.  The instant up to which a month is counted changes over together with
+    its rows, so no line counts twice, whatever is repeated or stopped.  Ids stay.
+    Months built without an instant hold all lines and are passed over."""
+    places, touched = _with_late_beds(spark, beds, published(spark, root), new_folder(root), until)
     publish(spark, root, places)
     if database:
         register_warehouse(spark, database, root)
