@@ -490,6 +490,19 @@ def facility_accessibility_distance(spark: SparkSession, folder: str) -> DataFra
     return distance(*[read_raw(spark, t, folder) for t in ("estabelecimentos", "localidades", "bairros_coordenadas")])
 
 
+def neighbourhood_bed_access(spark: SparkSession, folder: str, km: float = 10.0) -> DataFrame:
+    from sanitas.plans.reach import neighbourhood_bed_access as access
+
+    tables = ("estabelecimentos", "rl_estab_complementar", "localidades", "bairros_coordenadas")
+    return access(*[read_raw(spark, t, folder) for t in tables], DEFAULT_PERIOD, km)
+
+
+def new_facility_sites(spark: SparkSession, folder: str, kind: str = "PRONTO ATENDIMENTO", km: float = 3.0) -> DataFrame:
+    from sanitas.plans.reach import new_facility_sites as sites
+
+    return sites(*[read_raw(spark, t, folder) for t in ("estabelecimentos", "localidades", "bairros_coordenadas")], kind, km)
+
+
 def region_access_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Store the placed facilities and distances, then the indicators made of them."""
     from sanitas.plans.access import region_access_indicators as indicators
