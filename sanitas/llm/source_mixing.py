@@ -90,19 +90,21 @@ def fair_queue_mix(
     ``budget_share`` is the budget as a multiple of all words.  Documents are
     taken whole, so a source misses its target by about one document at most.
     The shuffled order is a hash of ``doc_id`` and ``seed``, so reruns agree.  Texts
-    without words are taken at no cost.  Null is a source of its own.  Other
-    columns are ignored; an empty table gives an empty result.
+    without words are taken at no cost; a source of such texts has target 0.  Null is
+    a source of its own.  Rows that share a ``doc_id`` are documents of their own.
+    Other columns are ignored; an empty table gives an empty result.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(sizes, "sizes")
     totals = sizes.agg(F.count("*").alias("n"), F.sum("size").alias("words")).first()
     buckets = max(1, -(-totals["n"] // bucket_rows))
     budget = int((totals["words"] or 0) * budget_share)
     shuffled = sizes.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn(
         "queue_bucket", F.shiftrightunsigned("draw", 1) % buckets
     )
-    queued = _running_total(shuffled, ["source"], "queue_bucket", ["draw", "doc_id"], "size", "queued")
+    queued = _running_total(shuffled, ["source"], "queue_bucket", ["draw", "doc_id", "row"], "size", "queued")
     targets = source_targets(sizes, budget_share, max_repeats).withColumnRenamed("source", "of_source")
-    finish = (F.col("queued") + F.col("turn") * F.col("source_size")) / F.col("target")
+    finish = F.try_divide(F.col("queued") + F.col("turn") * F.col("source_size"), F.col("target"))
     copies = (
         queued.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
@@ -113,23 +115,25 @@ def fair_queue_mix(
         )
         .drop("of_source", "queued", "queue_bucket")
     )
-    served = _running_total(copies, [], "time_bucket", ["finish", "turn", "draw", "doc_id"], "size", "served")
+    served = _running_total(copies, [], "time_bucket", ["finish", "turn", "draw", "doc_id", "row"], "size", "served")
     inside = (F.col("size") == 0) | (F.col("served") <= budget)
-    return served.groupBy("doc_id").agg(
+    return served.groupBy("doc_id", "row").agg(
         F.first("size").alias("size"),
         F.first("source_size").alias("source_size"),
         F.first("target").alias("target"),
         F.count_if(inside).alias("copies"),
         F.coalesce(F.sum(F.when(inside, F.col("size"))), F.lit(0)).alias("taken"),
         F.min(F.when(inside, F.col("finish"))).alias("virtual_finish"),
-    )
+    ).drop("row")
 
 
 def mix_sources(docs: DataFrame, copies_as: str = "copies", **options) -> DataFrame:
     """The documents with words that the mix of :func:`fair_queue_mix` takes, with all
-    their columns and how many copies it takes of each."""
+    their columns and how many copies it takes of each.  Rows that share a ``doc_id``
+    are all taken as often as the one taken most."""
     copies = fresh_name(copies_as, docs.columns)
-    taken = stored(fair_queue_mix(docs, **options).where("taken > 0").select("doc_id", F.col("copies").alias(copies)), "taken")
+    taken = fair_queue_mix(docs, **options).where("taken > 0").groupBy("doc_id").agg(F.max("copies").alias(copies))
+    taken = stored(taken, "taken")
     return docs.join(taken.hint("merge"), "doc_id").select(*docs.columns, copies)
 
 
