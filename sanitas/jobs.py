@@ -85,6 +85,13 @@ def suggest_alias_rules(spark: SparkSession, folder: str) -> DataFrame:
     return G.suggest_alias_rules(_cleaned(raw), raw.localities)
 
 
+def neighbourhood_match_model(spark: SparkSession, folder: str) -> DataFrame:
+    from sanitas.plans.spelling_model import neighbourhood_match_model as propose
+
+    raw = _raw(spark, folder)
+    return propose(raw.rules, raw.localities, G.unmatched_neighbourhoods(_cleaned(raw), raw.localities))
+
+
 def impute_neighbourhood_from_postcode(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return G.impute_neighbourhood_from_postcode(_cleaned(raw), raw.localities)
