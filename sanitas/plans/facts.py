@@ -25,6 +25,7 @@ from sanitas.functions.keys import stable_key
 from sanitas.functions.text import flag_true, non_blank
 from sanitas.operators.scope import MUNICIPALITY
 from sanitas.plans import dimensions as D
+from sanitas.sources.store import stored_copy
 
 SERVICE_FLAGS = ["ambulatorial_sus", "ambulatorial", "hospitalar_sus", "hospitalar"]
 
@@ -242,6 +243,9 @@ def build_month(spark: SparkSession, raw, period: str, cleaned: DataFrame | None
         # the shared checkpoint folder instead of recomputing it per consumer.
         cleaned = cleanse(raw.facilities, raw.localities, raw.rules).checkpoint()
     dims = month_dimensions(spark, raw, period, cleaned)
+    for name in ("dim_tipos_estabelecimentos", "dim_tipos_prestadores"):
+        # A few rows that most of the registry refers to: stored, they are small enough to broadcast.
+        dims[name] = stored_copy(dims[name], name)
     capacity = fact_capacity(cleaned, raw.beds, dims, period)
     tables = dict(dims)
     tables["fact_estabelecimentos_capacidades"] = capacity

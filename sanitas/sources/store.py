@@ -43,6 +43,21 @@ def shared_scratch(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{PACKAGE_DIR}-{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to shared storage and read back.  Its size is then known, so
+    Spark broadcasts it where that pays, and a lost executor costs no recomputation."""
+    path = shared_scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """``df`` stored at ``path`` in buckets of ``key``, under the catalog name ``table``: joins and
+    groupings by ``key`` then read it without a shuffle, however often they run."""
+    df.write.bucketBy(buckets, key).sortBy(key).mode("overwrite").option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -1,8 +1,11 @@
 """Physical plans: no row-at-a-time Python, no Cartesian products, bed
 filters pushed into the scan, partial aggregation before bed shuffles."""
 
+from fixture_data import raw_inputs
 from sanitas import jobs
 from sanitas.plans import beds as B
+from sanitas.plans.cycle import with_details_by_unit
+from sanitas.plans.facts import build_month, service_links
 from sanitas.sources.raw import read_raw
 
 
@@ -36,3 +39,24 @@ def test_latest_counts_aggregate_before_the_shuffle(spark, data_root):
 def test_small_lists_are_broadcast_to_the_registry(spark, data_root):
     plan = _plan(jobs.registry_cleanse(spark, f"{data_root}/sf0.01"))
     assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
+def test_provider_types_are_broadcast_to_the_fact(spark, data_root):
+    plan = _plan(jobs.region_provider_counts(spark, f"{data_root}/sf0.001"))
+    joins = [line for line in plan.splitlines() if "Join [id_tipo_prestador" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_details_in_buckets_are_not_shuffled(spark, scratch):
+    raw = raw_inputs(spark)
+    month = build_month(spark, raw, "2024/03")
+    stored = with_details_by_unit(raw, "buckets", scratch, buckets=4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = [service_links(month.cleaned, lines, month["fact_estabelecimentos_capacidades"], month.tables) for lines in (raw.services, stored.services)]
+        plain, bucketed = [_plan(link).count("Exchange hashpartitioning(co_unidade") for link in links]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert bucketed < plain
+    assert sorted(map(tuple, links[0].collect()), key=str) == sorted(map(tuple, links[1].collect()), key=str)
