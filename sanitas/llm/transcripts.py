@@ -25,30 +25,35 @@ MARKERS = {
     "assistant": ("assistant", "ai", "bot", "answer", "a", "agent", "response"),
 }
 _KINDS = ("none", *ROLES, "name")
-_MARKED = re.compile(r"\s*[#*<\[|]*\s*([^\W\d_][\w ]{0,20}?)\s*[\]>|*]*\s*:[*]*\s*(.*)", re.DOTALL)
+_MARKED = re.compile(r" {0,2}[#*<\[|]* ?([^\W\d_][\w ]{0,20}?)\s*[\]>|*]*\s*:[*]*[ \t]?(.*)", re.DOTALL)
 _ROLE_OF = {name: role for role, names in MARKERS.items() for name in names}
 
 
 class Line(NamedTuple):
+    """A non-blank line: as it stands, without its marker, and the blank lines before it."""
+
     text: str
+    said: str
     marker: int
     gap: bool
     shape: int
+    blank: tuple[str, ...]
 
 
 def read_lines(transcript: str | None) -> list[Line]:
-    """Non-blank lines without their markers.  ``shape`` tells questions and long lines apart."""
-    lines, gap = [], True
-    for raw in (transcript or "").splitlines():
+    """Non-blank lines.  ``shape`` tells questions and long lines apart."""
+    lines, blank = [], []
+    for raw in re.split(r"\r?\n", transcript or ""):
         if not raw.strip():
-            gap = True
+            blank.append(raw)
             continue
         marked = _MARKED.fullmatch(raw)
         role = _ROLE_OF.get(marked[1].lower()) if marked else None
         known = _KINDS.index(role) if role else _KINDS.index("name") if marked and len(marked[1].split()) < 3 else 0
-        text = marked[2] if marked and role else raw.strip()
-        lines.append(Line(text, known, gap, 2 * (len(text) > 200) + text.rstrip().endswith("?")))
-        gap = False
+        said = marked[2] if role else raw
+        shape = 2 * (len(said) > 200) + said.rstrip().endswith("?")
+        lines.append(Line(raw, said, known, bool(blank) or not lines, shape, tuple(blank)))
+        blank = []
     return lines
 
 
@@ -116,18 +121,24 @@ def viterbi(lines: list[Line], model: RoleModel) -> list[str]:
 
 
 def turns(lines: list[Line], roles: list[str]) -> list[tuple[str, str]]:
-    """(role, text) of each turn; a marker opens a new turn even if the role stays."""
+    """(role, text) of each turn; a marker of the role opens a new turn even if the role
+    stays.  Within a turn the text keeps its indentation and blank lines, and what
+    looks like the marker of another role is text."""
     found: list[tuple[str, list[str]]] = []
     for line, role in zip(lines, roles):
-        if not found or found[-1][0] != role or 0 < line.marker < _KINDS.index("name"):
-            found.append((role, []))
-        found[-1][1].append(line.text)
+        announced = line.marker == _KINDS.index(role)
+        if announced or not found or found[-1][0] != role:
+            found.append((role, [line.said if announced else line.text]))
+        else:
+            found[-1][1].extend([*line.blank, line.text])
     return [(role, "\n".join(texts)) for role, texts in found]
 
 
 def render(dialogue: list[tuple[str, str]]) -> str:
-    """Turns in one canonical form."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in dialogue)
+    """Turns in one canonical form.  A backslash goes into every ``<|`` that a text holds,
+    so no text can pass for the mark of a turn; taking one out gives the text back."""
+    escaped = [(role, re.sub(r"<(\\*)\|", r"<\1\\|", text)) for role, text in dialogue]
+    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in escaped)
 
 
 FORMATTED = "conv_id long, roles array<string>, texts array<string>, line_roles array<string>, formatted string"
