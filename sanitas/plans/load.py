@@ -79,6 +79,11 @@ def period_partition(period: str) -> str:
     return period.replace("/", "")
 
 
+def _month_column(name: str) -> str:
+    """The column by which the table ``name`` is divided into months."""
+    return PERIOD_COLUMN if name in FX.FACT_TABLES and name != CAPACITY else "id_tempo"
+
+
 def create_warehouse(spark: SparkSession, database: str, root: str) -> DataFrame:
     """Create the namespace and its ten typed, empty tables where absent;
     existing tables and their rows are left as they are."""
@@ -87,7 +92,7 @@ def create_warehouse(spark: SparkSession, database: str, root: str) -> DataFrame
         cols = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields
         )
-        part = f" PARTITIONED BY ({PERIOD_COLUMN})" if name in FX.FACT_TABLES else ""
+        part = f" PARTITIONED BY ({_month_column(name)})" if name in FX.FACT_TABLES else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet{part} LOCATION '{root}/{name}'"
         )
@@ -119,7 +124,7 @@ def register_warehouse(spark: SparkSession, database: str, root: str) -> None:
         if name in FX.DIMENSION_TABLES:
             name_table(spark, table, _columns(schema), places[name, ""])
             continue
-        by = PERIOD_COLUMN if name in FX.FACT_TABLES and name != CAPACITY else "id_tempo"
+        by = _month_column(name)
         value = period_partition if by == PERIOD_COLUMN else ids.get
         held = {value(month): places[name, month] for month in ids}
         name_months(spark, table, _columns(schema), by, held, f"{root}/{name}")

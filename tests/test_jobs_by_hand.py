@@ -130,3 +130,88 @@ def test_rejected_rows_are_counted_by_reason(spark, folder):
     found = {(r.table_name, r.reason): r.n_rows for r in jobs.raw_ingest_validation(spark, folder).collect()}
     assert all(n > 0 for n in found.values())
     assert not any(table == "estabelecimentos_habilitacoes" for table, _ in found)
+
+
+def test_bed_lines(spark, folder):
+    # Unit 1 sent 10 and 5 beds for one code at the same instant: the larger line counts as the latest.
+    assert set(_rows(jobs.latest_bed_counts(spark, folder).select("co_unidade", "competencia", "qt_exist", "qt_sus"))) == {
+        (unit(1), "2024/03", 10, 6), (unit(3), "2024/03", 4, None), (unit(1), "2024/02", 99, 99), (unit(2), "2024/02", 7, 7)}
+    assert set(_rows(jobs.bed_trend_by_month(spark, folder))) == {("999001", "2024/02", 2, 2, 106, 106), ("999001", "2024/03", 2, 2, 14, 6)}
+    assert set(_rows(jobs.bed_month_over_month_change(spark, folder))) == {
+        (unit(1), "2024/02", 99, None, None), (unit(1), "2024/03", 10, 99, -89), (unit(2), "2024/02", 7, None, None), (unit(3), "2024/03", 4, None, None)}
+    assert sorted(r.qt_exist for r in jobs.bed_rows(spark, folder).collect()) == [5, 10]
+    assert _rows(jobs.bed_totals(spark, folder)) == [(unit(1), 15, 6, "2024/03")]
+
+
+def test_late_lines_are_counted_after_the_grace_period(spark):
+    # March ends on the first of April; 30 days later is the first of May.
+    times = [datetime(2024, 5, 1), datetime(2024, 5, 1, 0, 0, 1), datetime(2024, 3, 2)]
+    lines = spark.createDataFrame([(unit(1), "2024/03", "01", "1", 1, 0, at) for at in times], BEDS)
+    assert _rows(B.late_bed_rows(lines, 30)) == [("2024/03", 3, 1, pytest.approx(1 / 3))]
+
+
+def test_registry_inspection(spark, folder):
+    from sanitas.plans import registry
+
+    assert set(_rows(jobs.unmatched_neighbourhoods(spark, folder))) == {(MUN, "CITY", 1, 1), (MUN, "Gma", 1, 1), (MUN, None, 1, 1)}
+    assert _rows(jobs.service_description_conflicts(spark, folder)) == [("S2", 2, 2)]
+    first, newer = FACILITY_ROWS[0], FACILITY_ROWS[0][:-1] + (datetime(2024, 2, 1),)
+    rows = spark.createDataFrame([*FACILITY_ROWS, first, newer], FACILITIES)
+    assert _rows(registry.duplicate_facility_records(rows)) == [(unit(1), 3, 2, 2)]
+    lines = spark.createDataFrame([(unit(77), "2024/03", "01", "1", 1, 0, None)] * 2 + [(unit(1), "2024/03", "01", "1", 1, 0, None)], BEDS)
+    assert _rows(registry.orphan_detail_rows(rows, {"beds": lines})) == [("beds", unit(77), 2)]
+
+
+def test_month_indicators(spark, folder):
+    north, south = (MUN, "North", "Norte"), (MUN, "South", "Sul")
+    assert set(_rows(jobs.region_bed_supply(spark, folder))) == {(*north, 3, 19, 6, 400, 47.5), (*south, 0, 0, 0, 50, 0.0)}
+    assert _rows(jobs.region_public_service_share(spark, folder)) == [(*north, 3, 1, pytest.approx(1 / 3), pytest.approx(6 / 19))]
+    assert _rows(jobs.provider_type_share_by_region(spark, folder)) == [(*north, "Public", 3, 1.0)]
+    density = {r.bairro_nome: tuple(r)[2:] for r in jobs.neighbourhood_facility_density(spark, folder).collect()}
+    assert density == {"Alfa": (2, 20.0, 200.0), "Béta": (1, pytest.approx(10 / 3), pytest.approx(100 / 3)), "Gama": (0, 0.0, 0.0)}
+    assert set(_rows(jobs.region_capacity_history(spark, folder))) == {
+        ("2024/02", *north, 3, 106, 106, None), ("2024/03", *north, 3, 14, 6, -92)}
+
+
+def test_rejected_rows_are_set_apart_with_reasons(spark, scratch):
+    from sanitas.plans.ingest import raw_ingest_validation
+
+    good = (unit(1), "2024/03", "01", "1", 4, 2, None)
+    bad = [(unit(1), "2024-03", "01", "1", 4, 2, None), ("12", "2024/03", "01", "1", -1, 2, None)]
+    table = "rl_estab_complementar"
+    counts = raw_ingest_validation({table: spark.createDataFrame([good, good, *bad], BEDS)}, f"{scratch}/bad", f"{scratch}/good")
+    assert {r.reason: r.n_rows for r in counts.collect()} == {"period": 1, "unit_code": 1, "negative": 1, "public_over_total": 1}
+    assert _rows(spark.read.parquet(f"{scratch}/good/{table}")) == [good, good]
+    apart = {r.competencia: sorted(r.reasons) for r in spark.read.parquet(f"{scratch}/bad/{table}").collect()}
+    assert apart == {"2024-03": ["period"], "2024/03": ["negative", "public_over_total", "unit_code"]}
+
+
+def test_map_documents_become_tables(spark, scratch):
+    from sanitas.plans.maps import region_map_build
+
+    documents = spark.createDataFrame([("map.json", MUN, _map(), None), ("cut.json", MUN, _map()[:80], None)], TOPOLOGIES)
+    # Each square has four corners, and its first one again at the end.
+    assert set(_rows(region_map_build(spark, documents, scratch))) == {("map.json", True, 2, 2, 10), ("cut.json", False, 0, 0, 0)}
+    assert [r.arquivo for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["cut.json"]
+    assert {r.regiao_nome for r in spark.read.parquet(f"{scratch}/regions").collect()} == {"North", "Harbour"}
+
+
+def test_created_tables_are_filled_by_a_build(spark, scratch):
+    from sanitas.operators.topology import parse_documents, regions
+    from sanitas.plans import load
+
+    created = load.create_warehouse(spark, "filled", f"{scratch}/empty")
+    assert {r.table_name for r in created.collect()} == set(load.WAREHOUSE_SCHEMAS)
+    assert all(spark.table(f"filled.{name}").count() == 0 for name in load.WAREHOUSE_SCHEMAS)
+    counts = load.warehouse_build(spark, raw_inputs(spark), "2024/03", f"{scratch}/full", database="filled")
+    load.create_warehouse(spark, "filled", f"{scratch}/empty")
+    assert all(spark.table(f"filled.{r.table_name}").count() == r.n_rows for r in counts.collect())
+
+    maps = regions(parse_documents(spark.createDataFrame([("map.json", MUN, _map(), None)], TOPOLOGIES)))
+    written = load.dashboard_refresh(spark, load.read_month(spark, f"{scratch}/full", "2024/03"), maps, f"{scratch}/board")
+    assert dict(_rows(written)) == {"region_profile": 2, "region_provider_profile": 1, "region_provider_counts": 1, "region_map_table": 2}
+    board = load.read_dashboard(spark, f"{scratch}/board")
+    assert _rows(board["region_provider_counts"]) == [(MUN, "North", "Norte", "Public", 3)]
+    # Alfa, twice, and Béta, once, hold the three capacity rows.
+    assert _rows(board["region_provider_profile"]) == [
+        (MUN, "North", "Norte", "Public", Decimal("50.00"), 500, pytest.approx(8 / 3), pytest.approx(500 * 8 / 3), 3)]
