@@ -23,61 +23,72 @@ from sanitas.llm.tables import read_table
 DIMENSIONS = 1024
 EXAMPLES_PER_LANGUAGE = 2_000
 UNDETERMINED = "und"
-_SYMBOLS = 101
+_POINTS = 0x110000
 _PART = 1 << 20
 _CELLS = 1 << 23
 
 
 @cache
 def _symbol_table() -> np.ndarray:
-    """Symbol of each code point: 0 for what is no letter, else 1 + lower-case code point modulo 100."""
-    letters = [ord(c.lower()[0]) % (_SYMBOLS - 1) + 1 if c.isalpha() else 0 for c in map(chr, range(0x110000))]
-    return np.array(letters, np.int32)
+    """Symbol of each code point: 0 for what is no letter, else its lower-case code point."""
+    return np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(_POINTS))], np.int32)
 
 
-@cache
-def _letter_vectors() -> np.ndarray:
-    bits = mix64(np.arange(_SYMBOLS * DIMENSIONS, dtype=np.uint64), 61) >> np.uint64(63)
-    return (bits.astype(np.float32) * 2 - 1).reshape(_SYMBOLS, DIMENSIONS)
+def _letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """The random vector of each letter, the same in every process."""
+    cells = letters.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + np.arange(DIMENSIONS, dtype=np.uint64)
+    return (mix64(cells, 61) >> np.uint64(63)).astype(np.float32) * 2 - 1
 
 
-def _triple_vectors(codes: np.ndarray) -> np.ndarray:
-    letters = _letter_vectors()
-    first, middle, last = codes // _SYMBOLS**2, codes // _SYMBOLS % _SYMBOLS, codes % _SYMBOLS
+def _triple_vectors(codes: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+    size = len(alphabet)
+    used, places = np.unique(np.stack([codes // size**2, codes // size % size, codes % size]), return_inverse=True)
+    letters, (first, middle, last) = _letter_vectors(alphabet[used]), places.reshape(3, -1)
     return np.roll(letters, 2, axis=1)[first] * np.roll(letters, 1, axis=1)[middle] * letters[last]
 
 
-def _triples(text: str) -> np.ndarray:
-    """Codes of the triples around each letter but the outermost characters; all non-letters read alike."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = _symbol_table()[points]
-    codes = (symbols[:-2] * _SYMBOLS + symbols[1:-1]) * _SYMBOLS + symbols[2:]
-    return codes[symbols[1:-1] > 0]
+def _triples(texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Numbers of the triples around each letter of the texts but the outermost characters,
+    the code of each number, and the letters that codes are made of.  All non-letters read alike."""
+    seen = np.zeros(_POINTS, bool)
+    for symbols in texts:
+        seen[symbols] = True
+    alphabet = np.flatnonzero(seen)
+    size, rank, codes = len(alphabet), np.zeros(_POINTS, np.int64), []
+    rank[alphabet] = np.arange(size)
+    for symbols in texts:
+        places = rank[symbols]
+        codes.append(((places[:-2] * size + places[1:-1]) * size + places[2:])[symbols[1:-1] > 0])
+    if size**3 > 2 * _CELLS:
+        known = np.unique(np.concatenate(codes))
+        return [np.searchsorted(known, part) for part in codes], known, alphabet
+    held = np.zeros(size**3, bool)
+    for part in codes:
+        held[part] = True
+    known, numbers = np.flatnonzero(held), np.zeros(size**3, np.int32)
+    numbers[known] = np.arange(len(known))
+    return [numbers[part] for part in codes], known, alphabet
 
 
 def bundles(texts: list[str | None]) -> np.ndarray:
     """The summed triple vectors of each text, one row per text; zeros without letters."""
     result = np.zeros((len(texts), DIMENSIONS), np.float32)
-    owners, codes = [], []
+    owners, parts = [], []
     for number, text in enumerate(texts):
         padded = f" {text or ''} "
         for start in range(0, len(padded) - 2, _PART):
-            codes.append(_triples(padded[start : start + _PART + 2]))
+            points = np.frombuffer(padded[start : start + _PART + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
+            parts.append(_symbol_table()[points])
             owners.append(number)
-    if not codes:
+    if not parts:
         return result
-    seen = np.zeros(_SYMBOLS**3, bool)
-    for part in codes:
-        seen[part] = True
-    known = np.flatnonzero(seen)
-    places = np.zeros(_SYMBOLS**3, np.int32)
-    places[known] = np.arange(len(known))
+    triples, known, alphabet = _triples(parts)
     rows = max(1, _CELLS // max(len(known), 1))
-    for first in range(0, len(codes), rows):
-        counts = np.stack([np.bincount(places[part], minlength=len(known)) for part in codes[first : first + rows]])
+    for first in range(0, len(triples), rows):
+        counts = np.stack([np.bincount(part, minlength=len(known)) for part in triples[first : first + rows]])
         counts = counts.astype(np.float32)
         for begin in range(0, len(known), 8192):
-            part = counts[:, begin : begin + 8192] @ _triple_vectors(known[begin : begin + 8192])
+            part = counts[:, begin : begin + 8192] @ _triple_vectors(known[begin : begin + 8192], alphabet)
             np.add.at(result, owners[first : first + rows], part)
     return result
 
