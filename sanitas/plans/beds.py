@@ -118,6 +118,18 @@ def bed_totals_by_facility(facilities: DataFrame, beds: DataFrame, localities: D
     )
 
 
+def store_for_lookups(beds: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """A copy of the bed lines, at a ``path`` not yet in use, that answers questions about single units fast.
+
+    Lines are sorted by unit, and every row group has a Bloom filter of its units, so
+    :func:`bed_rows` and :func:`bed_totals` skip nearly all of the table.  Month and time are part
+    of the order, which spreads a unit with a large share of the lines over many files."""
+    order = ["co_unidade", "competencia", "dt_atualizacao"]
+    ranged = beds.repartitionByRange(files, *order) if files else beds.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order).write.option("parquet.bloom.filter.enabled#co_unidade", "true").parquet(path)
+    return beds.sparkSession.read.schema(beds.schema).parquet(path)
+
+
 def approx_units_per_month(beds: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct units per well-formed month."""
     return well_formed(beds).groupBy("competencia").agg(

@@ -52,9 +52,15 @@ def stored_copy(df: DataFrame, name: str) -> DataFrame:
 
 
 def stored_in_buckets(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
-    """``df`` stored at ``path`` in buckets of ``key``, under the catalog name ``table``: joins and
-    groupings by ``key`` then read it without a shuffle, however often they run."""
-    df.write.bucketBy(buckets, key).sortBy(key).mode("overwrite").option("path", path).saveAsTable(table)
+    """``df`` stored at ``path``, not yet in use, in buckets of ``key`` under the catalog name
+    ``table``: joins and groupings by ``key`` then read it without a shuffle, however often
+    they run.  A name for files elsewhere is taken over; the files stay."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a table that the catalog itself owns")
+        spark.sql(f"DROP TABLE {table}")
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
     return df.sparkSession.table(table)
 
 

@@ -60,3 +60,15 @@ def test_details_in_buckets_are_not_shuffled(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert bucketed < plain
     assert sorted(map(tuple, links[0].collect()), key=str) == sorted(map(tuple, links[1].collect()), key=str)
+
+
+def test_single_units_are_looked_up_without_reading_the_table(spark, data_root, scratch):
+    beds = read_raw(spark, "rl_estab_complementar", f"{data_root}/sf0.01")
+    stored = B.store_for_lookups(beds, f"{scratch}/beds", files=16)
+    asked = beds.where("competencia = '2024/03'").orderBy("dt_atualizacao").first().co_unidade
+    found = B.bed_rows(stored, asked, "2024/03")
+    rows = found.collect()
+    assert sorted(map(str, rows)) == sorted(map(str, B.bed_rows(beds, asked, "2024/03").collect())) != []
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    read = scan.metrics().apply("numOutputRows").value()
+    assert len(rows) <= read < beds.count() / 8
