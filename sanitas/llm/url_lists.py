@@ -54,7 +54,8 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     An entry covers its domain and all hosts below it, from ``valid_from`` up to but not
     including ``valid_to``.  Captures without host or fetch time match nothing and are
     allowed.  Rows that repeat a ``page_id``, URL and time are judged once each.
-    Other columns are ignored.
+    Other columns are ignored.  Without events everything is allowed; without
+    captures the result is empty.
     """
     seen = captures.select("page_id", "url", "fetched_at", host(F.col("url")).alias("host"))
     visits = seen.select("host", "fetched_at").dropna().distinct()
