@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanitas.llm.tables import read_table, stored
+from sanitas.llm.tables import stored
 
 RUNS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -204,19 +204,15 @@ def spelling_forms(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def typed_words(docs: DataFrame, slip_every: int = 31, min_letters: int = MIN_LETTERS) -> DataFrame:
-    """``word`` and its count ``n`` over the whole texts of ``docs``, as hasty typists would
-    leave them: one run of letters in ``slip_every``, told by a hash, lacks a letter."""
+def letter_runs(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
+    """``doc_id`` and ``word`` for every run of ``min_letters`` letters or more in the whole texts of
+    ``docs``, with A-Z in lower case."""
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(RUNS), F.lit(0))).alias("run"))
-    runs = runs.where(F.length("run") >= min_letters).select("doc_id", F.translate("run", UPPER, LOWER).alias("run"))
-    draw = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("run")))
-    place = (F.col("draw") % F.length("run")).cast("int")
-    shorter = F.concat(F.substring("run", F.lit(1), place), F.substring("run", place + 2, F.length("run")))
-    typed = runs.withColumn("draw", draw).select(F.when(F.col("draw") % slip_every == 0, shorter).otherwise(F.col("run")).alias("word"))
-    return typed.where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n"))
-
-
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Spelling variants among the words of the documents of ``folder`` that occur at least twice."""
-    words = typed_words(read_table(spark, folder, "documents")).where(F.col("n") >= MIN_COUNT)
-    return spelling_forms(stored(words, "words"))
+    return runs.where(F.length("run") >= min_letters).select("doc_id", F.translate("run", UPPER, LOWER).alias("word"))
+
+
+def spelling_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
+    """:func:`spelling_forms` of the words that occur ``min_count`` times or more in ``words``, a row
+    for each occurrence.  Shorter words are left out, as many of them are near by chance."""
+    counts = words.where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n"))
+    return spelling_forms(stored(counts.where(F.col("n") >= min_count), "words"))

@@ -2,7 +2,6 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import pytest
@@ -56,19 +55,19 @@ def test_forms_of_whole_texts(spark):
         words += [edited(rng, rng.choice(base)) for _ in range(60)]
         rows.append((i, "s", " 1,".join(words)))
     rows += [(90, "s", None), (91, None, ""), (92, "s", "short 123"), (93, "s", base[0] * 4_000)]
+    # A chain: the rarest word leads to the commonest by way of the middle one.
+    rows += [(94, "s", "aaaaaaaaa " * 2_000 + "aaaaaaaab " * 150 + "aaaaaaabb " * 10)]
     counts = Counter()
-    for i, _, text in rows:
+    for _, _, text in rows:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = "".join(c.lower() if "A" <= c <= "Z" else c for c in run)
-            h = zlib.crc32(f"{i}:{run}".encode())
-            counts[run[:h % len(run)] + run[h % len(run) + 1:] if h % 31 == 0 else run] += 1
+            counts["".join(c.lower() if "A" <= c <= "Z" else c for c in run)] += 1
     counts = {word: n for word, n in counts.items() if len(word) >= 7 and n >= 2}
     docs = spark.createDataFrame(rows, "doc_id long, word string, text string")
-    found = spelling.spelling_forms(spelling.typed_words(docs).where("n >= 2"))
+    found = spelling.spelling_variants(spelling.letter_runs(docs))
     assert {r.word: tuple(r)[1:] for r in found.collect()} == forms(counts)
     assert any(form and form != root for form, root, *_ in forms(counts).values())
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert spelling.spelling_forms(spelling.typed_words(docs)).collect() == []
+    assert spelling.spelling_variants(spelling.letter_runs(docs)).collect() == []
