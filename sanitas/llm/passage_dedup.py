@@ -10,19 +10,22 @@ tell where the passage ends and how alike its two versions are.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanitas.llm.segments import mix64, segments, text_slices
-from sanitas.llm.tables import read_table, row_slices, stored
+from sanitas.llm.tables import Store, passing_tables, read_table, row_slices, stored
 
 SEED_WORDS = 4
+SEED_PARTS = 4
 MIN_WORDS = 40
 MIN_PERCENT = 80
 GAP_COST = 0.1
@@ -51,67 +54,77 @@ def _code_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(spans, pa.binary())], ["doc_id", "codes"])
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in itertools.chain.from_iterable(map(row_slices, batches)):
-        found = [_seeds(np.frombuffer(codes, np.uint32)) for codes in batch.column("codes").to_pylist()]
-        sizes = [len(seeds) for seeds in found]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                pa.array(np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])),
-                pa.array(np.concatenate(found).view(np.int64)),
-            ],
-            ["doc_id", "here", "seed"],
-        )
+def _seed_rows(part: int):
+    """The seeds whose hash falls into one of ``SEED_PARTS`` parts, with their places."""
 
-
-def _partners(min_words: int):
-    """Documents to compare: those with two links that don't overlap within ``min_words``
-    words.  A passage of 40 words with 8 edits still has five equal seeds, so two such."""
-
-    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in itertools.chain.from_iterable(map(row_slices, batches)):
-            links = batch.column("links")
-            rows = np.repeat(np.arange(batch.num_rows), np.asarray(links.value_lengths()))
-            holders, here, _ = (np.asarray(column) for column in links.flatten().flatten())
-            other = holders != np.asarray(batch.column("doc_id"))[rows]
-            rows, holders, here = rows[other], holders[other], here[other]
-            order = np.lexsort((here, holders, rows))
-            rows, holders, here = rows[order], holders[order], here[order]
-            new = np.concatenate([[False], (np.diff(rows) != 0) | (np.diff(holders) != 0)])[: len(rows)]
-            places = (np.cumsum(new) << 32) + here
-            following = np.append(places, np.iinfo(np.int64).max)[np.searchsorted(places, places + SEED_WORDS)]
-            close = following - places < min_words
-            pairs = np.unique(np.stack([rows[close], holders[close]], axis=1), axis=0)
+            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint32)
+            sizes = np.asarray(pc.binary_length(batch.column("codes"))).astype(np.int64) // codes.itemsize
+            ends = np.cumsum(sizes)
+            seeds = _seeds(codes)
+            chosen = np.flatnonzero(seeds % np.uint64(SEED_PARTS) == part)
+            rows = np.searchsorted(ends, chosen, side="right")
+            whole = chosen + SEED_WORDS <= ends[rows]
+            chosen, rows = chosen[whole], rows[whole]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(pairs[:, 0])), pa.array(pairs[:, 1])], ["doc_id", "holder"]
+                [
+                    batch.column("doc_id").take(pa.array(rows)),
+                    pa.array((chosen - (ends - sizes)[rows]).astype(np.int32)),
+                    pa.array(seeds[chosen].view(np.int64)),
+                ],
+                ["doc_id", "here", "seed"],
             )
 
-    return partners
+    return seed_rows
 
 
-def _long_runs(min_words: int):
-    """Hashes of the runs of ``min_words`` words whose seeds other documents hold too."""
+def _close_pairs(rows: np.ndarray, holders: np.ndarray, here: np.ndarray, min_words: int) -> np.ndarray:
+    """Rows and holders with two links that don't overlap within ``min_words`` words.
+    A passage of 40 words with 8 edits still has five equal seeds, so two such."""
+    order = np.lexsort((here, holders, rows))
+    rows, holders, here = rows[order], holders[order], here[order]
+    new = np.concatenate([[False], (np.diff(rows) != 0) | (np.diff(holders) != 0)])[: len(rows)]
+    places = (np.cumsum(new) << 32) + here
+    following = np.append(places, np.iinfo(np.int64).max)[np.searchsorted(places, places + SEED_WORDS)]
+    close = following - places < min_words
+    return np.unique(np.stack([rows[close], holders[close]], axis=1), axis=0)
+
+
+def _long_runs(rows: np.ndarray, here: np.ndarray, seeds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and hashes of the runs of ``min_words`` words whose seeds other documents hold too."""
     size = max(min_words - SEED_WORDS, 0)
-    steps = [*range(0, size, SEED_WORDS), size]
+    order = np.lexsort((here, rows))
+    rows, here, seeds = rows[order], here[order], seeds[order].view(np.uint64)
+    count = max(len(rows) - size, 0)
+    whole = (rows[:count] == rows[size:]) & (here[size:] - here[:count] == size)
+    hashes = np.zeros(count, np.uint64)
+    for step in [*range(0, size, SEED_WORDS), size]:
+        hashes = mix64(hashes ^ seeds[step : step + count], 72)
+    return rows[:count][whole], hashes[whole].view(np.int64)
+
 
-    def long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(min_words: int):
+    """Per document the holders to compare it with, and the long runs to look up."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in itertools.chain.from_iterable(map(row_slices, batches)):
             links = batch.column("links")
             rows = np.repeat(np.arange(batch.num_rows), np.asarray(links.value_lengths()))
-            _, here, seeds = (np.asarray(column) for column in links.flatten().flatten())
-            order = np.lexsort((here, rows))
-            rows, here, seeds = rows[order], here[order], seeds[order].view(np.uint64)
-            count = max(len(rows) - size, 0)
-            whole = (rows[:count] == rows[size:]) & (here[size:] - here[:count] == size)
-            hashes = np.zeros(count, np.uint64)
-            for step in steps:
-                hashes = mix64(hashes ^ seeds[step : step + count], 72)
+            holders, here, seeds = (np.asarray(column) for column in links.flatten().flatten())
+            other = holders != np.asarray(batch.column("doc_id"))[rows]
+            pairs = _close_pairs(rows[other], holders[other], here[other], min_words)
+            owners, runs = _long_runs(rows, here, seeds, min_words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows[:count][whole])), pa.array(hashes[whole].view(np.int64))], ["doc_id", "run"]
+                [
+                    batch.column("doc_id").take(pa.array(np.concatenate([pairs[:, 0], owners]))),
+                    pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(runs), pa.int64())]),
+                    pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(runs)]),
+                ],
+                ["doc_id", "holder", "run"],
             )
 
-    return long_runs
+    return candidates
 
 
 def shared_blocks(here: np.ndarray, there: np.ndarray) -> list[Block]:
@@ -322,6 +335,31 @@ def _first_holders(rows: DataFrame, key: str) -> DataFrame:
     return ends.where("last > holder").drop("last")
 
 
+def _shared_seeds(words: DataFrame, store: Store) -> DataFrame:
+    """The seeds that several documents hold, with their places and first holders.
+
+    All seeds take several times the room of the texts, so they are shuffled in
+    ``SEED_PARTS`` turns, each of which frees its files."""
+    parts = []
+    for part in range(SEED_PARTS):
+        seeds = words.mapInArrow(_seed_rows(part), "doc_id long, here int, seed long")
+        with passing_tables(words.sparkSession) as store_briefly:
+            holders = store_briefly(_first_holders(seeds, "seed"), "seed-holders")
+            parts.append(store(seeds.join(holders, "seed").select("doc_id", "holder", "here", "seed"), "shared-seeds"))
+    return functools.reduce(DataFrame.unionAll, parts)
+
+
+def _partners(words: DataFrame, min_words: int) -> DataFrame:
+    """Pairs of a document and an earlier ``holder`` that may share a passage."""
+    with passing_tables(words.sparkSession) as store:
+        links = _shared_seeds(words, store).groupBy("doc_id").agg(F.collect_list(F.struct("holder", "here", "seed")).alias("links"))
+        found = store(links.mapInArrow(_candidates(min_words), "doc_id long, holder long, run long"), "candidates")
+        runs = found.where("run IS NOT NULL").select("doc_id", "run")
+        whole = runs.join(_first_holders(runs, "run"), "run").where("doc_id <> holder").select("doc_id", "holder")
+        close = found.where("holder IS NOT NULL").select("doc_id", "holder")
+        return stored(close.union(whole).distinct(), "partners")
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds too.
 
@@ -332,15 +370,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: in
     folded; null, empty and short texts have no passages; other columns are ignored.
     """
     words = stored(docs.select("doc_id", "text").mapInArrow(_code_rows, "doc_id long, codes binary"), "words")
-    seeds = words.mapInArrow(_seed_rows, "doc_id long, here int, seed long")
-    holders = stored(_first_holders(seeds, "seed"), "seed-holders")
-    links = stored(
-        seeds.join(holders, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("holder", "here", "seed")).alias("links")), "seed-links"
-    )
-    runs = stored(links.mapInArrow(_long_runs(min_words), "doc_id long, run long"), "long-runs")
-    whole = runs.join(_first_holders(runs, "run"), "run").where("doc_id <> holder").select("doc_id", "holder")
-    close = links.mapInArrow(_partners(min_words), "doc_id long, holder long")
-    partners = stored(close.union(whole).distinct(), "partners")
+    partners = _partners(words, min_words)
     return (
         partners.join(words.toDF("doc_id", "here"), "doc_id")
         .join(words.toDF("holder", "there"), "holder")
