@@ -21,11 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.llm.packing import packed, unpacked
 from sanitas.llm.segments import mix64, segments, text_slices
 from sanitas.llm.tables import Store, passing_tables, read_table, row_slices, stored
 
 SEED_WORDS = 4
-SEED_PARTS = 4
+SEED_PARTS = 2
+BUCKET_WORDS = 1_000_000
+MIN_BUCKETS = 64
 MIN_WORDS = 40
 MIN_PERCENT = 80
 GAP_COST = 0.1
@@ -54,11 +57,11 @@ def _code_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(spans, pa.binary())], ["doc_id", "codes"])
 
 
-def _seed_rows(part: int):
+def _seed_rows(part: int, buckets: int):
     """The seeds whose hash falls into one of ``SEED_PARTS`` parts, with their places."""
 
     def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in itertools.chain.from_iterable(map(row_slices, batches)):
+        for batch in itertools.chain.from_iterable(text_slices(batch, "codes") for batch in batches):
             codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint32)
             sizes = np.asarray(pc.binary_length(batch.column("codes"))).astype(np.int64) // codes.itemsize
             ends = np.cumsum(sizes)
@@ -67,18 +70,37 @@ def _seed_rows(part: int):
             rows = np.searchsorted(ends, chosen, side="right")
             whole = chosen + SEED_WORDS <= ends[rows]
             chosen, rows = chosen[whole], rows[whole]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows)),
-                    pa.array((chosen - (ends - sizes)[rows]).astype(np.int32)),
-                    pa.array(seeds[chosen].view(np.int64)),
-                ],
-                ["doc_id", "here", "seed"],
+            yield packed(
+                seeds[chosen] // np.uint64(SEED_PARTS) % np.uint64(buckets),
+                {
+                    "docs": np.asarray(batch.column("doc_id"))[rows],
+                    "here": (chosen - (ends - sizes)[rows]).astype(np.int32),
+                    "seeds": seeds[chosen],
+                },
             )
 
     return seed_rows
 
 
+def _links(buckets: int):
+    """The seeds of a bucket that several documents hold, with their first holders, dealt
+    by document.  Half of a seed's hash is kept, as much as a word has."""
+
+    def links(rows: pa.Table) -> pa.Table:
+        seeds = unpacked(rows, "seeds", np.uint64)
+        order = np.argsort(seeds)
+        seeds, docs, here = seeds[order], unpacked(rows, "docs", np.int64)[order], unpacked(rows, "here", np.int32)[order]
+        starts = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]]))
+        first, last = np.minimum.reduceat(docs, starts), np.maximum.reduceat(docs, starts)
+        sizes = np.diff(np.append(starts, len(seeds)))
+        shared = np.repeat(last > first, sizes)
+        docs = docs[shared]
+        columns = {"docs": docs, "holders": np.repeat(first, sizes)[shared], "here": here[shared], "seeds": (seeds[shared] >> np.uint64(32)).astype(np.uint32)}
+        return pa.Table.from_batches([packed(mix64(docs.view(np.uint64)) % np.uint64(buckets), columns)])
+
+    return links
+
+
 def _close_pairs(rows: np.ndarray, holders: np.ndarray, here: np.ndarray, min_words: int) -> np.ndarray:
     """Rows and holders with two links that don't overlap within ``min_words`` words.
     A passage of 40 words with 8 edits still has five equal seeds, so two such."""
@@ -95,7 +117,7 @@ def _long_runs(rows: np.ndarray, here: np.ndarray, seeds: np.ndarray, min_words:
     """Rows and hashes of the runs of ``min_words`` words whose seeds other documents hold too."""
     size = max(min_words - SEED_WORDS, 0)
     order = np.lexsort((here, rows))
-    rows, here, seeds = rows[order], here[order], seeds[order].view(np.uint64)
+    rows, here, seeds = rows[order], here[order], seeds[order].astype(np.uint64)
     count = max(len(rows) - size, 0)
     whole = (rows[:count] == rows[size:]) & (here[size:] - here[:count] == size)
     hashes = np.zeros(count, np.uint64)
@@ -105,24 +127,21 @@ def _long_runs(rows: np.ndarray, here: np.ndarray, seeds: np.ndarray, min_words:
 
 
 def _candidates(min_words: int):
-    """Per document the holders to compare it with, and the long runs to look up."""
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in itertools.chain.from_iterable(map(row_slices, batches)):
-            links = batch.column("links")
-            rows = np.repeat(np.arange(batch.num_rows), np.asarray(links.value_lengths()))
-            holders, here, seeds = (np.asarray(column) for column in links.flatten().flatten())
-            other = holders != np.asarray(batch.column("doc_id"))[rows]
-            pairs = _close_pairs(rows[other], holders[other], here[other], min_words)
-            owners, runs = _long_runs(rows, here, seeds, min_words)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(np.concatenate([pairs[:, 0], owners]))),
-                    pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(runs), pa.int64())]),
-                    pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(runs)]),
-                ],
-                ["doc_id", "holder", "run"],
-            )
+    """Per document of a bucket the holders to compare it with, and the long runs to look up."""
+
+    def candidates(links: pa.Table) -> pa.Table:
+        docs, rows = np.unique(unpacked(links, "docs", np.int64), return_inverse=True)
+        holders, here, seeds = unpacked(links, "holders", np.int64), unpacked(links, "here", np.int32), unpacked(links, "seeds", np.uint32)
+        other = holders != docs[rows]
+        pairs = _close_pairs(rows[other], holders[other], here[other], min_words)
+        owners, runs = _long_runs(rows, here, seeds, min_words)
+        return pa.table(
+            {
+                "doc_id": docs[np.concatenate([pairs[:, 0], owners])],
+                "holder": pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(runs), pa.int64())]),
+                "run": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(runs)]),
+            }
+        )
 
     return candidates
 
@@ -193,22 +212,32 @@ def chains(blocks: list[Block]) -> Iterator[list[Block]]:
 
 
 def equal_words(left: np.ndarray, right: np.ndarray) -> list[Block]:
-    """Blocks of equal words in an alignment of two short code arrays with the fewest edits."""
+    """Blocks of equal words in an alignment of two short code arrays with the fewest edits.
+
+    Each row of the edit distances is held as bits: whether a distance equals the one
+    diagonally before it, and whether it exceeds or falls below its neighbours by one."""
     if not len(left) or not len(right):
         return []
-    columns = np.arange(len(right) + 1)
-    costs = [columns]
-    for row, code in enumerate(left, 1):
-        best = np.minimum(costs[-1] + 1, np.concatenate([[row], costs[-1][:-1] + (right != code)]))
-        costs.append(np.minimum.accumulate(best - columns) + columns)
-    found, row, column = [], len(left), len(right)
-    while row and column:
-        cost = costs[row][column]
-        if cost == costs[row - 1][column - 1] + (left[row - 1] != right[column - 1]):
-            row, column = row - 1, column - 1
-            if left[row] == right[column]:
+    places: dict[int, int] = {}
+    for column, code in enumerate(right.tolist()):
+        places[code] = places.get(code, 0) | 1 << column
+    every = (1 << len(right)) - 1
+    more, less, rows = every, 0, []
+    for code in left.tolist():
+        equal = places.get(code, 0)
+        same = ((((equal & more) + more) ^ more) | equal | less) & every
+        above = less | every & ~(same | more)
+        rows.append((equal, equal | ~same, above))
+        below, raised = (same & more) << 1, above << 1 | 1
+        more, less = (below | ~(same | raised)) & every, raised & same
+    found, row, column = [], len(left) - 1, len(right) - 1
+    while row >= 0 and column >= 0:
+        equal, diagonal, above = rows[row]
+        if diagonal >> column & 1:
+            if equal >> column & 1:
                 found.append((row, column, 1))
-        elif cost == costs[row - 1][column] + 1:
+            row, column = row - 1, column - 1
+        elif above >> column & 1:
             row -= 1
         else:
             column -= 1
@@ -252,6 +281,20 @@ def align(chain: list[Block], here: np.ndarray, there: np.ndarray) -> list[Block
     return [block for block in found if block[2]]
 
 
+def _may_hold_passage(chain: list[Block], here: np.ndarray, there: np.ndarray, min_words: int, min_percent: int) -> bool:
+    """Whether ``min_words`` words within reach of a chain's alignment have ``min_percent``
+    that occur there at all.  Every passage has, so chains without need no alignment."""
+    (start, start_there, _), (last, last_there, size) = chain[0], chain[-1]
+    end, end_there = last + size, last_there + size
+    before = _shared_prefix(here[:start][::-1], there[:start_there][::-1]) + END_WORDS
+    after = _shared_prefix(here[end:], there[end_there:]) + END_WORDS
+    here = here[max(start - before, 0) : end + after]
+    known = np.sort(there[max(start_there - before, 0) : end_there + after])
+    occurs = known[np.minimum(np.searchsorted(known, here), len(known) - 1)] == here
+    value = np.concatenate([[0], np.cumsum(100 * occurs - min_percent)])
+    return bool((value[min_words:] >= np.minimum.accumulate(value)[: max(len(value) - min_words, 0)]).any())
+
+
 def _related(blocks: list[Block], gaps: np.ndarray, min_words: int) -> Iterator[tuple[int, int]]:
     """First and last block of each part without unrelated text.  An equal word counts
     two and an edit minus one; a part ends at its highest score, once the score fell
@@ -324,7 +367,7 @@ def shared_spans(here: np.ndarray, there: np.ndarray, min_words: int, min_percen
     for chain in chains(shared_blocks(here, there)):
         first, last = chain[0][0], chain[-1][0] + chain[-1][2]
         known = any(start <= first and last <= end for start, end, *_ in found)
-        if not known and last - first > SEED_WORDS:
+        if not known and last - first > SEED_WORDS and _may_hold_passage(chain, here, there, min_words, min_percent):
             found += passages(align(chain, here, there), min_words, min_percent)
     return found
 
@@ -336,24 +379,27 @@ def _first_holders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _shared_seeds(words: DataFrame, store: Store) -> DataFrame:
-    """The seeds that several documents hold, with their places and first holders.
+    """The seeds that several documents hold, with their places and first holders, packed
+    in buckets of documents.
 
     All seeds take several times the room of the texts, so they are shuffled in
-    ``SEED_PARTS`` turns, each of which frees its files."""
+    ``SEED_PARTS`` turns, each of which frees its files.  The number of buckets grows
+    with the texts, so that each stays small."""
+    size = words.agg(F.sum(F.octet_length("codes"))).first()[0] or 0
+    buckets = max(MIN_BUCKETS, size // 4 // BUCKET_WORDS)
     parts = []
     for part in range(SEED_PARTS):
-        seeds = words.mapInArrow(_seed_rows(part), "doc_id long, here int, seed long")
-        with passing_tables(words.sparkSession) as store_briefly:
-            holders = store_briefly(_first_holders(seeds, "seed"), "seed-holders")
-            parts.append(store(seeds.join(holders, "seed").select("doc_id", "holder", "here", "seed"), "shared-seeds"))
+        seeds = words.mapInArrow(_seed_rows(part, buckets), "bucket long, docs binary, here binary, seeds binary")
+        links = seeds.groupBy("bucket").applyInArrow(_links(buckets), "bucket long, docs binary, holders binary, here binary, seeds binary")
+        parts.append(store(links, "shared-seeds"))
     return functools.reduce(DataFrame.unionAll, parts)
 
 
 def _partners(words: DataFrame, min_words: int) -> DataFrame:
     """Pairs of a document and an earlier ``holder`` that may share a passage."""
     with passing_tables(words.sparkSession) as store:
-        links = _shared_seeds(words, store).groupBy("doc_id").agg(F.collect_list(F.struct("holder", "here", "seed")).alias("links"))
-        found = store(links.mapInArrow(_candidates(min_words), "doc_id long, holder long, run long"), "candidates")
+        links = _shared_seeds(words, store).groupBy("bucket")
+        found = store(links.applyInArrow(_candidates(min_words), "doc_id long, holder long, run long"), "candidates")
         runs = found.where("run IS NOT NULL").select("doc_id", "run")
         whole = runs.join(_first_holders(runs, "run"), "run").where("doc_id <> holder").select("doc_id", "holder")
         close = found.where("holder IS NOT NULL").select("doc_id", "holder")
@@ -369,11 +415,12 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_percent: in
     passage of a thousand documents gives a row for each but the first.  A-Z are
     folded; null, empty and short texts have no passages; other columns are ignored.
     """
-    words = stored(docs.select("doc_id", "text").mapInArrow(_code_rows, "doc_id long, codes binary"), "words")
+    words = stored(docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(_code_rows, "doc_id long, codes binary"), "words")
     partners = _partners(words, min_words)
+    # Joined by document last: a holder may have very many partners, which would meet in one task.
     return (
-        partners.join(words.toDF("doc_id", "here"), "doc_id")
-        .join(words.toDF("holder", "there"), "holder")
+        partners.join(words.toDF("holder", "there"), "holder")
+        .join(words.toDF("doc_id", "here"), "doc_id")
         .mapInArrow(_aligned(min_words, min_percent), PASSAGES)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sanitas.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, passage_dedup, quality, source_mixing
 from sanitas.llm.components import components
+from sanitas.llm.packing import packed, unpacked
 from sanitas.llm.segments import segments
 from sanitas.llm.transcripts import ROLES, fit_roles, format_transcripts
 from sanitas.llm.url_lists import judge_captures
@@ -127,6 +128,34 @@ def test_own_text_between_shared_passages_separates_them():
         assert sorted(found) == [(0, size, 0, size, 0), (size + 100, size + 200, size + 100, size + 200, 0)]
 
 
+def test_texts_that_share_too_few_words_are_not_aligned(monkeypatch):
+    words = np.random.default_rng(4).integers(0, 1 << 32, 2000).astype(np.uint32)
+    here, there = (np.concatenate([words[at : at + 300], words[:20], words[at + 300 : at + 600]]) for at in (100, 1000))
+    monkeypatch.setattr(passage_dedup, "align", lambda *_: pytest.fail("aligned"))
+    assert passage_dedup.shared_spans(here, there, 40, 80) == []
+
+
+def test_equal_words_have_the_fewest_edits():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        left, right = (rng.integers(0, 9, rng.integers(1, 80)).astype(np.uint32) for _ in range(2))
+        costs = np.add.outer(np.arange(len(left) + 1), np.arange(len(right) + 1))
+        for i, j in np.ndindex(len(left), len(right)):
+            costs[i + 1, j + 1] = min(costs[i, j] + (left[i] != right[j]), costs[i, j + 1] + 1, costs[i + 1, j] + 1)
+        found = [(0, 0, 0), *passage_dedup.equal_words(left, right), (len(left), len(right), 0)]
+        edits = sum(max(c - a - n, d - b - n) for (a, b, n), (c, d, _) in zip(found, found[1:]))
+        assert all(left[a] == right[b] for a, b, n in found if n) and edits == costs[-1, -1]
+
+
+def test_packed_entries_return_whole():
+    rng = np.random.default_rng(6)
+    buckets, values = rng.integers(0, 5, 1000), rng.integers(-(1 << 62), 1 << 62, 1000)
+    rows = pa.Table.from_batches([packed(buckets[part], {"v": values[part]}) for part in (slice(0, 700), slice(700, 1000), slice(0, 0))])
+    for row in set(buckets.tolist()):
+        chosen = rows.filter(pa.array([b == row for b in rows.column("bucket").to_pylist()]))
+        assert unpacked(chosen, "v", np.int64).tolist() == values[buckets == row].tolist()
+
+
 def test_leaks_with_edits_are_found(spark):
     items = [(i, text(100 + i, 30)) for i in range(20)]
     leaked = [(i, text(i, 40) + " " + " ".join(item.split()[:10] + ["new"] + item.split()[11:]) + " tail") for i, item in items]
