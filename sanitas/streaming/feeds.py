@@ -22,8 +22,6 @@ from sanitas.plans.late_refresh import reported_months
 from sanitas.sources.raw import SCHEMAS, table_path
 from sanitas.sources.store import PartitionedVersions, write_table
 
-FILES_PER_BATCH = 64
-
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -32,12 +30,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream a raw table in arrival order: some files per batch.  A
-    table stored as a single file is streamed from its folder with a file-name
-    filter, since a file stream needs a directory."""
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a raw table in arrival order: all waiting files in one batch, or
+    ``files_per_trigger`` in each.  As a batch rewrites every month it touches, a
+    backlog in many batches costs far more than its size.  A table stored as a
+    single file is streamed from its folder with a file-name filter, since a file
+    stream needs a directory."""
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
@@ -74,7 +76,7 @@ def _merge_latest(store: PartitionedVersions, good: DataFrame, batch_id: int) ->
     return touched
 
 
-def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int = FILES_PER_BATCH) -> DataFrame:
+def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int | None = 64) -> DataFrame:
     """Keep the latest line per (unit, month, bed code) as lines stream in;
     lines with malformed months go to ``root/quarantine``."""
     store = PartitionedVersions(spark, f"{root}/latest", "competencia", SCHEMAS["rl_estab_complementar"])
@@ -87,7 +89,7 @@ def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: s
     return store.read(store.parts())
 
 
-def monthly_bed_totals(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int = FILES_PER_BATCH) -> DataFrame:
+def monthly_bed_totals(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int | None = None) -> DataFrame:
     """Monthly totals per municipality code over the latest lines; a batch
     recomputes only the months its lines touch."""
     latest = PartitionedVersions(spark, f"{root}/latest", "competencia", SCHEMAS["rl_estab_complementar"])
@@ -103,7 +105,7 @@ def monthly_bed_totals(spark: SparkSession, folder: str, root: str, checkpoint:
 
 
 def late_arrivals(spark: SparkSession, folder: str, root: str, checkpoint: str, grace_days: int,
-                  files: int = FILES_PER_BATCH) -> DataFrame:
+                  files: int | None = None) -> DataFrame:
     """Per well-formed month: lines and late lines, added batch by batch."""
     store = PartitionedVersions(spark, f"{root}/late", "competencia", LATE)
 
@@ -121,7 +123,7 @@ def late_arrivals(spark: SparkSession, folder: str, root: str, checkpoint: str,
     return store.read(store.parts()).withColumn("late_share", share)
 
 
-def registry_latest(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int = FILES_PER_BATCH) -> DataFrame:
+def registry_latest(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int | None = None) -> DataFrame:
     """The current record per unit code, upserted batch by batch in the buckets
     that hold the batch's units."""
     schema = SCHEMAS["estabelecimentos"]

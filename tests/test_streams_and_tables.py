@@ -58,6 +58,18 @@ def test_stream_resumes_and_leaves_untouched_months_alone(spark, scratch):
     assert max(before.values()) == 1 and after == {"2024/02": before["2024/02"], "2024/03": 2}
 
 
+def test_waiting_files_are_merged_at_once(spark, scratch):
+    """A made-up backlog of many files writes each month once, and a later file only adds to it."""
+    table = f"{scratch}/in/rl_estab_complementar.parquet"
+    lines = [(f"99900100000{i:02d}", "2024/03", "01", "1", i, 1, T0) for i in range(70)]
+    spark.createDataFrame(spark.sparkContext.parallelize(lines, 70), BEDS).write.parquet(table)
+    for version in (0, 1):
+        totals = feeds.monthly_bed_totals(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+        assert _rows(totals) == _rows(B.bed_trend_by_month(B.latest_bed_counts(read_raw(spark, "rl_estab_complementar", f"{scratch}/in"))))
+        assert PartitionedVersions(spark, f"{scratch}/out/totals", "competencia", feeds.TOTALS).parts() == {"2024/03": version}
+        spark.createDataFrame(lines[:1], BEDS).coalesce(1).write.mode("append").parquet(table)
+
+
 def test_snapshot_merge_is_batch_invariant(spark, data_root):
     registry = read_raw(spark, "estabelecimentos", f"{data_root}/odd")
     whole = _rows(H.latest_records(registry))
