@@ -76,7 +76,7 @@ def _merge_latest(store: PartitionedVersions, good: DataFrame, batch_id: int) ->
     return touched
 
 
-def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int | None = 64) -> DataFrame:
+def latest_bed_counts(spark: SparkSession, folder: str, root: str, checkpoint: str, files: int | None = None) -> DataFrame:
     """Keep the latest line per (unit, month, bed code) as lines stream in;
     lines with malformed months go to ``root/quarantine``."""
     store = PartitionedVersions(spark, f"{root}/latest", "competencia", SCHEMAS["rl_estab_complementar"])

@@ -67,6 +67,8 @@ def test_waiting_files_are_merged_at_once(spark, scratch):
         totals = feeds.monthly_bed_totals(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
         assert _rows(totals) == _rows(B.bed_trend_by_month(B.latest_bed_counts(read_raw(spark, "rl_estab_complementar", f"{scratch}/in"))))
         assert PartitionedVersions(spark, f"{scratch}/out/totals", "competencia", feeds.TOTALS).parts() == {"2024/03": version}
+        feeds.latest_bed_counts(spark, f"{scratch}/in", f"{scratch}/counts", f"{scratch}/counts-ckpt")
+        assert PartitionedVersions(spark, f"{scratch}/counts/latest", "competencia", BEDS).parts() == {"2024/03": version}
         spark.createDataFrame(lines[:1], BEDS).coalesce(1).write.mode("append").parquet(table)
 
 
