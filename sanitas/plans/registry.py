@@ -166,21 +166,19 @@ def duplicate_facility_records(facilities: DataFrame) -> DataFrame:
 
 
 def orphan_detail_rows(facilities: DataFrame, details: dict[str, DataFrame]) -> DataFrame:
-    """Detail rows whose unit code the registry never holds.  Each detail table
-    is first reduced to one row per unit code with map-side partial counts, so a
-    unit with a huge share of rows costs one row per task before the shuffle."""
-    known = facilities.select("co_unidade").where(F.col("co_unidade").isNotNull()).distinct()
-    parts = []
+    """Detail rows whose unit code the registry never holds.  All tables are counted
+    per unit code in one aggregation with map-side partial counts, so a unit with a
+    huge share of rows costs one row per task before the shuffle, and no task holds a
+    list of the registered units."""
+    units = facilities.select("co_unidade", F.lit(None).cast("string").alias("table_name")).where(F.col("co_unidade").isNotNull())
     for name, df in details.items():
-        per_unit = df.groupBy("co_unidade").agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(
-            per_unit.join(known, "co_unidade", "left_anti").select(
-                F.lit(name).alias("table_name"), "co_unidade", F.col("n_rows").cast("bigint")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
+        units = units.unionAll(df.select("co_unidade", F.lit(name)))
+    counts = [F.count_if(F.col("table_name") == name).alias(f"_n{i}") for i, name in enumerate(details)]
+    per_unit = units.groupBy("co_unidade").agg(F.count_if(F.col("table_name").isNull()).alias("_registered"), *counts)
+    per_table = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(f"_n{i}").alias("n_rows")) for i, name in enumerate(details)])
+    return (
+        per_unit.where(F.col("_registered") == 0)
+        .select("co_unidade", F.explode(per_table).alias("_t"))
+        .where(F.col("_t.n_rows") > 0)
+        .select("_t.table_name", "co_unidade", "_t.n_rows")
+    )

@@ -162,6 +162,15 @@ def test_registry_inspection(spark, folder):
     assert _rows(registry.orphan_detail_rows(rows, {"beds": lines})) == [("beds", unit(77), 2)]
 
 
+def test_orphan_rows_hold_no_list_of_units(spark):
+    from sanitas.plans import registry
+
+    units, beds, services = (spark.createDataFrame([(u,) for u in found], "co_unidade string") for found in (["a", "a", None], ["a", "b", "b"], ["b", "c", None]))
+    found = registry.orphan_detail_rows(units, {"beds": beds, "services": services})
+    assert set(_rows(found)) == {("beds", "b", 2), ("services", "b", 1), ("services", "c", 1), ("services", None, 1)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_month_indicators(spark, folder):
     north, south = (MUN, "North", "Norte"), (MUN, "South", "Sul")
     assert set(_rows(jobs.region_bed_supply(spark, folder))) == {(*north, 3, 19, 6, 400, 47.5), (*south, 0, 0, 0, 50, 0.0)}
