@@ -6,109 +6,230 @@ finds the weights that predict them best.  A word's estimate mixes its share of
 words with an equal share for every word, one unseen word included.  A pair's
 estimate mixes the word's share after the word before it with the estimate of the
 word alone; the weight depends on how frequent the word before is.
+
+Every word and every pair of neighbours is counted.  Texts are coded in slices of
+bounded size; a slice asks for the count of each of its words and pairs once, however
+often they occur, and the answers come back to it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, repeat
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanitas.llm.packing import packed, unpacked
 from sanitas.llm.sampling import fold
-from sanitas.llm.segments import text_slices
-from sanitas.llm.tables import read_table, stored
-
-END = b"\n"
-# Words and pairs with at least this part of all occurrences go to every task, so their number is bounded by it.
-COMMON_WORDS, COMMON_PAIRS = 100_000, 500_000
-_SLICE, _HELD = 4 << 20, 300_000
-
+from sanitas.llm.segments import mix64, segments, text_slices
+from sanitas.llm.tables import Store, passing_tables, read_table, stored
 
-def _words(texts: pa.Array) -> list[list[bytes]]:
-    """Words of each text with A-Z in lower case, then the end.  Bytes are split at
-    ASCII white space only."""
-    return [[*(text or b"").lower().split(), END] for text in texts.cast(pa.large_binary()).to_pylist()]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = {False: Counter(), True: Counter()}
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        for deleted, held in counts.items():
-            n = pa.array(held.values(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), n, n if deleted else pc.multiply(n, 0)], ["word", "n", "d"])
-            held.clear()
-
-    for batch in batches:
-        for part in text_slices(batch, limit=_SLICE):
-            for deleted, words in zip(part.column("deleted").to_pylist(), _words(part.column("text"))):
-                counts[deleted].update(words)
-            if sum(map(len, counts.values())) > _HELD:
-                yield from rows()
-    yield from rows()
+# Bytes of text in a slice, and words in a bucket of counts: what one step of a task holds.
+SLICE_BYTES, BUCKET_WORDS = 4 << 20, 1 << 19
+# Keys of words are even, those of pairs odd.
+_PAIR = np.uint64(1)
+_END = np.uint64(0x5851F42D4C957F2C)
+_PIECE = 1 << 20
+_CODED = "deleted boolean, doc_ids array<long>, sizes array<long>, tokens long, words binary, places binary"
 
 
 @dataclass
 class WordModel:
-    """What scoring needs: all ``words`` with their counts as a stored table, and the
-    common words and pairs as arrays of bounded size."""
-
-    words: DataFrame
-    total: int
-    distinct: int
-    common: pa.Array
-    common_n: np.ndarray
+    """What scoring needs: the ``counts`` of all words and pairs as a stored table, and
+    the weights.  ``context_weight`` has one entry per frequency bucket of the word before."""
+
+    counts: DataFrame
+    bits: int
+    slice_bytes: int
+    bucket_words: int
+    total: int = 0
+    distinct: int = 0
     word_weight: float = 0.0
-    word_p: np.ndarray | None = None
-    pairs: np.ndarray | None = None
-    pair_p: np.ndarray | None = None
-    context_weight: np.ndarray | None = None
+    context_weight: np.ndarray = field(default_factory=lambda: np.zeros(64))
 
     def word_estimate(self, n):
         """Probability of a word that was counted ``n`` times, by itself."""
         return self.word_weight * n / max(self.total, 1) + (1 - self.word_weight) / (self.distinct + 1)
 
 
-class _Reader:
-    """Numbers of common words in texts; the start of a text counts as a word before it."""
+def _bytes(values: np.ndarray) -> pa.Array:
+    """All ``values`` packed into one row, which is there for no values too."""
+    return packed(np.zeros(len(values), np.int64), {"values": values}).column("values") if len(values) else pa.array([b""], pa.binary())
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words of each text, then of its end, and their number per text."""
+    found = segments(texts, lower=True)
+    return np.insert(found.hashes & ~_PAIR, found.rows[1:], _END), np.diff(found.rows) + 1
+
+
+def _coder(slice_bytes: int):
+    """Texts as numbers: the distinct words of a slice, and the place of every word among them."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, limit=slice_bytes):
+                for deleted in (False, True):
+                    docs = part.filter(pc.equal(part.column("deleted"), deleted))
+                    if not docs.num_rows:
+                        continue
+                    words, sizes = map(np.concatenate, zip(*(_words(few.column("text")) for few in text_slices(docs, limit=_PIECE))))
+                    distinct, places = np.unique(words, return_inverse=True)
+                    yield pa.RecordBatch.from_pydict({
+                        "deleted": pa.array([deleted]),
+                        "doc_ids": pa.array([docs.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                        "sizes": pa.array([sizes], pa.list_(pa.int64())),
+                        "tokens": pa.array([len(words)]),
+                        "words": _bytes(distinct),
+                        "places": _bytes(places.astype(np.uint32)),
+                    })
+
+    return code
+
+
+def _coded(docs: DataFrame, slice_bytes: int, store: Store) -> DataFrame:
+    """Slices of ``docs`` (``doc_id``, ``text``, ``deleted``), each with a number of its own."""
+    return store(docs.mapInArrow(_coder(slice_bytes), _CODED).withColumn("slice", F.monotonically_increasing_id()), "coded-texts")
+
+
+def _read(row: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of a coded slice, the place of every word among them, and the pair
+    it forms with the word before.  Before the first word of a text stands the end of another one."""
+    distinct, places = unpacked(row, "words", np.uint64), unpacked(row, "places", np.uint32)
+    words = distinct[places]
+    with np.errstate(over="ignore"):
+        return distinct, places, mix64(mix64(np.roll(words, 1), 1) + words) | _PAIR
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of an ordered array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
-    def __init__(self, common: pa.Array):
-        self.numbers = {word: k for k, word in enumerate(common.to_pylist())}
-        self.start = len(self.numbers)
 
-    def __call__(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-        """All words, the number of each (-1: not common) and of the one before, and the text it stands in."""
-        split = _words(texts)
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        words = list(chain.from_iterable(split))
-        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
-        before = np.concatenate([[self.start], numbers[:-1]])
-        before[np.cumsum(sizes)[:-1]] = self.start
-        return words, numbers, before, np.repeat(np.arange(len(split)), sizes)
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[_starts(keys)]
 
 
-def _pair_counter(common: pa.Array):
+def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _bucket_bits(coded: DataFrame, bucket_words: int) -> int:
+    """Buckets are ranges of keys.  Their number grows with the texts, so their size doesn't."""
+    words = coded.agg(F.sum("tokens")).first()[0] or 0
+    return max(words // bucket_words, 1).bit_length()
+
+
+def _counter(bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _Reader(common)
         for batch in batches:
-            for part in text_slices(batch, limit=_SLICE):
-                _, numbers, before, text = read(part.column("text"))
-                both = (numbers >= 0) & (before >= 0)
-                pairs, place = np.unique(before[both] * (read.start + 1) + numbers[both], return_inverse=True)
-                deleted = np.asarray(part.column("deleted").cast(pa.int8()))[text[both]]
-                d = np.bincount(place, deleted, minlength=len(pairs)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(place, minlength=len(pairs))), pa.array(d)], ["pair", "n", "d"])
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                words, places, pairs = _read(row)
+                pairs, times = np.unique(pairs, return_counts=True)
+                keys, n = np.concatenate([words, pairs]), np.concatenate([np.bincount(places), times])
+                held = n if row.column("deleted")[0].as_py() else np.zeros_like(n)
+                yield packed(_bucket(keys, bits), {"keys": keys, "n": n, "held": held})
 
     return count
 
 
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Counts of a bucket, in the order of their keys."""
+    keys = unpacked(rows, "keys", np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = _starts(keys)
+    columns = {name: np.add.reduceat(unpacked(rows, name, np.int64)[order], starts) for name in ("n", "held")}
+    bucket = np.full(len(starts), rows.column("bucket")[0].as_py())
+    return pa.Table.from_batches([packed(bucket, {"keys": keys[starts], **columns})])
+
+
+def _dealer(bits: int):
+    """Stored counts dealt to smaller buckets."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                keys = unpacked(row, "keys", np.uint64)
+                yield packed(_bucket(keys, bits), {"keys": keys, "n": unpacked(row, "n", np.int64), "held": unpacked(row, "held", np.int64)})
+
+    return deal
+
+
+def _asker(bits: int, half: int):
+    """The distinct keys of every slice in the lower or upper half of all keys."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                words, _, pairs = _read(row)
+                keys = np.concatenate([words[_bucket(words, 1) == half], _distinct(pairs[_bucket(pairs, 1) == half])])
+                asked = packed(_bucket(keys, bits), {"keys": keys})
+                yield asked.append_column("slice", pa.array([row.column("slice")[0].as_py()] * asked.num_rows, pa.int64()))
+
+    return ask
+
+
+def _answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    """The counts each slice asked for, in the order of its keys; 0 for what was never counted."""
+    known = unpacked(counts, "keys", np.uint64)
+    found = {name: np.append(unpacked(counts, name, np.int64), 0) for name in ("n", "held")}
+    rows = {"slice": [], "bucket": [], "n": [], "held": []}
+    for k in range(asked.num_rows):
+        row = asked.slice(k, 1)
+        keys = unpacked(row, "keys", np.uint64)
+        place = np.searchsorted(known, keys)
+        place[np.append(known, _END)[place] != keys] = len(known)
+        rows["slice"].append(row.column("slice")[0].as_py())
+        rows["bucket"].append(row.column("bucket")[0].as_py())
+        for name, values in found.items():
+            rows[name].append(_bytes(values[place])[0].as_py())
+    return pa.table(rows, pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), ("n", pa.binary()), ("held", pa.binary())]))
+
+
+class _Counted(NamedTuple):
+    """Counts for every word of a slice: its own, those of the word before, and those of the pair."""
+
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+
+
+def _counted(row: pa.Table, answers: pa.Table, bits: int, column: str) -> _Counted:
+    words, places, pairs = _read(row)
+    pairs, pair_places = np.unique(pairs, return_inverse=True)
+    # The order in which the slice asked: by bucket, and in each bucket words first.
+    order = np.argsort(_bucket(np.concatenate([words, pairs]), bits), kind="stable")
+    n = np.empty(len(order), np.int64)
+    n[order] = unpacked(answers.sort_by("bucket"), column, np.int64)
+    word = n[: len(words)][places]
+    return _Counted(word, np.roll(word, 1), n[len(words) :][pair_places])
+
+
+def _with_counts(coded: DataFrame, model: WordModel, bits: int, store: Store):
+    """Each slice grouped with the counts of all its words and pairs.
+
+    They are looked up in two turns, each of which frees its shuffle files."""
+    answers = []
+    for half in (0, 1):
+        asked = coded.mapInArrow(_asker(bits, half), "bucket long, keys binary, slice long").groupBy("bucket")
+        counts = model.counts.where(F.shiftright("bucket", model.bits - 1) == half)
+        if bits > model.bits:
+            counts = counts.mapInArrow(_dealer(bits), counts.schema)
+        found = asked.cogroup(counts.groupBy("bucket")).applyInArrow(_answer, "slice long, bucket long, n binary, held binary")
+        answers.append(store(found, "counts-of-slices"))
+    return coded.groupBy("slice").cogroup(answers[0].union(answers[1]).groupBy("slice"))
+
+
 def mixture_weight(ratio: np.ndarray, held: np.ndarray, missed: float = 0.0, rounds: int = 200) -> float:
     """The weight w that makes held-out events likeliest, by expectation-maximisation.
 
@@ -126,91 +247,91 @@ def frequency_bucket(n: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(n, 1)).astype(np.int64)
 
 
-def fit_words(docs: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> WordModel:
-    """A model of all ``docs`` (``doc_id``, ``text``).
+def _levels(values: np.ndarray) -> np.ndarray:
+    """Numbers that agree to one percent share a level, so sums per level are few; -1e6 stands for 0."""
+    return np.where(values > 0, np.round(np.log(np.maximum(values, 1e-300)) * 100), -1e6).astype(np.int64)
+
 
-    Every word is counted.  A pair of neighbours has an estimate of its own when it
-    makes up one in ``common_pairs`` of all pairs, whatever their number; other pairs
-    rest on the estimate of the word alone.
+def _level_values(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels > -1e6, np.exp(levels / 100), 0.0)
+
+
+def _word_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            words = unpacked(row, "keys", np.uint64) & _PAIR == 0
+            n, held = unpacked(row, "n", np.int64)[words], unpacked(row, "held", np.int64)[words]
+            level, place = np.unique(_levels(n - held), return_inverse=True)
+            sums = [np.bincount(place, values, len(level)).astype(np.int64) for values in (np.ones(len(n)), n, held)]
+            yield pa.RecordBatch.from_arrays([pa.array(level), *map(pa.array, sums)], ["level", "words", "n", "held"])
+
+
+def _pair_levels(model: WordModel, bits: int):
+    """How much likelier the word before makes each word of the deleted texts."""
+    total, distinct, weight = model.total, model.distinct, model.word_weight
+
+    def levels(row: pa.Table, answers: pa.Table) -> pa.Table:
+        n, held = _counted(row, answers, bits, "n"), _counted(row, answers, bits, "held")
+        pair, before = n.pair - held.pair, n.before - held.before
+        # What was never seen before another word says nothing about words that were.
+        seen = before > 0
+        alone = weight * n.word / max(total, 1) + (1 - weight) / (distinct + 1)
+        level = _levels(pair[seen] / before[seen] / alone[seen])
+        found, times = np.unique(level * 64 + frequency_bucket(before[seen]), return_counts=True)
+        return pa.table({"context": found % 64, "level": found // 64, "held": times})
+
+    return levels
+
+
+def fit_words(docs: DataFrame, slice_bytes: int = SLICE_BYTES, bucket_words: int = BUCKET_WORDS) -> WordModel:
+    """A model of all ``docs`` (``doc_id``, ``text``), with an estimate for every pair of
+    neighbours in them.
+
+    ``slice_bytes`` and ``bucket_words`` bound what a task holds at once; the model is the
+    same for all values.
     """
-    learned = docs.select("text", (F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(" deleted"))) % 10 == 0).alias("deleted"))
-    learned = learned.select("text", F.coalesce("deleted", F.lit(False)).alias("deleted"))
-    sums = [F.sum("n").alias("n"), F.sum("d").alias("d")]
-    words = stored(learned.mapInArrow(_count_words, "word binary, n long, d long").groupBy("word").agg(*sums), "word-counts")
-    total, deleted, distinct = words.agg(F.sum("n"), F.sum("d"), F.count("*")).first()
-    total, deleted = total or 0, deleted or 0
-    common = words.where(F.col("n") * common_words >= total).toPandas().sort_values("word")
-    model = WordModel(words, total, distinct, pa.array(common["word"], pa.binary()), common["n"].to_numpy(float))
-
-    kept, size = F.col("n") - F.col("d"), len(common) + 1
-    # Words whose ratios agree to one percent are added up, so what reaches the driver is small.
-    level = F.when(kept > 0, F.round(F.log(kept * ((distinct + 1) / max(total - deleted, 1))), 2))
-    levels = words.groupBy(level.alias("level")).agg(F.sum("d").alias("d")).toPandas()
-    ratio = np.where(levels["level"].isna(), 0.0, np.exp(levels["level"].fillna(0.0).astype(float)))
-    model.word_weight = mixture_weight(ratio, levels["d"].to_numpy(float))
-    model.word_p = model.word_estimate(model.common_n)
-
-    pairs = learned.mapInArrow(_pair_counter(model.common), "pair long, n long, d long").groupBy("pair").agg(*sums)
-    pairs = pairs.where(F.col("n") * common_pairs >= total).toPandas().sort_values("pair")
-    before, word = np.divmod(pairs["pair"].to_numpy(np.int64), size)
-    n, d = pairs["n"].to_numpy(float), pairs["d"].to_numpy(float)
-
-    def share(counts: np.ndarray) -> np.ndarray:
-        return counts / np.maximum(np.bincount(before, counts, minlength=size), 1)[before]
-
-    # A word stands before another one as often as it occurs, the start of a text as often as the end.
-    ends = words.where(F.col("word") == F.lit(END)).select("n", "d").first() or (0, 0)
-    held = np.append(common["d"].to_numpy(float), ends[1])
-    bucket = frequency_bucket(np.append(model.common_n, ends[0]))
-    seen, ratio = np.bincount(before, minlength=size) > 0, share(n - d) / model.word_p[word]
-    model.context_weight = np.zeros(size)
-    for one in np.unique(bucket[seen]):
-        here = bucket[before] == one
-        missed = held[seen & (bucket == one)].sum() - d[here].sum()
-        model.context_weight[seen & (bucket == one)] = mixture_weight(ratio[here], d[here], max(missed, 0.0))
-    weight = np.minimum(model.context_weight, 0.999)
-    model.context_weight = weight
-    model.pairs = pairs["pair"].to_numpy(np.int64)
-    model.pair_p = weight[before] * share(n) + (1 - weight[before]) * model.word_p[word]
+    deleted = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(" deleted"))) % 10 == 0
+    learned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(deleted, F.lit(False)).alias("deleted"))
+    with passing_tables(docs.sparkSession) as store:
+        coded = _coded(learned, slice_bytes, store)
+        bits, schema = _bucket_bits(coded, bucket_words), "bucket long, keys binary, n binary, held binary"
+        counts = stored(coded.mapInArrow(_counter(bits), schema).groupBy("bucket").applyInArrow(_add_up, schema), "word-counts")
+        model = WordModel(counts, bits, slice_bytes, bucket_words)
+
+        sums = [F.sum(name).alias(name) for name in ("words", "n", "held")]
+        levels = counts.mapInArrow(_word_levels, "level long, words long, n long, held long").groupBy("level").agg(*sums).toPandas()
+        model.total, model.distinct = int(levels["n"].sum()), int(levels["words"].sum())
+        ratio = _level_values(levels["level"].to_numpy()) * (model.distinct + 1) / max(model.total - levels["held"].sum(), 1)
+        model.word_weight = mixture_weight(ratio, levels["held"].to_numpy(float))
+
+        held_out = _with_counts(coded.where("deleted"), model, bits, store).applyInArrow(_pair_levels(model, bits), "context long, level long, held long")
+        events = held_out.groupBy("context", "level").agg(F.sum("held").alias("held")).toPandas()
+    for context, here in events.groupby("context"):
+        # Some weight stays with the word alone, or unseen pairs would be impossible.
+        weight = mixture_weight(_level_values(here["level"].to_numpy()), here["held"].to_numpy(float))
+        # More frequent contexts without events of their own share this weight.
+        model.context_weight[context:] = min(weight, 0.999)
     return model
 
 
-def _scorer(common: pa.Array, counts: np.ndarray, model: dict[str, np.ndarray], spread: int):
-    """Sums over the common words of each text, and its other words one by one."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _Reader(common)
-        alone, base = np.log10(model["word_p"]), np.log10((counts + 1) / spread)
-        context = np.append(np.log10(1 - model["context_weight"]), 0.0)
-        size = read.start + 1
-        after, word = np.divmod(model["pairs"], size)
-        gain = np.log10(model["pair_p"]) - alone[word] - context[after]
-        for batch in batches:
-            for part in text_slices(batch, limit=_SLICE):
-                words, numbers, before, text = read(part.column("text"))
-                known = numbers >= 0
-                value = context[before]
-                value[known] += alone[numbers[known]]
-                if len(gain):
-                    pair = np.where(known & (before >= 0), before * size + numbers, -1)
-                    place = np.minimum(np.searchsorted(model["pairs"], pair), len(gain) - 1)
-                    value += np.where(model["pairs"][place] == pair, gain[place], 0.0)
-
-                def sums(values: np.ndarray) -> np.ndarray:
-                    return np.bincount(text, values, minlength=part.num_rows)
-
-                rows = part.column("row")
-                totals = pa.StructArray.from_arrays(
-                    [part.column("doc_id"), pa.array(sums(np.ones(len(text))).astype(np.int64)), pa.array(sums(known).astype(np.int64)),
-                     pa.array(sums(np.where(known, base[numbers] if len(base) else 0.0, 0.0))), pa.array(sums(value))],
-                    ["doc_id", "n_tokens", "n_known", "base", "score"])
-                # No word holds a line break, so these keys meet no word in the join.
-                keys = pa.array([b"\n%d" % row for row in rows.to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([rows, keys, totals], ["row", "word", "totals"])
-                others = np.flatnonzero(~known)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.take(pa.array(text[others])), pa.array([words[k] for k in others], pa.binary()), pa.nulls(len(others), totals.type)],
-                    ["row", "word", "totals"])
+def _scorer(model: WordModel, bits: int):
+    total, distinct, word_weight, weights = model.total, model.distinct, model.word_weight, model.context_weight
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        n = _counted(row, answers, bits, "n")
+        alone = word_weight * n.word / max(total, 1) + (1 - word_weight) / (distinct + 1)
+        weight = np.where(n.before > 0, weights[frequency_bucket(n.before)], 0.0)
+        value = np.log10(weight * n.pair / np.maximum(n.before, 1) + (1 - weight) * alone)
+        sizes = row.column("sizes").combine_chunks().flatten().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        return pa.table({
+            "doc_id": row.column("doc_ids").combine_chunks().flatten(),
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat((n.word > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(np.log10((n.word + 1) / (total + distinct + 1)), starts),
+            "score": np.add.reduceat(value, starts),
+        })
 
     return score
 
@@ -223,26 +344,15 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     Null and empty texts consist of the end alone.  Repeated rows are scored each by
     itself.  Other columns are ignored; an empty table gives an empty result.
     """
-    spread = model.total + model.distinct + 1
-    arrays = {name: getattr(model, name) for name in ("word_p", "pairs", "pair_p", "context_weight")}
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = rows.mapInArrow(
-        _scorer(model.common, model.common_n, arrays, spread),
-        "row long, word binary, totals struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>")
-    n = F.coalesce("n", F.lit(0))
-    other = F.col("totals").isNull()
-
-    def total(own: str, rare: Column) -> Column:
-        return F.sum(F.when(other, rare).otherwise(F.col(f"totals.{own}"))).alias(own)
-
-    return (
-        parts.join(model.words.select("word", "n"), "word", "left").groupBy("row")
-        .agg(
-            F.max("totals.doc_id").alias("doc_id"), F.max("totals.n_tokens").alias("n_tokens"), total("n_known", (n > 0).cast("long")),
-            total("base", F.log10((n + 1) / F.lit(float(spread)))), total("score", F.log10(model.word_estimate(n.cast("double")))),
-        )
-        .select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(False).alias("deleted"))
+    with passing_tables(docs.sparkSession) as store:
+        coded = _coded(texts, model.slice_bytes, store)
+        # Buckets of up to twice the size spare dealing the counts anew.
+        bits = max(model.bits, _bucket_bits(coded, 2 * model.bucket_words))
+        slices = _with_counts(coded, model, bits, store)
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        scores = stored(slices.applyInArrow(_scorer(model, bits), schema), "text-scores")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,14 +42,11 @@ def test_scores_equal_plain_version(spark, common):
     texts = [tokens(r[3]) for r in rows]
     count = Counter(t for text in texts for t in text)
     total, distinct = sum(count.values()), len(count)
-    frequent = {w for w, n in count.items() if n * common[0] >= total}
-    pairs = Counter((a, b) for text in texts for a, b in zip(["start", *text], text) if b in frequent and (a in frequent or a == "start"))
-    pairs = {p: n for p, n in pairs.items() if n * common[1] >= total}
+    pairs = Counter((a, b) for text in texts for a, b in zip(["\n", *text], text))
     after = Counter()
     for (a, _), n in pairs.items():
         after[a] += n
-    place = {w.decode(): k for k, w in enumerate(model.common.to_pylist())} | {"start": len(model.common)}
-    weight = {a: model.context_weight[place[a]] for a in after}
+    weight = {a: model.context_weight[int(math.log2(n))] for a, n in after.items()}
 
     def estimate(a, b):
         w = weight.get(a, 0.0)
@@ -59,14 +56,23 @@ def test_scores_equal_plain_version(spark, common):
     for i, _, _, text in others:
         text = tokens(text)
         base = sum(math.log10((count[t] + 1) / (total + distinct + 1)) for t in text)
-        score = sum(math.log10(estimate(a, b)) for a, b in zip(["start", *text], text))
+        score = sum(math.log10(estimate(a, b)) for a, b in zip(["\n", *text], text))
         wanted.append((i, len(text), sum(count[t] > 0 for t in text), total, pytest.approx(base), pytest.approx(score)))
     assert [tuple(f) for f in found] == sorted(wanted, key=lambda r: r[0])
     for a in [*after, "never seen"]:
         assert sum(estimate(a, b) for b in count) + estimate(a, "never seen") == pytest.approx(1)
     held_out = [f for f in found if f[0] >= 4000]
     gain = sum(f[5] - f[4] for f in held_out) / sum(f[1] for f in held_out)
-    assert gain > 0.1 or common != (100_000, 500_000)
+    assert gain > 0.1
+
+
+def test_rare_pairs_have_an_estimate(spark):
+    """Words that seldom occur, but then together, are likelier together than apart."""
+    rows = [(i, 5, "x", "a b " * 50_000) for i in range(12)] + [(20 + i, 5, "x", f"u{i % 40} v{i % 40}") for i in range(320)]
+    model = word_model.fit_words(spark.createDataFrame(rows, SCHEMA))
+    others = spark.createDataFrame([(1, 5, "x", "u7 v7"), (2, 5, "x", "u7 v8")], SCHEMA)
+    together, apart = (row.score for row in word_model.score_texts(others, model).orderBy("doc_id").collect())
+    assert together > apart + 0.1
 
 
 def test_weight_is_the_likeliest():
