@@ -215,8 +215,8 @@ def _counted(row: pa.Table, answers: pa.Table, bits: int, column: str) -> _Count
     return _Counted(word, np.roll(word, 1), n[len(words) :][pair_places])
 
 
-def _with_counts(coded: DataFrame, model: WordModel, bits: int, store: Store):
-    """Each slice grouped with the counts of all its words and pairs.
+def _with_counts(coded: DataFrame, model: WordModel, bits: int, store: Store, *columns: str):
+    """Each slice grouped with the counts (``columns``) of all its words and pairs.
 
     They are looked up in two turns, each of which frees its shuffle files."""
     answers = []
@@ -226,7 +226,7 @@ def _with_counts(coded: DataFrame, model: WordModel, bits: int, store: Store):
         if bits > model.bits:
             counts = counts.mapInArrow(_dealer(bits), counts.schema)
         found = asked.cogroup(counts.groupBy("bucket")).applyInArrow(_answer, "slice long, bucket long, n binary, held binary")
-        answers.append(store(found, "counts-of-slices"))
+        answers.append(store(found.select("slice", "bucket", *columns), "counts-of-slices"))
     return coded.groupBy("slice").cogroup(answers[0].union(answers[1]).groupBy("slice"))
 
 
@@ -305,7 +305,8 @@ def fit_words(docs: DataFrame, slice_bytes: int = SLICE_BYTES, bucket_words: int
         ratio = _level_values(levels["level"].to_numpy()) * (model.distinct + 1) / max(model.total - levels["held"].sum(), 1)
         model.word_weight = mixture_weight(ratio, levels["held"].to_numpy(float))
 
-        held_out = _with_counts(coded.where("deleted"), model, bits, store).applyInArrow(_pair_levels(model, bits), "context long, level long, held long")
+        slices = _with_counts(coded.where("deleted"), model, bits, store, "n", "held")
+        held_out = slices.applyInArrow(_pair_levels(model, bits), "context long, level long, held long")
         events = held_out.groupBy("context", "level").agg(F.sum("held").alias("held")).toPandas()
     for context, here in events.groupby("context"):
         # Some weight stays with the word alone, or unseen pairs would be impossible.
@@ -349,7 +350,7 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
         coded = _coded(texts, model.slice_bytes, store)
         # Buckets of up to twice the size spare dealing the counts anew.
         bits = max(model.bits, _bucket_bits(coded, 2 * model.bucket_words))
-        slices = _with_counts(coded, model, bits, store)
+        slices = _with_counts(coded, model, bits, store, "n")
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         scores = stored(slices.applyInArrow(_scorer(model, bits), schema), "text-scores")
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
